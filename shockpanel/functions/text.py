@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Outer white space as Python's str.strip() sees it: ASCII white space, every Unicode space
 # separator (no-break space, em space, ideographic space, ...), NEL and the file/group/record/unit
 # separators.
-_SPACE_CLASS = r"[\s\p{Z}\u0085\u001C-\u001F]"
+_SPACE_CLASS = r"[\s\p{Z}\u000B\u0085\u001C-\u001F]"
 
 
 def _col(c) -> Column:
