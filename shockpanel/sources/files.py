@@ -63,3 +63,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def strip_headers(df: DataFrame) -> DataFrame:
+    """Remove outer white space from column names (exported sheets pad them, some hold line breaks)."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+def mapping_table(spark: SparkSession, pairs: list[tuple[str, str]], key: str, value: str) -> DataFrame:
+    """A two-column table from an ordered list of pairs; for a key listed twice the later pair wins."""
+    from pyspark.sql import functions as F
+
+    rows = [(i, k, v) for i, (k, v) in enumerate(pairs)]
+    listed = spark.createDataFrame(rows, f"_pos long, {key} string, {value} string")
+    return listed.groupBy(key).agg(F.max_by(value, "_pos").alias(value))
