@@ -95,3 +95,19 @@ def map_values(c, mapping: dict, default) -> Column:
         pairs += [F.lit(key), F.lit(value)]
     looked_up = F.try_element_at(F.create_map(*pairs), _col(c))
     return F.coalesce(looked_up, F.lit(default))
+
+
+def ranking_label(c, mode: str) -> Column:
+    """Chart label of a signed passenger value: millions with one decimal (air only, from one
+    million), else thousands with one decimal (from one thousand), else a whole number.
+    Thousands are grouped with a space in the M and K forms."""
+    c = _col(c)
+    expr = F.when(c.isNull(), F.lit("N/A"))
+    if mode == "air":
+        expr = expr.when(c >= F.lit(1e6), F.concat(_space_grouped(c / F.lit(1e6), 1), F.lit("M")))
+    thousands = F.concat(_space_grouped(c / F.lit(1e3), 1), F.lit("K"))
+    return expr.when(c >= F.lit(1e3), thousands).otherwise(number_text(c, 0))
+
+
+def _space_grouped(c: Column, decimals: int) -> Column:
+    return F.translate(number_text(c, decimals), ",", " ")

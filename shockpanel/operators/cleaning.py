@@ -7,7 +7,7 @@ rows is reduced to one row per task before it moves, instead of landing whole in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,12 +37,21 @@ def surplus_duplicates(df: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def duplicate_key_rows(df: DataFrame, keys: list[str], count_col: str = "key_rows") -> DataFrame:
-    """Every row whose ``keys`` occur on two or more rows, tagged with the group size.
+    """Every row whose ``keys`` occur on two or more rows (NULLs equal), tagged with the group size.
 
-    The window partitions on the full key, so each partition is one small key group.
+    Keys are counted with a partially combined aggregation and the repeated ones joined
+    back; unlike a window over the key, a key holding a large share of the rows is then
+    split across tasks by adaptive skew-join handling instead of landing in one task.
     """
-    sized = df.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return sized.where(F.col(count_col) > 1)
+    aliases = [f"_key{i}" for i in range(len(keys))]
+    repeated = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias(count_col))
+        .where(F.col(count_col) > 1)
+        .select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)], count_col)
+    )
+    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, aliases)]
+    return df.join(repeated, cond, "inner").select(*df.columns, count_col)
 
 
 def is_missing_text(c: Column, tokens: tuple[str, ...] = ("", " ")) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shockpanel.functions.arith import log10_floor, pct_change, weighted_magnitude
 from shockpanel.functions.labels import (
     coarse_label,
+    ranking_label,
     impact_label,
     magnitude_label,
     map_values,
@@ -499,3 +500,27 @@ def country_lookup_all(impact: DataFrame) -> DataFrame:
     )
     picked = impact.groupBy("country_code").agg(F.min_by(F.struct(*[c for c in impact.columns if c != "country_code"]), order).alias("_row"))
     return picked.select("country_code", "_row.*")
+
+
+def top_decline_labels(top: DataFrame) -> DataFrame:
+    """Chart texts of the top-decline rows: the 2019 and comparison values as labels, the bar
+    text ('-75.0%' for relative, '-1.5M' or '-600.0K' for absolute) and the comparison period."""
+    variants = []
+    for m in MODES:
+        suffix = "M" if m == "air" else "K"
+        rows = top.where(F.col("mode") == m)
+        bar = F.when(
+            F.col("metric") == "relative", F.concat(number_text(F.col("value") * F.lit(100.0), 1, False), F.lit("%"))
+        ).otherwise(F.concat(number_text(F.col("value"), 1, False), F.lit(suffix)))
+        variants.append(rows.select(
+            "mode", "metric", "rank", *IMPACT_KEYS,
+            ranking_label(F.col("value_2019"), m).alias("label_2019"),
+            ranking_label(F.col("comparison_value"), m).alias("comparison_label"),
+            bar.alias("bar_text"),
+            F.when(F.col("comparison_year") == 2020, F.lit("2019-2020")).otherwise(F.lit("2019-2021")).alias("period"),
+        ))
+    return variants[0].unionByName(variants[1])
+
+
+def transport_top_decline_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_decline_labels(top_declines(_impact(spark, tables_dir)))

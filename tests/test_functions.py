@@ -155,3 +155,11 @@ def test_volatility_of_changes(spark):
 def test_text_year_range(spark, time_text, inside):
     df = spark.createDataFrame([(time_text,)], "t string")
     assert (df.where(F.col("t").between("2020", "2021")).count() == 1) == inside
+
+
+def test_ranking_labels(spark):
+    from shockpanel.functions.labels import ranking_label
+
+    df = one_col(spark, [2500000.0, 1234567.0, 5000.0, 999.0, -5000.0, None], "double")
+    assert values_of(df, ranking_label("v", "air")) == ["2.5M", "1.2M", "5.0K", "999", "-5,000", "N/A"]
+    assert values_of(df, ranking_label("v", "rail")) == ["2 500.0K", "1 234.6K", "5.0K", "999", "-5,000", "N/A"]
