@@ -214,27 +214,30 @@ UPSERT_COLUMNS = [
 ]
 
 
-def upsert(target: DataFrame | None, updates: DataFrame) -> DataFrame:
+def upsert(target: DataFrame | None, updates: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Merge dated reports into an area-day table; a later report of an area-day replaces the earlier one.
 
     ``updates`` are raw rows carrying ``row_pos`` and are applied in that order after the
     current ``target`` rows (which have one row per key).  Whole rows win, NULLs included.
-    Re-applying the same updates leaves the result unchanged.
+    Re-applying the same updates leaves the result unchanged.  ``columns`` narrows the
+    carried columns (the keys are always kept) for consumers that need only a few: the
+    winning row is the same, and the scan then reads only those columns.
     """
-    good, _ = split_dated(updates)
+    keep = UPSERT_COLUMNS if columns is None else ["location_code", "date", *[c for c in columns if c not in ("location_code", "date")]]
+    good, _ = split_dated(updates.select(*[c for c in keep if c != "date"], "date", ORDER_COL))
     batch = good.withColumn("date", F.col("parsed_date")).select(
-        *UPSERT_COLUMNS, F.struct(F.lit(1).alias("batch"), F.col(ORDER_COL).alias("pos")).alias("_order")
+        *keep, F.struct(F.lit(1).alias("batch"), F.col(ORDER_COL).alias("pos")).alias("_order")
     )
     if target is not None:
         current = target.select(
-            *UPSERT_COLUMNS,
+            *keep,
             F.struct(
                 F.lit(0).alias("batch"),
                 F.struct(F.lit("").alias("file"), F.lit(0).cast("long").alias("row")).alias("pos"),
             ).alias("_order"),
         )
         batch = current.unionByName(batch)
-    return last_per_key(batch, ["location_code", "date"], "_order", UPSERT_COLUMNS)
+    return last_per_key(batch, ["location_code", "date"], "_order", keep)
 
 
 def monthly_new_cases(upserted: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:

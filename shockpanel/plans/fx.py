@@ -37,11 +37,13 @@ def ingest_quotes(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row per ticker and trading day, quarantined rows with a reason).
 
     A day listed in two yearly files is one quote; the copy from the smallest file name
-    wins.
+    wins.  The quotes are hash-partitioned by ticker once: that partitioning satisfies both
+    the per-(ticker, day) de-duplication and every per-ticker window downstream, so the
+    features plan moves the quotes through a single shuffle.
     """
     parsed = quotes.withColumn("date", parse_ymd("quote_date"))
     bad = parsed.where(F.col("date").isNull()).drop("date").withColumn("reason", F.lit("unparseable quote_date"))
-    good = parsed.where(F.col("date").isNotNull())
+    good = parsed.where(F.col("date").isNotNull()).repartition("ticker")
     one = first_per_key(good, ["ticker", "date"], "source_file", [*PRICE_COLUMNS, "source_file"])
     return one.select("ticker", "date", ticker_currency("ticker").alias("currency"), *PRICE_COLUMNS, "source_file"), bad
 

@@ -101,12 +101,14 @@ def country_group_mapping_job(spark: SparkSession, tables_dir: str, out_path: st
 
 def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingested = tourism.ingest(read_table(spark, tables_dir, "tourism_arrivals"))[0]
-    upserted = epidemic.upsert(None, read_table(spark, tables_dir, "epidemic_daily", ordered=True))
+    daily = read_table(spark, tables_dir, "epidemic_daily", ordered=True)
+    upserted = epidemic.upsert(None, daily, ["iso_code", "new_cases"])
     return arrivals_vs_cases(ingested, upserted)
 
 
 def country_shock_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     impact = transport.transport_country_impact_job(spark, tables_dir)
     prepared = tourism.tourism_prepare_job(spark, tables_dir)
-    upserted = epidemic.upsert(None, read_table(spark, tables_dir, "epidemic_daily", ordered=True))
+    daily = read_table(spark, tables_dir, "epidemic_daily", ordered=True)
+    upserted = epidemic.upsert(None, daily, ["iso_code", "new_deaths", "population"])
     return shock_scorecard(impact, prepared, upserted, read_table(spark, tables_dir, "country_codes"))
