@@ -77,3 +77,25 @@ def mapping_table(spark: SparkSession, pairs: list[tuple[str, str]], key: str, v
     rows = [(i, k, v) for i, (k, v) in enumerate(pairs)]
     listed = spark.createDataFrame(rows, f"_pos long, {key} string, {value} string")
     return listed.groupBy(key).agg(F.max_by(value, "_pos").alias(value))
+
+
+def read_sheet_exports(spark: SparkSession, paths: str | list[str], schema: StructType, skip_rows: int = 3,
+                       encoding: str = "UTF-8") -> DataFrame:
+    """Sheets exported to CSV with ``skip_rows`` preamble lines before the header line.
+
+    Each file becomes one record (``binaryFile``), is split into numbered lines, and the
+    lines after the header are parsed with ``from_csv`` against ``schema`` (the header's
+    column order).  Files are read in parallel, one task per file, which suits sheet exports
+    of bounded size; quoted fields must not span lines.  ``source_path`` names the file.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").load(paths)
+    lines = files.select(
+        F.col("path").alias("source_path"),
+        F.posexplode(F.split(F.decode("content", encoding), "\r?\n")).alias("line_no", "line"),
+    )
+    body = lines.where((F.col("line_no") > skip_rows) & (F.length("line") > 0))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = body.select("source_path", F.from_csv("line", ddl, {"quote": '"', "escape": '"'}).alias("r"))
+    return parsed.select(*[F.col("r")[f.name].alias(f.name) for f in schema.fields], "source_path")
