@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockpanel.functions.arith import div, pct_change
-from shockpanel.operators.joins import latest_group_per_country
+from shockpanel.operators.joins import attach_iso3, latest_group_per_country
 from shockpanel.operators.profiling import table_profile
 from shockpanel.plans import epidemic, tourism, transport
 from shockpanel.session import new_run_dir
@@ -49,14 +49,23 @@ def arrivals_vs_cases(ingested: DataFrame, upserted: DataFrame, years: tuple[int
     return joined.select("code", "year", "month", "arrivals", "new_cases")
 
 
-def shock_scorecard(impact: DataFrame, prepared: DataFrame, upserted: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per country code: air decline, 2019->2020 arrivals change, and 2020 deaths per million people."""
+def shock_scorecard(impact: DataFrame, dated_arrivals: DataFrame, aliases: DataFrame, upserted: DataFrame,
+                    codes: DataFrame) -> DataFrame:
+    """Per country code: air decline, 2019->2020 arrivals change, and 2020 deaths per million people.
+
+    Arrivals are totalled per country text and year before the alias lookup, so the join
+    sees one row per country text instead of one per report.
+    """
     keys = codes.select("country_code").distinct()
     first_impact = transport.country_lookup_all(impact).select(
         "country_code", "air_decline"
     )
     year = F.year("ts")
-    arrivals = prepared.where(F.col("iso3").isNotNull() & year.isin(2019, 2020)).groupBy(
+    per_text = dated_arrivals.where(F.col("country").isNotNull() & year.isin(2019, 2020)).groupBy(
+        "country", year.alias("year")
+    ).agg(F.sum("quantity").alias("quantity"))
+    year = F.col("year")
+    arrivals = attach_iso3(per_text, "country", aliases).where(F.col("iso3").isNotNull()).groupBy(
         F.col("iso3").alias("country_code")
     ).agg(
         F.sum(F.when(year == 2019, F.col("quantity"))).alias("a2019"),
@@ -108,7 +117,8 @@ def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def country_shock_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     impact = transport.transport_country_impact_job(spark, tables_dir)
-    prepared = tourism.tourism_prepare_job(spark, tables_dir)
+    arrivals = tourism.dated(read_table(spark, tables_dir, "tourism_arrivals"))
+    aliases = read_table(spark, tables_dir, "country_aliases")
     daily = read_table(spark, tables_dir, "epidemic_daily", ordered=True)
     upserted = epidemic.upsert(None, daily, ["iso_code", "new_deaths", "population"])
-    return shock_scorecard(impact, prepared, upserted, read_table(spark, tables_dir, "country_codes"))
+    return shock_scorecard(impact, arrivals, aliases, upserted, read_table(spark, tables_dir, "country_codes"))

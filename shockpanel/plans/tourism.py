@@ -77,8 +77,7 @@ def ingest(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def prepare(arrivals: DataFrame, aliases: DataFrame) -> DataFrame:
     """Dated rows (repeats kept) with ``ts`` and the country's ``iso3`` from the alias list."""
-    dated = with_arrival_ts(arrivals.select(*RAW_COLUMNS)).where(F.col("ts").isNotNull())
-    with_code = attach_iso3(dated, "country", aliases)
+    with_code = attach_iso3(dated(arrivals), "country", aliases)
     return with_code.select("arrival_date", "ts", *RAW_COLUMNS[1:], "iso3")
 
 
@@ -123,23 +122,28 @@ def hierarchy(clean_rows: DataFrame, continent: str = "EU") -> DataFrame:
     )
 
 
-def continent_monthly(prepared: DataFrame, window: tuple[str, str] = CONTINENT_WINDOW) -> DataFrame:
-    """Quantity per continent code and month within ``window`` (inclusive), labelled 'YYYY-M'."""
+def dated(arrivals: DataFrame) -> DataFrame:
+    """Raw rows whose arrival date is valid (repeats kept), with ``ts`` - the rows of ``prepare``
+    before the ISO3 lookup."""
+    return with_arrival_ts(arrivals.select(*RAW_COLUMNS)).where(F.col("ts").isNotNull())
+
+
+def continent_monthly(dated_rows: DataFrame, window: tuple[str, str] = CONTINENT_WINDOW) -> DataFrame:
+    """Quantity per continent code and month within ``window`` (inclusive), labelled 'YYYY-M'.
+
+    Takes dated rows (``dated`` or ``prepare``); no country code is needed.
+    """
     lo, hi = (F.lit(x).cast("timestamp_ntz") for x in window)
-    rows = prepared.where(F.col("ts").between(lo, hi) & F.col("continent").isNotNull())
+    rows = dated_rows.where(F.col("ts").between(lo, hi) & F.col("continent").isNotNull())
     monthly = rows.groupBy("continent", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         sum_or_zero("quantity").alias("quantity")
     )
     return monthly.select("continent", "year", "month", year_month_label("year", "month").alias("label"), "quantity")
 
 
-def _raw_dated(arrivals: DataFrame) -> DataFrame:
-    return with_arrival_ts(arrivals.select(*RAW_COLUMNS)).where(F.col("ts").isNotNull())
-
-
 def country_yearly(arrivals: DataFrame, aliases: DataFrame, continents: list[str] = COUNTRY_YEARLY_CONTINENTS) -> DataFrame:
     """Raw dated rows of the given continent codes: yearly quantity per country and code, resolved codes only."""
-    rows = _raw_dated(arrivals).where(
+    rows = dated(arrivals).where(
         F.col("continent").isin(continents) & F.col("country").isNotNull() & F.col("code").isNotNull()
     )
     yearly = rows.groupBy("continent", F.year("ts").alias("year"), "country", "code").agg(
@@ -155,7 +159,7 @@ def mode_yearly(arrivals: DataFrame, aliases: DataFrame, modes: list[str] = REPO
 
     Rows of the modes in ``drop_unresolved`` are dropped when the country has no iso3.
     """
-    rows = _raw_dated(arrivals).where(F.col("transport_method").isin(modes) & F.col("country").isNotNull())
+    rows = dated(arrivals).where(F.col("transport_method").isin(modes) & F.col("country").isNotNull())
     yearly = rows.groupBy(
         F.col("transport_method").alias("mode"), F.year("ts").alias("year"), "country"
     ).agg(sum_or_zero("quantity").alias("quantity"))
@@ -164,31 +168,44 @@ def mode_yearly(arrivals: DataFrame, aliases: DataFrame, modes: list[str] = REPO
     return resolved.where(keep).select("mode", "year", "country", "iso3", "quantity")
 
 
-def mode_monthly(prepared: DataFrame, modes: list[str] = REPORTED_MODES, year: int = 2020, from_month: int = 3) -> DataFrame:
-    """Prepared rows of ``year`` from ``from_month`` on: quantity per mode, month, country and iso3."""
+def mode_monthly(dated_rows: DataFrame, aliases: DataFrame, modes: list[str] = REPORTED_MODES, year: int = 2020,
+                 from_month: int = 3) -> DataFrame:
+    """Dated rows of ``year`` from ``from_month`` on: quantity per mode, month, country and iso3.
+
+    The iso3 code is a function of the country text, so rows are totalled per country first
+    and the alias lookup runs on those totals.
+    """
     lo = F.make_timestamp_ntz(F.lit(year), F.lit(from_month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    rows = prepared.where(
-        (F.col("ts") >= lo) & (F.col("ts") < hi) & F.col("transport_method").isin(modes)
-        & F.col("country").isNotNull() & F.col("iso3").isNotNull()
+    rows = dated_rows.where(
+        (F.col("ts") >= lo) & (F.col("ts") < hi) & F.col("transport_method").isin(modes) & F.col("country").isNotNull()
     )
-    monthly = rows.groupBy(
-        F.col("transport_method").alias("mode"), F.month("ts").alias("month"), "country", "iso3"
-    ).agg(sum_or_zero("quantity").alias("quantity"))
-    return monthly.select("mode", F.lit(year).alias("year"), "month", "country", "iso3", "quantity")
+    monthly = rows.groupBy(F.col("transport_method").alias("mode"), F.month("ts").alias("month"), "country").agg(
+        sum_or_zero("quantity").alias("quantity")
+    )
+    resolved = attach_iso3(monthly, "country", aliases).where(F.col("iso3").isNotNull())
+    return resolved.select("mode", F.lit(year).alias("year"), "month", "country", "iso3", "quantity")
+
 
+def year_wide(dated_rows: DataFrame, aliases: DataFrame, years: list[int] = WIDE_YEARS) -> DataFrame:
+    """One row per iso3 and transport method; ``yYYYY`` is that year's quantity (NULL if no rows).
 
-def year_wide(prepared: DataFrame, years: list[int] = WIDE_YEARS) -> DataFrame:
-    """One row per iso3 and transport method; ``yYYYY`` is that year's quantity (NULL if no rows)."""
-    rows = prepared.where(F.col("iso3").isNotNull() & F.col("transport_method").isNotNull())
-    year = F.year("ts")
+    Rows are first totalled per country text, method and year (with their row counts), the
+    alias lookup runs on those totals, and a second aggregation merges the country texts
+    that share an iso3.
+    """
+    rows = dated_rows.where(F.col("transport_method").isNotNull() & F.col("country").isNotNull())
+    per_text = rows.groupBy("country", "transport_method", F.year("ts").alias("year")).agg(
+        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("n")
+    )
+    resolved = attach_iso3(per_text, "country", aliases).where(F.col("iso3").isNotNull())
     cols = []
     for y in years:
-        in_year = year == F.lit(y)
+        in_year = F.col("year") == F.lit(y)
         cols.append(
-            F.when(F.count_if(in_year) > 0, sum_or_zero(F.when(in_year, F.col("quantity")))).alias(f"y{y}")
+            F.when(F.sum(F.when(in_year, F.col("n"))) > 0, sum_or_zero(F.when(in_year, F.col("quantity")))).alias(f"y{y}")
         )
-    return rows.groupBy("iso3", "transport_method").agg(*cols)
+    return resolved.groupBy("iso3", "transport_method").agg(*cols)
 
 
 def iso3_resolution(arrivals: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -295,7 +312,7 @@ def tourism_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tourism_continent_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return continent_monthly(_prepared(spark, tables_dir))
+    return continent_monthly(dated(_arrivals(spark, tables_dir)))
 
 
 def tourism_country_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,11 +324,11 @@ def tourism_mode_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tourism_mode_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mode_monthly(_prepared(spark, tables_dir))
+    return mode_monthly(dated(_arrivals(spark, tables_dir)), _aliases(spark, tables_dir))
 
 
 def arrivals_year_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return year_wide(_prepared(spark, tables_dir))
+    return year_wide(dated(_arrivals(spark, tables_dir)), _aliases(spark, tables_dir))
 
 
 def arrivals_iso3_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
