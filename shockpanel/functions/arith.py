@@ -2,6 +2,7 @@
 
 Under ANSI mode Spark raises on ``x / 0``; the analyses instead need ``x / 0`` to be an
 infinity signed like ``x`` and ``0 / 0`` to be missing.  ``div`` gives exactly that.
+Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -9,44 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INF = float("inf")
+from shockpanel.functions import sql
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def div(num, den) -> Column:
+def div(num: str, den: str) -> Column:
     """num / den; +-infinity (sign of num) when den is 0 and num is not; NULL for 0/0 or NULL input."""
-    num, den = _col(num), _col(den)
-    return (
-        F.when(den != 0, F.try_divide(num, den))
-        .when((den == 0) & (num > 0), F.lit(INF))
-        .when((den == 0) & (num < 0), F.lit(-INF))
-    )
+    return F.expr(sql.div(num, den))
 
 
-def pct_change(base, current) -> Column:
+def pct_change(base: str, current: str) -> Column:
     """100 * (current - base) / base with ``div`` semantics (a zero base gives a signed infinity)."""
-    base, current = _col(base), _col(current)
-    return div(current - base, base) * F.lit(100.0)
+    return F.expr(sql.pct_change(base, current))
 
 
-def round_half_even(c, digits: int = 2) -> Column:
+def round_half_even(c: str, digits: int = 2) -> Column:
     """Scale by 10^digits, round half to even, scale back (the NumPy ``round`` rule)."""
-    scale = float(10**digits)
-    return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
+    return F.expr(sql.round_half_even(c, digits))
 
 
-def log10_floor(c, floor: float = 1.0) -> Column:
+def log10_floor(c: str, floor: float = 1.0) -> Column:
     """log10 of the value clipped below at ``floor``; NULL stays NULL."""
-    c = _col(c)
-    return F.when(c.isNotNull(), F.log10(F.greatest(c, F.lit(floor))))
+    return F.expr(sql.log10_floor(c, floor))
 
 
-def weighted_magnitude(weighted: list[tuple[object, float]]) -> Column:
+def weighted_magnitude(weighted: list[tuple[str, float]]) -> Column:
     """Sum of weight * |value| with NULL values counted as 0 (0.7*|air| + 0.3*|rail| for the impact score)."""
-    total = F.lit(0.0)
-    for c, w in weighted:
-        total = total + F.lit(float(w)) * F.coalesce(F.abs(_col(c)), F.lit(0.0))
-    return total
+    return F.expr(sql.weighted_magnitude(weighted))

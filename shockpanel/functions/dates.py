@@ -13,38 +13,28 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-YMD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YMD_HMS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+from shockpanel.functions import sql
+
+YMD_PATTERN = sql.YMD_PATTERN
+YMD_HMS_PATTERN = sql.YMD_HMS_PATTERN
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_ymd(c) -> Column:
+def parse_ymd(c: str) -> Column:
     """DATE from text written exactly YYYY-MM-DD and naming a real day, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(YMD_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.expr(sql.parse_ymd(c))
 
 
-def parse_ymd_hms(c) -> Column:
+def parse_ymd_hms(c: str) -> Column:
     """TIMESTAMP_NTZ from YYYY-MM-DD (midnight) or YYYY-MM-DD HH:MM:SS text, else NULL.
 
     The parts are assembled with ``make_timestamp_ntz`` so the result never depends on the
     session time zone.
     """
-    c = _col(c)
-    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
-    clock = F.substring(c, 12, 8)
-    with_time = F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.substring(clock, 1, 2).cast("int"), F.substring(clock, 4, 2).cast("int"),
-        F.substring(clock, 7, 2).cast("decimal(8,6)"),
-    )
-    return (
-        F.when(c.rlike(YMD_PATTERN), day.cast("timestamp_ntz"))
-        .when(c.rlike(YMD_HMS_PATTERN) & day.isNotNull(), with_time)
-    )
+    return F.expr(sql.parse_ymd_hms(c))
 
 
 def month_start(year, month) -> Column:
@@ -67,10 +57,6 @@ PERIODS = [
 ]
 
 
-def period_bucket(date_col) -> Column:
+def period_bucket(date_col: str) -> Column:
     """Label a DATE with its pandemic period; NULL dates are 'Unknown'."""
-    d = _col(date_col)
-    expr = F.when(d.isNull(), F.lit("Unknown")).when(d < F.lit(PERIODS[0][1]), F.lit("Period 1"))
-    for label, lo, hi in PERIODS:
-        expr = expr.when(d.between(F.lit(lo), F.lit(hi)), F.lit(label))
-    return expr.otherwise(F.lit("Period 6"))
+    return F.expr(sql.period_bucket(date_col, PERIODS))

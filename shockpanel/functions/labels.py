@@ -2,6 +2,7 @@
 
 Numbers are formatted with ``format_number``, which groups thousands with commas and
 rounds the exact binary value half to even, the way Python's ``f"{x:,.2f}"`` does.
+Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -9,29 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def number_text(c, decimals: int, grouping: bool = True) -> Column:
-    """Fixed-decimal text of a number, with or without comma thousands separators."""
-    text = F.format_number(_col(c), decimals)
-    return text if grouping else F.regexp_replace(text, ",", "")
-
-
-def _tiered(c, tiers, default_decimals: int = 0, missing: str | None = "N/A") -> Column:
-    """Pick the first tier (lower bound on |value|, divisor, decimals, suffix) that applies."""
-    c = _col(c)
-    magnitude = F.abs(c)
-    expr = F.when(c.isNull(), F.lit(missing))
-    for lower, divisor, decimals, suffix in tiers:
-        expr = expr.when(
-            magnitude >= F.lit(float(lower)),
-            F.concat(number_text(c / F.lit(float(divisor)), decimals), F.lit(suffix)),
-        )
-    return expr.otherwise(number_text(c, default_decimals))
-
+from shockpanel.functions import sql
 
 # Passenger magnitudes: (|value| at least, divide by, decimals, suffix), checked top-down.
 MAGNITUDE_TIERS = [
@@ -54,60 +33,70 @@ COARSE_TIERS = {
 IMPACT_TIERS = [(1e6, 1e6, 1, "M"), (1e3, 1e3, 0, "K")]
 
 
-def magnitude_label(c) -> Column:
+def magnitude_sql(c: str) -> str:
+    return sql.tiered(c, MAGNITUDE_TIERS)
+
+
+def coarse_sql(c: str, mode: str) -> str:
+    return sql.tiered(c, COARSE_TIERS[mode])
+
+
+def impact_sql(c: str) -> str:
+    return sql.tiered(c, IMPACT_TIERS)
+
+
+def ranking_sql(c: str, mode: str) -> str:
+    """Chart label of a signed passenger value: millions with one decimal (air only, from one
+    million), else thousands with one decimal (from one thousand), else a whole number.
+    Thousands are grouped with a space in the M and K forms."""
+    def spaced(x: str) -> str:
+        return f"translate({sql.number_text(x, 1)}, ',', ' ')"
+
+    parts = [f"CASE WHEN ({c}) IS NULL THEN 'N/A'"]
+    if mode == "air":
+        parts.append(f"WHEN ({c}) >= 1000000.0D THEN concat({spaced(f'({c}) / 1000000.0D')}, 'M')")
+    parts.append(f"WHEN ({c}) >= 1000.0D THEN concat({spaced(f'({c}) / 1000.0D')}, 'K')")
+    parts.append(f"ELSE {sql.number_text(c, 0)} END")
+    return "(" + " ".join(parts) + ")"
+
+
+def number_text(c: str, decimals: int, grouping: bool = True) -> Column:
+    """Fixed-decimal text of a number, with or without comma thousands separators."""
+    return F.expr(sql.number_text(c, decimals, grouping))
+
+
+def magnitude_label(c: str) -> Column:
     """1234 -> '1.23K', 999999 -> '1,000K', -2.5e6 -> '-2.50M', 1.5e9 -> '1.5B', NULL -> 'N/A'."""
-    return _tiered(c, MAGNITUDE_TIERS)
+    return F.expr(magnitude_sql(c))
 
 
-def coarse_label(c, mode: str) -> Column:
+def coarse_label(c: str, mode: str) -> Column:
     """Coarse volume label: millions with one decimal, else whole thousands (rail from 10,000)."""
-    return _tiered(c, COARSE_TIERS[mode])
+    return F.expr(coarse_sql(c, mode))
 
 
-def impact_label(c) -> Column:
+def impact_label(c: str) -> Column:
     """Signed impact label: '-260.6M', '-683K' or a whole number."""
-    return _tiered(c, IMPACT_TIERS)
+    return F.expr(impact_sql(c))
+
+
+def ranking_label(c: str, mode: str) -> Column:
+    return F.expr(ranking_sql(c, mode))
 
 
-def suffixed_label(c, suffix: str, decimals: int = 1, grouping: bool = False) -> Column:
+def suffixed_label(c: str, suffix: str, decimals: int = 1, grouping: bool = False) -> Column:
     """One-decimal text plus a suffix such as '%' or 'M'; NULL stays NULL."""
-    c = _col(c)
-    return F.when(c.isNotNull(), F.concat(number_text(c, decimals, grouping), F.lit(suffix)))
+    return F.expr(sql.suffixed(c, suffix, decimals, grouping))
 
 
-def threshold_band(c, cuts: list[tuple[float, str]], lowest: str) -> Column:
+def threshold_band(c: str, cuts: list[tuple[float, str]], lowest: str) -> Column:
     """First label whose cut the value exceeds (cuts checked in the given order), else ``lowest``.
 
     NULL falls in ``lowest``; +infinity exceeds every cut.
     """
-    c = _col(c)
-    expr = None
-    for cut, label in cuts:
-        cond = c > F.lit(float(cut))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(lowest))
+    return F.expr(sql.threshold_band(c, cuts, lowest))
 
 
-def map_values(c, mapping: dict, default) -> Column:
+def map_values(c: str, mapping: dict, default) -> Column:
     """Look a value up in a literal map; unmatched values (NULL included) give ``default``."""
-    pairs = []
-    for key, value in mapping.items():
-        pairs += [F.lit(key), F.lit(value)]
-    looked_up = F.try_element_at(F.create_map(*pairs), _col(c))
-    return F.coalesce(looked_up, F.lit(default))
-
-
-def ranking_label(c, mode: str) -> Column:
-    """Chart label of a signed passenger value: millions with one decimal (air only, from one
-    million), else thousands with one decimal (from one thousand), else a whole number.
-    Thousands are grouped with a space in the M and K forms."""
-    c = _col(c)
-    expr = F.when(c.isNull(), F.lit("N/A"))
-    if mode == "air":
-        expr = expr.when(c >= F.lit(1e6), F.concat(_space_grouped(c / F.lit(1e6), 1), F.lit("M")))
-    thousands = F.concat(_space_grouped(c / F.lit(1e3), 1), F.lit("K"))
-    return expr.when(c >= F.lit(1e3), thousands).otherwise(number_text(c, 0))
-
-
-def _space_grouped(c: Column, decimals: int) -> Column:
-    return F.translate(number_text(c, decimals), ",", " ")
+    return F.expr(sql.map_values(c, mapping, default))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shockpanel.functions import sql
+
 # Outer white space as Python's str.strip() sees it: ASCII white space, every Unicode space
 # separator (no-break space, em space, ideographic space, ...), NEL and the file/group/record/unit
 # separators.
@@ -31,10 +33,9 @@ def last_token(c, sep: str = ":") -> Column:
     return F.substring_index(_col(c), sep, -1)
 
 
-def truncate_text(c, n: int = 500, ellipsis: str = "...") -> Column:
+def truncate_text(c: str, n: int = 500, ellipsis: str = "...") -> Column:
     """Texts of ``n`` characters or more become their first ``n`` characters plus ``ellipsis``."""
-    c = _col(c)
-    return F.when(F.length(c) >= n, F.concat(F.substring(c, 1, n), F.lit(ellipsis))).otherwise(c)
+    return F.expr(sql.truncate_text(c, n, ellipsis))
 
 
 def ticker_currency(c) -> Column:

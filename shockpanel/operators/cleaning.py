@@ -11,22 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick_per_key(df: DataFrame, keys: list[str], order, pick, columns: list[str] | None) -> DataFrame:
-    order = F.col(order) if isinstance(order, str) else order
+def _pick_per_key(df: DataFrame, keys: list[str], order: str, pick: str, columns: list[str] | None) -> DataFrame:
     carried = [c for c in (columns or df.columns) if c not in keys]
-    payload = F.struct(*[F.col(c) for c in carried])
-    picked = df.groupBy(*keys).agg(pick(payload, order).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in carried])
+    payload = ", ".join(f"`{c}`" for c in carried)
+    picked = df.groupBy(*keys).agg(F.expr(f"{pick}(struct({payload}), {order}) AS _row"))
+    return picked.selectExpr(*[f"`{k}`" for k in keys], "_row.*")
 
 
-def first_per_key(df: DataFrame, keys: list[str], order, columns: list[str] | None = None) -> DataFrame:
-    """The row with the smallest ``order`` for each distinct ``keys`` value (NULL keys form one group)."""
-    return _pick_per_key(df, keys, order, F.min_by, columns)
+def first_per_key(df: DataFrame, keys: list[str], order: str, columns: list[str] | None = None) -> DataFrame:
+    """The row with the smallest ``order`` (a column name or SQL expression) for each distinct
+    ``keys`` value (NULL keys form one group)."""
+    return _pick_per_key(df, keys, order, "min_by", columns)
 
 
-def last_per_key(df: DataFrame, keys: list[str], order, columns: list[str] | None = None) -> DataFrame:
+def last_per_key(df: DataFrame, keys: list[str], order: str, columns: list[str] | None = None) -> DataFrame:
     """The row with the largest ``order`` for each distinct ``keys`` value."""
-    return _pick_per_key(df, keys, order, F.max_by, columns)
+    return _pick_per_key(df, keys, order, "max_by", columns)
 
 
 def surplus_duplicates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -30,10 +30,8 @@ def years_to_long(df: DataFrame, id_cols: list[str], year_col: str = "year", val
     years = year_columns(df)
     if not years:
         raise ValueError("no yearly columns named yYYYY found")
-    cells = F.array(*[
-        F.struct(F.lit(y).alias(year_col), F.col(c).cast("double").alias(value_col)) for c, y in years.items()
-    ])
-    long = df.select(*id_cols, F.inline(cells))
+    cells = ", ".join(f"struct({y} AS {year_col}, CAST(`{c}` AS DOUBLE) AS {value_col})" for c, y in years.items())
+    long = df.selectExpr(*[f"`{c}`" for c in id_cols], f"inline(array({cells}))")
     return long.where(F.col(value_col).isNotNull())
 
 

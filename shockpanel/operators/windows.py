@@ -1,50 +1,63 @@
 """Rolling statistics over per-series row windows.
 
-Frames count rows, not days.  All expressions of one analysis share a single window spec
-(partition by series, order by date), so Spark plans one shuffle and one sort for all of
-them; the partition is one series, whose length is bounded by its trading days.
+Frames count rows, not days.  A series is given by its partition columns and its order
+column; every expression of one analysis uses the same partition and order, so Spark
+plans one shuffle and one sort for all of them.  A partition holds one series, whose
+length is bounded by its dates.  Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shockpanel.functions.arith import div
+from shockpanel.functions import sql
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def over(partition: list[str], order: str, preceding: int | None = 0) -> str:
+    """``OVER`` clause: the current row and ``preceding`` rows before it (all earlier rows if None)."""
+    start = "UNBOUNDED PRECEDING" if preceding is None else f"{preceding} PRECEDING"
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS BETWEEN {start} AND CURRENT ROW)"
 
 
-def trailing(w: WindowSpec, n: int) -> WindowSpec:
-    """The current row and up to ``n - 1`` preceding rows."""
-    return w.rowsBetween(-(n - 1), 0)
-
-
-def rolling_mean(c, w: WindowSpec, n: int) -> Column:
+def rolling_mean_sql(c: str, partition: list[str], order: str, n: int) -> str:
     """Mean of the non-NULL values among the last ``n`` rows (defined from the first row)."""
-    return F.avg(_col(c)).over(trailing(w, n))
+    return f"avg({c}) {over(partition, order, n - 1)}"
 
 
-def rolling_mean_full(c, w: WindowSpec, n: int) -> Column:
+def rolling_mean_full_sql(c: str, partition: list[str], order: str, n: int) -> str:
     """Mean of the last ``n`` rows, NULL unless all ``n`` rows exist and are non-NULL."""
-    frame = trailing(w, n)
-    return F.when(F.count(_col(c)).over(frame) == n, F.avg(_col(c)).over(frame))
+    frame = over(partition, order, n - 1)
+    return f"(CASE WHEN count({c}) {frame} = {n} THEN avg({c}) {frame} END)"
 
 
-def rolling_stddev(c, w: WindowSpec, n: int) -> Column:
+def rolling_stddev_sql(c: str, partition: list[str], order: str, n: int) -> str:
     """Sample standard deviation of the non-NULL values among the last ``n`` rows."""
-    return F.stddev_samp(_col(c)).over(trailing(w, n))
+    return f"stddev_samp({c}) {over(partition, order, n - 1)}"
 
 
-def carried_forward(c, w: WindowSpec) -> Column:
+def carried_forward_sql(c: str, partition: list[str], order: str) -> str:
     """The last non-NULL value up to and including this row."""
-    return F.last(_col(c), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return f"last({c}, true) {over(partition, order, None)}"
+
+
+def period_change_sql(carried: str, partition: list[str], order: str) -> str:
+    """f / g - 1 for a carried-forward column f and g its value one row earlier.
+
+    Window functions cannot nest, so callers first materialise ``carried_forward_sql`` as a
+    column and pass its name here.
+    """
+    previous = f"lag({carried}, 1) OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
+    return f"({sql.div(carried, previous)} - 1.0D)"
+
+
+def rolling_mean(c: str, partition: list[str], order: str, n: int) -> Column:
+    return F.expr(rolling_mean_sql(c, partition, order, n))
+
+
+def rolling_mean_full(c: str, partition: list[str], order: str, n: int) -> Column:
+    return F.expr(rolling_mean_full_sql(c, partition, order, n))
 
 
-def period_change(c, w: WindowSpec) -> Column:
-    """f / g - 1 with f the last non-NULL value so far and g the same one row earlier (gaps filled forward)."""
-    f = carried_forward(c, w)
-    g = F.lag(f, 1).over(w)
-    return div(f, g) - F.lit(1.0)
+def rolling_stddev(c: str, partition: list[str], order: str, n: int) -> Column:
+    return F.expr(rolling_stddev_sql(c, partition, order, n))

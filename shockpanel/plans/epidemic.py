@@ -15,9 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shockpanel.functions.arith import div
-from shockpanel.functions.dates import month_start, parse_ymd, period_bucket
-from shockpanel.operators.aggregates import correlation_matrix, last_non_null, sum_or_zero
+from shockpanel.functions import sql
+from shockpanel.functions.dates import PERIODS, parse_ymd
+from shockpanel.operators.aggregates import correlation_matrix
 from shockpanel.operators.cleaning import drop_null_any, duplicate_key_rows, first_per_key, last_per_key
 from shockpanel.operators.joins import latest_group_per_country, sized_broadcast
 from shockpanel.operators.profiling import null_counts, null_shares, one_row
@@ -82,13 +82,12 @@ def clean(daily: DataFrame, groups: DataFrame, sparse: list[str] | None = None,
     complete = drop_null_any(joined, required)
     first = first_per_key(complete, ["location_code", "date"], ORDER_COL, [*required, ORDER_COL])
     out = [
-        F.lit(None).cast("double").alias(c) if c in sparse
-        else (parse_ymd("date").alias("date") if c == "date" else F.col(c))
+        f"CAST(NULL AS DOUBLE) AS {c}" if c in sparse else (f"{sql.parse_ymd('date')} AS date" if c == "date" else c)
         for c in CLEAN_COLUMNS
     ]
     if keep_order:
-        out.append(F.col(ORDER_COL))
-    return first.select(*out)
+        out.append(ORDER_COL)
+    return first.selectExpr(*out)
 
 
 def cleaning_report(daily: DataFrame, groups: DataFrame) -> CleaningReport:
@@ -116,38 +115,36 @@ def area_monthly(clean_rows: DataFrame) -> DataFrame:
 
     ``clean_rows`` must carry ``row_pos`` (see ``clean(..., keep_order=True)``).
     """
-    dated = clean_rows.where(F.col("date").isNotNull()).withColumns(
-        {"year": F.year("date"), "month": F.month("date")}
-    )
-    return dated.groupBy("location_code", "year", "month").agg(
-        F.max("country").alias("country"),
-        F.max("group_name").alias("group_name"),
-        *[sum_or_zero(c).alias(c) for c in COUNTS],
-        *[F.avg(c).alias(c) for c in INDICATORS],
-        last_non_null("population", ORDER_COL).alias("population"),
-    ).select(
+    dated = clean_rows.where("date IS NOT NULL").selectExpr("*", "year(date) AS year", "month(date) AS month")
+    aggs = [
+        "max(country) AS country", "max(group_name) AS group_name",
+        *[f"{sql.sum_or_zero(c)} AS {c}" for c in COUNTS],
+        *[f"avg({c}) AS {c}" for c in INDICATORS],
+        f"{sql.last_non_null('population', ORDER_COL)} AS population",
+    ]
+    return dated.groupBy("location_code", "year", "month").agg(*[F.expr(a) for a in aggs]).select(
         "location_code", "country", "group_name", "year", "month", *COUNTS, *INDICATORS, "population"
     )
 
 
 def group_monthly(area_months: DataFrame) -> DataFrame:
     """One row per group and month: summed counts and population, unweighted mean indicators."""
-    return area_months.groupBy("group_name", "year", "month").agg(
-        *[sum_or_zero(c).alias(c) for c in [*COUNTS, "population"]],
-        *[F.avg(c).alias(c) for c in INDICATORS],
-    ).select("group_name", "year", "month", *COUNTS, "population", *INDICATORS)
+    aggs = [f"{sql.sum_or_zero(c)} AS {c}" for c in [*COUNTS, "population"]] + [f"avg({c}) AS {c}" for c in INDICATORS]
+    return area_months.groupBy("group_name", "year", "month").agg(*[F.expr(a) for a in aggs]).select(
+        "group_name", "year", "month", *COUNTS, "population", *INDICATORS
+    )
+
+
+MONTH_START = "make_date(year, month, 1) AS month_start"
 
 
 def case_trend(groups_monthly: DataFrame) -> DataFrame:
-    return groups_monthly.select("group_name", month_start("year", "month").alias("month_start"), "total_cases")
+    return groups_monthly.selectExpr("group_name", MONTH_START, "total_cases")
 
 
 def case_share(groups_monthly: DataFrame) -> DataFrame:
     """Total cases over population (a fraction, not a percentage)."""
-    return groups_monthly.select(
-        "group_name", month_start("year", "month").alias("month_start"),
-        div("total_cases", "population").alias("cases_share"),
-    )
+    return groups_monthly.selectExpr("group_name", MONTH_START, f"{sql.div('total_cases', 'population')} AS cases_share")
 
 
 def mortality(groups_monthly: DataFrame, excluded_group: str = MORTALITY_EXCLUDED_GROUP,
@@ -159,28 +156,23 @@ def mortality(groups_monthly: DataFrame, excluded_group: str = MORTALITY_EXCLUDE
         .agg(F.min("month").alias("month"))
     )
     kept = groups_monthly.join(F.broadcast(first_month), ["group_name", "year", "month"], "left_anti")
-    rate = F.when((F.col("total_cases") == 0) & (F.col("total_deaths") == 0), F.lit(0.0)).otherwise(
-        div("total_deaths", "total_cases") * F.lit(100.0)
-    )
-    return kept.select(
-        "group_name", "year", "month", month_start("year", "month").alias("month_start"),
-        rate.alias("mortality_rate"),
+    rate = (
+        f"CASE WHEN total_cases = 0 AND total_deaths = 0 THEN 0.0D "
+        f"ELSE {sql.div('total_deaths', 'total_cases')} * 100.0D END"
     )
+    return kept.selectExpr("group_name", "year", "month", MONTH_START, f"{rate} AS mortality_rate")
 
 
 def indicator_trend(groups_monthly: DataFrame) -> DataFrame:
-    return groups_monthly.select(
-        "group_name", month_start("year", "month").alias("month_start"), "gdp_per_capita",
-        "human_development_index",
-    )
+    return groups_monthly.selectExpr("group_name", MONTH_START, "gdp_per_capita", "human_development_index")
 
 
 def period_counts(daily: DataFrame) -> DataFrame:
     """Raw rows per pandemic period and non-NULL continent."""
-    tagged = daily.where(F.col("continent").isNotNull()).select(
-        period_bucket(parse_ymd("date")).alias("period"), "continent"
+    tagged = daily.where("continent IS NOT NULL").selectExpr(
+        f"{sql.period_bucket(sql.parse_ymd('date'), PERIODS)} AS period", "continent"
     )
-    return tagged.groupBy("period", "continent").agg(F.count(F.lit(1)).alias("row_count"))
+    return tagged.groupBy("period", "continent").agg(F.expr("count(1) AS row_count"))
 
 
 def indicator_correlations(area_months: DataFrame) -> DataFrame:
@@ -242,10 +234,10 @@ def upsert(target: DataFrame | None, updates: DataFrame, columns: list[str] | No
 
 def monthly_new_cases(upserted: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
     """new_cases summed per iso_code, year and month (0 when all NULL)."""
-    rows = upserted.withColumns({"year": F.year("date"), "month": F.month("date")})
+    rows = upserted.selectExpr("iso_code", "new_cases", "year(date) AS year", "month(date) AS month")
     if years:
         rows = rows.where(F.col("year").between(*years))
-    return rows.groupBy("iso_code", "year", "month").agg(sum_or_zero("new_cases").alias("new_cases"))
+    return rows.groupBy("iso_code", "year", "month").agg(F.expr(f"{sql.sum_or_zero('new_cases')} AS new_cases"))
 
 
 # ---------------------------------------------------------------------------- jobs over a table folder

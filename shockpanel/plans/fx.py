@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shockpanel.functions.arith import div
+from shockpanel.functions import sql
 from shockpanel.functions.dates import parse_ymd
 from shockpanel.functions.text import ticker_currency
 from shockpanel.operators.cleaning import first_per_key
 from shockpanel.operators.joins import sized_broadcast
 from shockpanel.operators.ranking import rank_rows
-from shockpanel.operators.windows import period_change, rolling_mean, rolling_mean_full, rolling_stddev
+from shockpanel.operators.windows import (
+    carried_forward_sql,
+    period_change_sql,
+    rolling_mean_full_sql,
+    rolling_mean_sql,
+    rolling_stddev_sql,
+)
 from shockpanel.session import new_run_dir
 from shockpanel.sources.tables import read_table
 
@@ -50,36 +56,39 @@ def ingest_quotes(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def features(quotes: DataFrame, baselines: DataFrame, n: int = FEATURE_WINDOW) -> DataFrame:
     """origin, relative (origin / currency baseline), n-row smoothed mean and deviation of relative,
-    daily change of origin (gaps carried forward) and its n-row volatility."""
+    daily change of origin (gaps carried forward) and its n-row volatility.
+
+    Every expression shares the window ``PARTITION BY ticker ORDER BY date``, so the plan sorts
+    each ticker's series once.
+    """
     base = baselines.select("currency", "baseline")
     joined = quotes.join(sized_broadcast(base), "currency", "left")
-    w = _by_ticker()
-    staged = joined.select(
-        "ticker", "date", "currency", F.col("adj_close").alias("origin"),
-        div("adj_close", "baseline").alias("relative"),
-    ).select(
+    series = (["ticker"], "date")
+    staged = joined.selectExpr(
+        "ticker", "date", "currency", "adj_close AS origin", f"{sql.div('adj_close', 'baseline')} AS relative",
+    ).selectExpr(
         "*",
-        rolling_mean("relative", w, n).alias("smoothed"),
-        rolling_stddev("relative", w, n).alias("std"),
-        period_change("origin", w).alias("daily_change"),
-    )
-    return staged.select(
+        f"{rolling_mean_sql('relative', *series, n)} AS smoothed",
+        f"{rolling_stddev_sql('relative', *series, n)} AS std",
+        f"{carried_forward_sql('origin', *series)} AS _carried",
+    ).selectExpr("*", f"{period_change_sql('_carried', *series)} AS daily_change")
+    return staged.selectExpr(
         "ticker", "date", "currency", "origin", "relative", "smoothed", "std", "daily_change",
-        rolling_stddev("daily_change", w, n).alias("volatility"),
+        f"{rolling_stddev_sql('daily_change', *series, n)} AS volatility",
     )
 
 
 def series(feature_rows: DataFrame, currencies: list[str] | None = None, measures: list[str] = SERIES_MEASURES) -> DataFrame:
     """Long (ticker, currency, date, measure, value) rows for the chosen currencies."""
     rows = feature_rows if currencies is None else feature_rows.where(F.col("currency").isin(currencies))
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
-    return rows.select("ticker", "currency", "date", F.inline(cells))
+    cells = ", ".join(f"struct('{m}' AS measure, {m} AS value)" for m in measures)
+    return rows.selectExpr("ticker", "currency", "date", f"inline(array({cells}))")
 
 
 def smoothed_trend(feature_rows: DataFrame, n: int = TREND_WINDOW) -> DataFrame:
     """n-row mean of relative, defined only when all n rows exist and are non-NULL."""
-    return feature_rows.select(
-        "ticker", "date", "relative", rolling_mean_full("relative", _by_ticker(), n).alias("trend")
+    return feature_rows.selectExpr(
+        "ticker", "date", "relative", f"{rolling_mean_full_sql('relative', ['ticker'], 'date', n)} AS trend"
     )
 
 
@@ -114,9 +123,11 @@ def ticker_ordinals(quotes: DataFrame) -> DataFrame:
 
 def first_value_rebase(quotes: DataFrame) -> DataFrame:
     """Each ticker divided by its earliest non-NULL adjusted close."""
-    whole = _by_ticker().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.first("adj_close", ignorenulls=True).over(whole)
-    return quotes.select("ticker", "date", div(F.col("adj_close"), first).alias("rebased"))
+    first = (
+        "first(adj_close, true) OVER (PARTITION BY ticker ORDER BY date "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    )
+    return quotes.selectExpr("ticker", "date", f"{sql.div('adj_close', first)} AS rebased")
 
 
 # ---------------------------------------------------------------------------- jobs over a table folder

@@ -113,7 +113,7 @@ def employment_short(hours: DataFrame, digits: int | None = None) -> DataFrame:
     """Short column names; with ``digits`` every measure is rounded half to even."""
     cols = [F.col("country")]
     for raw, short in EMPLOYMENT_NAMES.items():
-        value = F.col(raw) if digits is None else round_half_even(F.col(raw), digits)
+        value = F.col(raw) if digits is None else round_half_even(raw, digits)
         cols.append(value.alias(short))
     return hours.select(*cols)
 

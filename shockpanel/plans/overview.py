@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shockpanel.functions.arith import div, pct_change
+from shockpanel.functions import sql
 from shockpanel.operators.joins import attach_iso3, latest_group_per_country
 from shockpanel.operators.profiling import table_profile
 from shockpanel.plans import epidemic, tourism, transport
@@ -72,7 +72,7 @@ def shock_scorecard(impact: DataFrame, dated_arrivals: DataFrame, aliases: DataF
         F.sum(F.when(year == 2020, F.col("quantity"))).alias("a2020"),
     ).select(
         "country_code",
-        F.when(F.col("a2019") != 0, pct_change("a2019", "a2020")).alias("arrivals_change"),
+        F.expr(f"CASE WHEN a2019 <> 0 THEN {sql.pct_change('a2019', 'a2020')} END AS arrivals_change"),
     )
     in_2020 = upserted.where(F.year("date") == 2020)
     per_area = in_2020.groupBy("iso_code", "location_code").agg(
@@ -83,9 +83,7 @@ def shock_scorecard(impact: DataFrame, dated_arrivals: DataFrame, aliases: DataF
         F.sum("deaths").alias("deaths"), F.sum("population").alias("population")
     ).select(
         "country_code",
-        F.when(F.col("population") != 0, div(F.col("deaths") * F.lit(1e6), F.col("population"))).alias(
-            "deaths_per_million"
-        ),
+        F.expr(f"CASE WHEN population <> 0 THEN {sql.div('deaths * 1000000.0D', 'population')} END AS deaths_per_million"),
     )
     joined = keys.join(first_impact, "country_code", "left").join(arrivals, "country_code", "left").join(
         deaths, "country_code", "left"

@@ -201,9 +201,9 @@ def year_wide(dated_rows: DataFrame, aliases: DataFrame, years: list[int] = WIDE
     resolved = attach_iso3(per_text, "country", aliases).where(F.col("iso3").isNotNull())
     cols = []
     for y in years:
-        in_year = F.col("year") == F.lit(y)
         cols.append(
-            F.when(F.sum(F.when(in_year, F.col("n"))) > 0, sum_or_zero(F.when(in_year, F.col("quantity")))).alias(f"y{y}")
+            F.expr(f"CASE WHEN sum(CASE WHEN year = {y} THEN n END) > 0 "
+                   f"THEN coalesce(sum(CASE WHEN year = {y} THEN quantity END), 0.0D) END AS y{y}")
         )
     return resolved.groupBy("iso3", "transport_method").agg(*cols)
 

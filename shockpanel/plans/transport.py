@@ -11,19 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shockpanel.functions.arith import log10_floor, pct_change, weighted_magnitude
-from shockpanel.functions.labels import (
-    coarse_label,
-    ranking_label,
-    impact_label,
-    magnitude_label,
-    map_values,
-    number_text,
-    suffixed_label,
-    threshold_band,
-)
-from shockpanel.functions.text import truncate_text
-from shockpanel.operators.aggregates import mode_or_empty, sum_or_zero
+from shockpanel.functions import sql
+from shockpanel.functions.labels import coarse_sql, impact_sql, magnitude_sql, ranking_sql
 from shockpanel.operators.cleaning import first_per_key
 from shockpanel.operators.joins import sized_broadcast
 from shockpanel.operators.ranking import top_k
@@ -116,39 +105,33 @@ def country_impact(long: DataFrame, reference: DataFrame, restrictions: DataFram
         sized_broadcast(reference), ["country_name", "country_code"], "inner"
     )
     pivots = [
-        F.sum(F.when((F.col("mode") == m) & (F.col("year") == y), F.col("value"))).alias(f"{m}_{y}")
-        for m in MODES
-        for y in YEARS
+        F.expr(f"sum(CASE WHEN mode = '{m}' AND year = {y} THEN value END) AS {m}_{y}") for m in MODES for y in YEARS
     ]
     wide = keyed.groupBy(*IMPACT_KEYS).agg(*pivots)
-    first = first_restriction_per_code(restrictions).select(
-        F.col("iso3").alias("country_code"), "priority_level", "restrictions"
+    first = first_restriction_per_code(restrictions).selectExpr(
+        "iso3 AS country_code", "priority_level", "restrictions"
     )
     wide = wide.join(sized_broadcast(first), "country_code", "left")
-
-    rail_current = F.coalesce(F.col("rail_2021"), F.col("rail_2020"))
-    total_2019 = F.col("air_2019") + F.col("rail_2019")
-    total_latest = F.col("air_2021") + F.col("rail_2021")
-    result = wide.select(
+    total_2019 = "(air_2019 + rail_2019)"
+    total_latest = "(air_2021 + rail_2021)"
+    result = wide.selectExpr(
         *IMPACT_KEYS,
         *[f"{m}_{y}" for m in MODES for y in YEARS],
         "priority_level",
         "restrictions",
-        pct_change("air_2019", "air_2021").alias("air_decline"),
-        F.lit("2019-2021").alias("air_comparison"),
-        pct_change(F.col("rail_2019"), rail_current).alias("rail_decline"),
-        F.when(F.col("rail_2021").isNotNull(), F.lit("2019-2021"))
-        .when(F.col("rail_2020").isNotNull(), F.lit("2019-2020"))
-        .otherwise(F.lit(""))
-        .alias("rail_comparison"),
-        ((F.col("air_2021") - F.col("air_2019")) / F.lit(1000.0)).alias("air_abs_impact"),
-        ((F.col("rail_2021") - F.col("rail_2019")) / F.lit(1000.0)).alias("rail_abs_impact"),
-        total_2019.alias("total_2019"),
-        total_latest.alias("total_latest"),
-        pct_change(total_2019, total_latest).alias("total_decline"),
-        log10_floor(total_2019).alias("log_passengers"),
+        f"{sql.pct_change('air_2019', 'air_2021')} AS air_decline",
+        "'2019-2021' AS air_comparison",
+        f"{sql.pct_change('rail_2019', 'coalesce(rail_2021, rail_2020)')} AS rail_decline",
+        "CASE WHEN rail_2021 IS NOT NULL THEN '2019-2021' WHEN rail_2020 IS NOT NULL THEN '2019-2020' ELSE '' END"
+        " AS rail_comparison",
+        "(air_2021 - air_2019) / 1000.0D AS air_abs_impact",
+        "(rail_2021 - rail_2019) / 1000.0D AS rail_abs_impact",
+        f"{total_2019} AS total_2019",
+        f"{total_latest} AS total_latest",
+        f"{sql.pct_change(total_2019, total_latest)} AS total_decline",
+        f"{sql.log10_floor(total_2019)} AS log_passengers",
     )
-    return result.where(F.col("air_decline").isNotNull() | F.col("rail_decline").isNotNull())
+    return result.where("air_decline IS NOT NULL OR rail_decline IS NOT NULL")
 
 
 def continent_impact(impact: DataFrame) -> DataFrame:
@@ -157,33 +140,33 @@ def continent_impact(impact: DataFrame) -> DataFrame:
     Missing years count as 0 in the sums, so a continent without 2021 rail reports shows
     a -100% rail decline; the score weights |air decline| 0.7 and |rail decline| 0.3.
     """
-    sums = [sum_or_zero(f"{m}_{y}").alias(f"{m}_{y}") for m in MODES for y in YEARS]
-    grouped = impact.where(F.col("continent").isNotNull()).groupBy("continent").agg(
-        *sums, mode_or_empty("priority_level").alias("priority_level")
+    year_cols = [f"{m}_{y}" for m in MODES for y in YEARS]
+    grouped = impact.where("continent IS NOT NULL").groupBy("continent").agg(
+        *[F.expr(f"{sql.sum_or_zero(c)} AS {c}") for c in year_cols],
+        F.expr("coalesce(mode(priority_level, true), '') AS priority_level"),
     )
-    air_decline = pct_change("air_2019", "air_2021")
-    rail_decline = pct_change("rail_2019", "rail_2021")
-    return grouped.select(
+    air_decline = sql.pct_change("air_2019", "air_2021")
+    rail_decline = sql.pct_change("rail_2019", "rail_2021")
+    score = sql.weighted_magnitude([(air_decline, IMPACT_WEIGHTS["air"]), (rail_decline, IMPACT_WEIGHTS["rail"])])
+    return grouped.selectExpr(
         "continent",
-        *[(F.col(f"{m}_{y}") / F.lit(1e6)).alias(f"{m}_{y}") for m in MODES for y in YEARS],
+        *[f"{c} / 1000000.0D AS {c}" for c in year_cols],
         "priority_level",
-        air_decline.alias("air_decline"),
-        rail_decline.alias("rail_decline"),
-        weighted_magnitude([(air_decline, IMPACT_WEIGHTS["air"]), (rail_decline, IMPACT_WEIGHTS["rail"])]).alias(
-            "global_impact"
-        ),
-        F.lit("M").alias("air_unit"),
-        F.lit("M").alias("rail_unit"),
+        f"{air_decline} AS air_decline",
+        f"{rail_decline} AS rail_decline",
+        f"{score} AS global_impact",
+        "'M' AS air_unit",
+        "'M' AS rail_unit",
     )
 
 
-def impact_band(c) -> F.Column:
+def impact_band_sql(c: str) -> str:
     """Colour band of an impact score (> 70, > 50, > 30, else lowest; NULL is lowest)."""
-    return threshold_band(c, IMPACT_BANDS, LOWEST_IMPACT_BAND)
+    return sql.threshold_band(c, IMPACT_BANDS, LOWEST_IMPACT_BAND)
 
 
 def continent_impact_bands(continents: DataFrame) -> DataFrame:
-    return continents.select("continent", "global_impact", impact_band("global_impact").alias("band"))
+    return continents.selectExpr("continent", "global_impact", f"{impact_band_sql('global_impact')} AS band")
 
 
 def continent_report(continents: DataFrame) -> DataFrame:
@@ -191,23 +174,27 @@ def continent_report(continents: DataFrame) -> DataFrame:
     the change of each mode as 'x.x%', the impact score label and its colour band."""
     cols = ["continent"]
     for m in MODES:
-        latest_year = F.when(F.col(f"{m}_2021").isNotNull(), F.lit(2021)).otherwise(F.lit(2020))
-        latest = F.coalesce(F.col(f"{m}_2021"), F.col(f"{m}_2020"))
+        latest = f"coalesce({m}_2021, {m}_2020)"
         cols += [
-            latest_year.alias(f"{m}_latest_year"),
-            latest.alias(f"{m}_latest_millions"),
-            magnitude_label(latest * F.lit(1e6)).alias(f"{m}_volume_label"),
-            F.col(f"{m}_decline"),
-            suffixed_label(F.col(f"{m}_decline"), "%").alias(f"{m}_change_label"),
-            F.when(F.col(f"{m}_decline") < 0, F.lit("decline")).otherwise(F.lit("growth")).alias(f"{m}_direction"),
+            f"CASE WHEN {m}_2021 IS NOT NULL THEN 2021 ELSE 2020 END AS {m}_latest_year",
+            f"{latest} AS {m}_latest_millions",
+            f"{magnitude_sql(f'{latest} * 1000000.0D')} AS {m}_volume_label",
+            f"{m}_decline",
+            f"{sql.suffixed(f'{m}_decline', '%')} AS {m}_change_label",
+            f"CASE WHEN {m}_decline < 0 THEN 'decline' ELSE 'growth' END AS {m}_direction",
         ]
     cols += [
         "global_impact",
-        F.concat(F.lit("Global Impact: "), suffixed_label("global_impact", "%")).alias("impact_label"),
-        (F.col("global_impact") > 50).alias("above_50"),
-        impact_band("global_impact").alias("band"),
+        f"concat('Global Impact: ', {sql.suffixed('global_impact', '%')}) AS impact_label",
+        "global_impact > 50 AS above_50",
+        f"{impact_band_sql('global_impact')} AS band",
     ]
-    return continents.select(*cols)
+    return continents.selectExpr(*cols)
+
+
+def _absolute_sql(m: str) -> str:
+    value = f"CASE WHEN {m}_2021 IS NOT NULL THEN {m}_abs_impact ELSE {m}_2019 - {m}_2020 END"
+    return f"(({value}) / 1000.0D)" if m == "air" else f"({value})"
 
 
 def country_metric(impact: DataFrame) -> DataFrame:
@@ -218,20 +205,13 @@ def country_metric(impact: DataFrame) -> DataFrame:
     """
     variants = []
     for m in MODES:
-        y19, y20, y21 = (F.col(f"{m}_{y}") for y in (2019, 2020, 2021))
-        relative = F.col(f"{m}_decline")
-        absolute = F.when(y21.isNotNull(), F.col(f"{m}_abs_impact")).otherwise(y19 - y20)
-        if m == "air":
-            absolute = absolute / F.lit(1000.0)
-        variants.append(F.struct(
-            F.lit(m).alias("mode"), F.lit("relative").alias("metric"), relative.alias("value"),
-            relative.isNotNull().alias("_keep"),
-        ))
-        variants.append(F.struct(
-            F.lit(m).alias("mode"), F.lit("absolute").alias("metric"), absolute.alias("value"),
-            (y19.isNotNull() & (y21.isNotNull() | y20.isNotNull()) & absolute.isNotNull()).alias("_keep"),
-        ))
-    exploded = impact.select(*IMPACT_KEYS, F.inline(F.array(*variants)))
+        absolute = _absolute_sql(m)
+        variants.append(
+            f"struct('{m}' AS mode, 'relative' AS metric, {m}_decline AS value, {m}_decline IS NOT NULL AS _keep)"
+        )
+        keep = f"{m}_2019 IS NOT NULL AND ({m}_2021 IS NOT NULL OR {m}_2020 IS NOT NULL) AND {absolute} IS NOT NULL"
+        variants.append(f"struct('{m}' AS mode, 'absolute' AS metric, {absolute} AS value, {keep} AS _keep)")
+    exploded = impact.selectExpr(*IMPACT_KEYS, f"inline(array({', '.join(variants)}))")
     return exploded.where("_keep").select("mode", "metric", *IMPACT_KEYS, "value")
 
 
@@ -239,25 +219,23 @@ def top_declines(impact: DataFrame, k: int = 10) -> DataFrame:
     """The k smallest measures per (mode, metric), ties by name, code, continent (NULLs last)."""
     variants = []
     for m in MODES:
-        y19, y20, y21 = (F.col(f"{m}_{y}") for y in (2019, 2020, 2021))
-        absolute = F.col(f"{m}_abs_impact") / F.lit(1000.0) if m == "air" else F.col(f"{m}_abs_impact")
-        comparison_year = F.when(y21.isNull(), F.lit(2020)).otherwise(F.lit(2021))
-        comparison_value = F.when(y21.isNull(), y20).otherwise(y21)
-        for metric, measure, value in (
-            ("relative", F.col(f"{m}_decline"), F.col(f"{m}_decline") / F.lit(100.0)),
-            ("absolute", absolute, absolute),
-        ):
-            variants.append(F.struct(
-                F.lit(m).alias("mode"), F.lit(metric).alias("metric"), measure.alias("_measure"),
-                value.alias("value"), y19.alias("value_2019"), comparison_year.alias("comparison_year"),
-                comparison_value.alias("comparison_value"),
-            ))
-    exploded = impact.select(*IMPACT_KEYS, F.inline(F.array(*variants))).where(F.col("_measure").isNotNull())
+        absolute = f"({m}_abs_impact / 1000.0D)" if m == "air" else f"{m}_abs_impact"
+        common = (
+            f"{m}_2019 AS value_2019, CASE WHEN {m}_2021 IS NULL THEN 2020 ELSE 2021 END AS comparison_year, "
+            f"CASE WHEN {m}_2021 IS NULL THEN {m}_2020 ELSE {m}_2021 END AS comparison_value"
+        )
+        variants.append(
+            f"struct('{m}' AS mode, 'relative' AS metric, {m}_decline AS _measure, {m}_decline / 100.0D AS value, {common})"
+        )
+        variants.append(
+            f"struct('{m}' AS mode, 'absolute' AS metric, {absolute} AS _measure, {absolute} AS value, {common})"
+        )
+    exploded = impact.selectExpr(*IMPACT_KEYS, f"inline(array({', '.join(variants)}))").where("_measure IS NOT NULL")
     order = [F.col("_measure").asc()] + [F.col(c).asc_nulls_last() for c in IMPACT_KEYS]
     ranked = top_k(exploded, order, k, "rank", partition_by=["mode", "metric"])
-    return ranked.select(
-        "mode", "metric", F.col("rank").cast("int"), *IMPACT_KEYS, "value", "value_2019",
-        F.col("comparison_year").cast("int"), "comparison_value",
+    return ranked.selectExpr(
+        "mode", "metric", "CAST(rank AS INT) AS rank", *IMPACT_KEYS, "value", "value_2019",
+        "CAST(comparison_year AS INT) AS comparison_year", "comparison_value",
     )
 
 
@@ -270,12 +248,11 @@ def country_lookup(impact: DataFrame, code: str) -> DataFrame:
 
 def restrictions_vs_decline(impact: DataFrame) -> DataFrame:
     """Per restriction priority level (NULL is its own level): country count and mean finite air decline."""
-    d = F.col("air_decline")
-    finite = d.isNotNull() & ~d.isin(float("inf"), float("-inf")) & ~F.isnan(d)
+    finite = "(air_decline IS NOT NULL AND NOT isnan(air_decline) AND abs(air_decline) <> CAST('Infinity' AS DOUBLE))"
     return impact.groupBy("priority_level").agg(
-        F.count(F.lit(1)).alias("countries"),
-        F.count_if(finite).alias("with_decline"),
-        F.avg(F.when(finite, d)).alias("mean_air_decline"),
+        F.expr("count(1) AS countries"),
+        F.expr(f"count_if({finite}) AS with_decline"),
+        F.expr(f"avg(CASE WHEN {finite} THEN air_decline END) AS mean_air_decline"),
     )
 
 
@@ -283,20 +260,28 @@ def world_trend(world: DataFrame, years: list[int] = YEARS) -> DataFrame:
     """World totals in millions for every mode and year (0 when absent), peak year flagged, labelled."""
     spark = world.sparkSession
     grid = spark.createDataFrame([(m, y) for m in MODES for y in years], "mode string, year int")
-    sums = world.where(F.col("year").isin(years)).groupBy("mode", "year").agg(F.sum("value").alias("_total"))
+    sums = world.where(F.col("year").isin(years)).groupBy("mode", "year").agg(F.expr("sum(value) AS _total"))
     joined = grid.join(F.broadcast(sums), ["mode", "year"], "left")
-    millions = F.coalesce(F.col("_total"), F.lit(0.0)) / F.lit(1e6)
-    peak = F.lit(False)
-    for m, y in PEAK_YEAR.items():
-        peak = peak | ((F.col("mode") == m) & (F.col("year") == y))
-    return joined.select(
-        "mode", "year", millions.alias("value_millions"), peak.alias("is_peak"),
-        F.concat(number_text(millions, 1), F.lit("M")).alias("label"),
+    millions = "(coalesce(_total, 0.0D) / 1000000.0D)"
+    peak = " OR ".join(f"(mode = '{m}' AND year = {y})" for m, y in PEAK_YEAR.items())
+    return joined.selectExpr(
+        "mode", "year", f"{millions} AS value_millions", f"({peak}) AS is_peak",
+        f"concat({sql.number_text(millions, 1)}, 'M') AS label",
     )
 
 
 def passenger_labels(long: DataFrame) -> DataFrame:
-    return long.select("mode", "country_code", "year", "value", magnitude_label("value").alias("label"))
+    return long.selectExpr("mode", "country_code", "year", "value", f"{magnitude_sql('value')} AS label")
+
+
+def _thousands_label(m: str, c: str) -> str:
+    """An impact in thousands: whole millions for air from 1,000, else whole thousands."""
+    if m == "air":
+        return (
+            f"CASE WHEN abs({c}) >= 1000 THEN concat({sql.number_text(f'{c} / 1000.0D', 0)}, 'M') "
+            f"ELSE concat({sql.number_text(c, 0)}, 'K') END"
+        )
+    return f"concat({sql.number_text(c, 0)}, 'K')"
 
 
 def country_report(impact: DataFrame, codes: list[str] | None = None) -> DataFrame:
@@ -309,49 +294,48 @@ def country_report(impact: DataFrame, codes: list[str] | None = None) -> DataFra
     rows = impact if codes is None else impact.where(F.col("country_code").isin(codes))
     variants = []
     for m in MODES:
-        y = {year: F.col(f"{m}_{year}") for year in YEARS}
-        has_base = y[2019].isNotNull()
         if m == "air":
-            period = F.when(has_base, F.lit("2019-2021"))
-            show_2021 = has_base
+            period = f"CASE WHEN {m}_2019 IS NOT NULL THEN '2019-2021' END"
+            show_2021 = f"{m}_2019 IS NOT NULL"
         else:
-            period = F.when(has_base & y[2021].isNotNull(), F.lit("2019-2021")).when(
-                has_base & y[2020].isNotNull(), F.lit("2019-2020")
+            period = (
+                f"CASE WHEN {m}_2019 IS NOT NULL AND {m}_2021 IS NOT NULL THEN '2019-2021' "
+                f"WHEN {m}_2019 IS NOT NULL AND {m}_2020 IS NOT NULL THEN '2019-2020' END"
             )
-            show_2021 = has_base & y[2021].isNotNull()
-        shown = period.isNotNull()
-        millions = {year: F.when(shown, y[year] / F.lit(1e6)) for year in (2018, 2019, 2020)}
-        millions[2021] = F.when(shown & show_2021, y[2021] / F.lit(1e6))
-        use_2020 = period == F.lit("2019-2020")
-        current = F.when(use_2020, millions[2020]).otherwise(millions[2021])
-        difference = current - millions[2019]
-        abs_impact = F.col(f"{m}_abs_impact")
-        if m == "air":
-            abs_text = F.when(F.abs(abs_impact) >= 1000, F.concat(number_text(abs_impact / F.lit(1000.0), 0), F.lit("M")))
-            abs_text = abs_text.otherwise(F.concat(number_text(abs_impact, 0), F.lit("K")))
-        else:
-            abs_text = F.concat(number_text(abs_impact, 0), F.lit("K"))
-        decline = F.when(has_base, F.col(f"{m}_decline"))
-        variants.append(F.struct(
-            F.lit(m).alias("mode"),
-            *[millions[year].alias(f"value_{year}") for year in YEARS],
-            F.coalesce(period, F.lit("N/A")).alias("comparison_period"),
-            F.when(use_2020, F.lit(2020)).otherwise(F.lit(2021)).alias("comparison_year"),
-            magnitude_label(millions[2019] * F.lit(1e6)).alias("value_2019_label"),
-            magnitude_label(current * F.lit(1e6)).alias("current_label"),
-            difference.alias("difference_millions"),
-            magnitude_label(difference * F.lit(1e6)).alias("difference_label"),
-            decline.alias("decline"),
-            F.coalesce(suffixed_label(decline, "%"), F.lit("N/A")).alias("decline_label"),
-            F.when(abs_impact.isNotNull(), abs_text).otherwise(F.lit("N/A")).alias("abs_impact_label"),
-        ))
-    exploded = rows.select(*IMPACT_KEYS, "priority_level", "restrictions", F.inline(F.array(*variants)))
-    return exploded.select(
-        "mode", *IMPACT_KEYS, *[f"value_{year}" for year in YEARS], "comparison_period", "comparison_year",
+            show_2021 = f"{m}_2019 IS NOT NULL AND {m}_2021 IS NOT NULL"
+        shown = f"({period}) IS NOT NULL"
+        millions = {y: f"(CASE WHEN {shown} THEN {m}_{y} / 1000000.0D END)" for y in (2018, 2019, 2020)}
+        millions[2021] = f"(CASE WHEN {shown} AND {show_2021} THEN {m}_2021 / 1000000.0D END)"
+        use_2020 = f"coalesce(({period}) = '2019-2020', false)"
+        current = f"(CASE WHEN {use_2020} THEN {millions[2020]} ELSE {millions[2021]} END)"
+        difference = f"({current} - {millions[2019]})"
+        decline = f"(CASE WHEN {m}_2019 IS NOT NULL THEN {m}_decline END)"
+        abs_impact = f"{m}_abs_impact"
+        variants.append(
+            "struct("
+            + ", ".join([
+                f"'{m}' AS mode",
+                *[f"{millions[y]} AS value_{y}" for y in YEARS],
+                f"coalesce({period}, 'N/A') AS comparison_period",
+                f"CASE WHEN {use_2020} THEN 2020 ELSE 2021 END AS comparison_year",
+                f"{magnitude_sql(f'{millions[2019]} * 1000000.0D')} AS value_2019_label",
+                f"{magnitude_sql(f'{current} * 1000000.0D')} AS current_label",
+                f"{difference} AS difference_millions",
+                f"{magnitude_sql(f'{difference} * 1000000.0D')} AS difference_label",
+                f"{decline} AS decline",
+                f"coalesce({sql.suffixed(decline, '%')}, 'N/A') AS decline_label",
+                f"CASE WHEN {abs_impact} IS NOT NULL THEN {_thousands_label(m, abs_impact)} ELSE 'N/A' END"
+                " AS abs_impact_label",
+            ])
+            + ")"
+        )
+    exploded = rows.selectExpr(*IMPACT_KEYS, "priority_level", "restrictions", f"inline(array({', '.join(variants)}))")
+    return exploded.selectExpr(
+        "mode", *IMPACT_KEYS, *[f"value_{y}" for y in YEARS], "comparison_period", "comparison_year",
         "value_2019_label", "current_label", "difference_millions", "difference_label", "decline",
         "decline_label", "abs_impact_label", "priority_level",
-        map_values(F.col("priority_level"), PRIORITY_COLORS, DEFAULT_PRIORITY_COLOR).alias("badge_color"),
-        truncate_text(F.col("restrictions"), 500).alias("restrictions_short"),
+        f"{sql.map_values('priority_level', PRIORITY_COLORS, DEFAULT_PRIORITY_COLOR)} AS badge_color",
+        f"{sql.truncate_text('restrictions', 500)} AS restrictions_short",
     )
 
 
@@ -360,22 +344,14 @@ def coarse_labels(impact: DataFrame) -> DataFrame:
     impact label, and the absolute impact (in thousands) as whole millions (air from 1,000) or thousands."""
     variants = []
     for m in MODES:
-        change = F.col(f"{m}_2021") - F.col(f"{m}_2019")
-        thousands = F.col(f"{m}_abs_impact")
-        if m == "air":
-            in_thousands = F.when(
-                F.abs(thousands) >= 1000, F.concat(number_text(thousands / F.lit(1000.0), 0), F.lit("M"))
-            ).otherwise(F.concat(number_text(thousands, 0), F.lit("K")))
-        else:
-            in_thousands = F.concat(number_text(thousands, 0), F.lit("K"))
-        variants.append(F.struct(
-            F.lit(m).alias("mode"),
-            coarse_label(F.col(f"{m}_2019"), m).alias("volume_2019_label"),
-            coarse_label(F.col(f"{m}_2021"), m).alias("volume_2021_label"),
-            impact_label(change).alias("impact_label"),
-            F.when(thousands.isNotNull(), in_thousands).otherwise(F.lit("N/A")).alias("abs_impact_label"),
-        ))
-    return impact.select(*IMPACT_KEYS, F.inline(F.array(*variants)))
+        change = f"({m}_2021 - {m}_2019)"
+        thousands = f"{m}_abs_impact"
+        variants.append(
+            f"struct('{m}' AS mode, {coarse_sql(f'{m}_2019', m)} AS volume_2019_label, "
+            f"{coarse_sql(f'{m}_2021', m)} AS volume_2021_label, {impact_sql(change)} AS impact_label, "
+            f"CASE WHEN {thousands} IS NOT NULL THEN {_thousands_label(m, thousands)} ELSE 'N/A' END AS abs_impact_label)"
+        )
+    return impact.selectExpr(*IMPACT_KEYS, f"inline(array({', '.join(variants)}))")
 
 
 # ---------------------------------------------------------------------------- jobs over a table folder
@@ -468,10 +444,10 @@ def transport_country_lookup_job(spark: SparkSession, tables_dir: str, code: str
 def restrictions_first_per_code(restrictions: DataFrame) -> DataFrame:
     """One entry per iso3 (its first row in table order) with a badge colour and text cut at 500 characters."""
     first = first_restriction_per_code(restrictions)
-    return first.select(
+    return first.selectExpr(
         "iso3", "adm0_name", "priority_level", "published",
-        map_values(F.col("priority_level"), PRIORITY_COLORS, DEFAULT_PRIORITY_COLOR).alias("badge_color"),
-        truncate_text(F.col("restrictions"), 500).alias("restrictions_short"),
+        f"{sql.map_values('priority_level', PRIORITY_COLORS, DEFAULT_PRIORITY_COLOR)} AS badge_color",
+        f"{sql.truncate_text('restrictions', 500)} AS restrictions_short",
     )
 
 
@@ -492,34 +468,27 @@ def country_reference_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(out_dir)
 
 
-
 def country_lookup_all(impact: DataFrame) -> DataFrame:
     """The impact row of every country code: first by name, then continent (NULLs last)."""
-    order = F.struct(
-        F.col("country_name").isNull(), F.col("country_name"), F.col("continent").isNull(), F.col("continent")
-    )
-    picked = impact.groupBy("country_code").agg(F.min_by(F.struct(*[c for c in impact.columns if c != "country_code"]), order).alias("_row"))
-    return picked.select("country_code", "_row.*")
+    order = "struct(country_name IS NULL, country_name, continent IS NULL, continent)"
+    return first_per_key(impact, ["country_code"], order)
 
 
 def top_decline_labels(top: DataFrame) -> DataFrame:
     """Chart texts of the top-decline rows: the 2019 and comparison values as labels, the bar
     text ('-75.0%' for relative, '-1.5M' or '-600.0K' for absolute) and the comparison period."""
-    variants = []
-    for m in MODES:
-        suffix = "M" if m == "air" else "K"
-        rows = top.where(F.col("mode") == m)
-        bar = F.when(
-            F.col("metric") == "relative", F.concat(number_text(F.col("value") * F.lit(100.0), 1, False), F.lit("%"))
-        ).otherwise(F.concat(number_text(F.col("value"), 1, False), F.lit(suffix)))
-        variants.append(rows.select(
-            "mode", "metric", "rank", *IMPACT_KEYS,
-            ranking_label(F.col("value_2019"), m).alias("label_2019"),
-            ranking_label(F.col("comparison_value"), m).alias("comparison_label"),
-            bar.alias("bar_text"),
-            F.when(F.col("comparison_year") == 2020, F.lit("2019-2020")).otherwise(F.lit("2019-2021")).alias("period"),
-        ))
-    return variants[0].unionByName(variants[1])
+    def by_mode(sql_of) -> str:
+        return f"CASE WHEN mode = 'air' THEN {sql_of('air')} ELSE {sql_of('rail')} END"
+
+    relative_bar = f"concat({sql.number_text('value * 100.0D', 1, False)}, '%')"
+    absolute_bar = f"concat({sql.number_text('value', 1, False)}, CASE WHEN mode = 'air' THEN 'M' ELSE 'K' END)"
+    return top.selectExpr(
+        "mode", "metric", "rank", *IMPACT_KEYS,
+        f"{by_mode(lambda m: ranking_sql('value_2019', m))} AS label_2019",
+        f"{by_mode(lambda m: ranking_sql('comparison_value', m))} AS comparison_label",
+        f"CASE WHEN metric = 'relative' THEN {relative_bar} ELSE {absolute_bar} END AS bar_text",
+        "CASE WHEN comparison_year = 2020 THEN '2019-2020' ELSE '2019-2021' END AS period",
+    )
 
 
 def transport_top_decline_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:

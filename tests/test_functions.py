@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shockpanel.functions import (
@@ -21,7 +20,13 @@ from shockpanel.functions import (
     truncate_text,
 )
 from shockpanel.functions.labels import coarse_label, impact_label, map_values, threshold_band
-from shockpanel.operators.windows import period_change, rolling_mean, rolling_mean_full, rolling_stddev
+from shockpanel.operators.windows import (
+    carried_forward_sql,
+    period_change_sql,
+    rolling_mean_full_sql,
+    rolling_mean_sql,
+    rolling_stddev_sql,
+)
 
 INF = float("inf")
 
@@ -116,7 +121,7 @@ def test_bands_and_maps(spark):
     band = threshold_band("v", [(70, "a"), (50, "b"), (30, "c")], "d")
     assert values_of(df, band) == ["a", "b", "b", "c", "d", "d", "a"]
     levels = one_col(spark, ["High", "Low", "Other", None], "string")
-    assert values_of(levels, map_values(F.col("v"), {"High": "#f90", "Low": "#0a0"}, "#666")) == ["#f90", "#0a0", "#666", "#666"]
+    assert values_of(levels, map_values("v", {"High": "#f90", "Low": "#0a0"}, "#666")) == ["#f90", "#0a0", "#666", "#666"]
 
 
 def series(spark, values):
@@ -124,30 +129,32 @@ def series(spark, values):
 
 
 def test_rolling_mean_and_deviation(spark):
-    w = Window.partitionBy("k").orderBy("i")
     df = series(spark, [1.0, 2.0, 3.0])
-    rows = df.select(rolling_mean("v", w, 20), rolling_stddev("v", w, 20)).collect()
-    assert [r[0] for r in rows] == [1.0, 1.5, 2.0]
-    assert rows[0][1] is None
-    assert math.isclose(rows[1][1], 0.7071067811865476) and math.isclose(rows[2][1], 1.0)
+    rows = df.selectExpr("i", rolling_mean_sql("v", ["k"], "i", 20), rolling_stddev_sql("v", ["k"], "i", 20)).orderBy("i").collect()
+    assert [r[1] for r in rows] == [1.0, 1.5, 2.0]
+    assert rows[0][2] is None
+    assert math.isclose(rows[1][2], 0.7071067811865476) and math.isclose(rows[2][2], 1.0)
 
 
 def test_full_window_mean(spark):
-    w = Window.partitionBy("k").orderBy("i")
-    out = [r[0] for r in series(spark, [float(x) for x in range(1, 11)]).select(rolling_mean_full("v", w, 10)).collect()]
+    df = series(spark, [float(x) for x in range(1, 11)])
+    out = [r[1] for r in df.selectExpr("i", rolling_mean_full_sql("v", ["k"], "i", 10)).orderBy("i").collect()]
     assert out == [None] * 9 + [5.5]
 
 
+def changes(spark, values):
+    carried = series(spark, values).selectExpr("k", "i", f"{carried_forward_sql('v', ['k'], 'i')} AS f")
+    return carried.selectExpr("k", "i", f"{period_change_sql('f', ['k'], 'i')} AS c")
+
+
 def test_period_change_fills_gaps(spark):
-    w = Window.partitionBy("k").orderBy("i")
-    out = [r[0] for r in series(spark, [100.0, None, 110.0]).select(period_change("v", w)).collect()]
+    out = [r.c for r in changes(spark, [100.0, None, 110.0]).orderBy("i").collect()]
     assert out[0] is None and out[1] == 0.0 and math.isclose(out[2], 0.1)
 
 
 def test_volatility_of_changes(spark):
-    w = Window.partitionBy("k").orderBy("i")
-    staged = series(spark, [100.0, 110.0, 99.0]).select("k", "i", period_change("v", w).alias("c"))
-    out = [r[0] for r in staged.select(rolling_stddev("c", w, 20)).collect()]
+    staged = changes(spark, [100.0, 110.0, 99.0])
+    out = [r[1] for r in staged.selectExpr("i", rolling_stddev_sql("c", ["k"], "i", 20)).orderBy("i").collect()]
     assert out[0] is None and out[1] is None and math.isclose(out[2], 0.1414213562373095)
 
 
