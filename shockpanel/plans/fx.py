@@ -130,6 +130,31 @@ def first_value_rebase(quotes: DataFrame) -> DataFrame:
     return quotes.selectExpr("ticker", "date", f"{sql.div('adj_close', first)} AS rebased")
 
 
+DRAWDOWN_DATES = ("2020-01-01", "2020-12-31")
+
+
+def drawdown(feature_rows: DataFrame, dates: tuple[str, str] = DRAWDOWN_DATES) -> DataFrame:
+    """Per ticker over ``dates``: the highest and lowest rebased rate and the deepest fall from a
+    running peak, ``relative / peak so far - 1`` (most negative), with the first date it was reached.
+
+    The running peak is a window over the ticker's series; the deepest fall is then an
+    aggregation, so the result has one row per ticker with a rebased rate in the period.
+    """
+    lo, hi = dates
+    rows = feature_rows.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    rows = rows.where("relative IS NOT NULL")
+    peaked = rows.selectExpr(
+        "ticker", "currency", "date", "relative",
+        "max(relative) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _peak",
+    ).selectExpr("*", f"{sql.div('relative', '_peak')} - 1.0D AS _fall")
+    return peaked.groupBy("ticker", "currency").agg(
+        F.expr("max(relative) AS peak_relative"),
+        F.expr("min(relative) AS trough_relative"),
+        F.expr("min(_fall) AS max_drawdown"),
+        F.expr("min_by(date, struct(_fall, date)) AS drawdown_date"),
+    )
+
+
 # ---------------------------------------------------------------------------- jobs over a table folder
 
 def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,3 +205,7 @@ def fx_ticker_ordinals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_first_value_rebase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_value_rebase(_quotes(spark, tables_dir))
+
+
+def fx_pandemic_drawdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drawdown(_features(spark, tables_dir))

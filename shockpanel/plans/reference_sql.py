@@ -422,6 +422,15 @@ FX_FIRST_VALUE_REBASE = f"""WITH {_QUOTES},
 b AS (SELECT ticker, arg_min(adj_close, date) FILTER (WHERE adj_close IS NOT NULL) AS base FROM q GROUP BY ticker)
 SELECT q.ticker, q.date, {_div('q.adj_close', 'b.base')} AS rebased FROM q JOIN b USING (ticker)"""
 
+FX_PANDEMIC_DRAWDOWN = f"""WITH {_FEATURES},
+r AS (SELECT ticker, currency, date, relative,
+        max(relative) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+      FROM features WHERE date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31' AND relative IS NOT NULL),
+f AS (SELECT *, {_div('relative', 'peak')} - 1.0 AS fall FROM r)
+SELECT ticker, currency, max(relative) AS peak_relative, min(relative) AS trough_relative, min(fall) AS max_drawdown,
+  arg_min(date, (fall, date)) AS drawdown_date
+FROM f GROUP BY ticker, currency"""
+
 # ---------------------------------------------------------------------------- tourism
 
 _RAW_T = "arrival_date, country, code, continent, transport_method, quantity, entry_point, reported_at"
@@ -522,6 +531,14 @@ SELECT k.country_code, fi.air_decline,
   CASE WHEN dth.population <> 0 THEN {_div('dth.deaths * 1000000.0', 'dth.population')} END AS deaths_per_million
 FROM keys k LEFT JOIN fi USING (country_code) LEFT JOIN arr USING (country_code) LEFT JOIN dth USING (country_code)"""
 
+ARRIVALS_RECOVERY_BY_CODE = f"""WITH {_INGESTED},
+s AS (SELECT code, transport_method, {", ".join(f"sum(quantity) FILTER (WHERE year = {y}) AS a{y}" for y in (2019, 2020, 2021, 2022))}
+      FROM ingested WHERE code IS NOT NULL AND year IN (2019, 2020, 2021, 2022) GROUP BY code, transport_method)
+SELECT code, transport_method, a2019 AS arrivals_2019, a2020 AS arrivals_2020, a2021 AS arrivals_2021, a2022 AS arrivals_2022,
+  {_div('a2020 * 100.0', 'a2019')} AS recovery_2020, {_div('a2021 * 100.0', 'a2019')} AS recovery_2021,
+  {_div('a2022 * 100.0', 'a2019')} AS recovery_2022
+FROM s"""
+
 COUNTRY_GROUP_MAPPING = "SELECT country, arg_max(group_name, entry_no) AS group_name FROM country_groups GROUP BY country"
 
 # ---------------------------------------------------------------------------- labour
@@ -666,6 +683,8 @@ REFERENCE_SQL = {
     "arrivals_vs_cases_monthly": ARRIVALS_VS_CASES_MONTHLY,
     "country_shock_scorecard": COUNTRY_SHOCK_SCORECARD,
     "country_group_mapping": COUNTRY_GROUP_MAPPING,
+    "arrivals_recovery_by_code": ARRIVALS_RECOVERY_BY_CODE,
+    "fx_pandemic_drawdown": FX_PANDEMIC_DRAWDOWN,
     "unemployment_slice": UNEMPLOYMENT_SLICE,
     "unemployment_trend": UNEMPLOYMENT_TREND,
     "unemployment_by_sex": UNEMPLOYMENT_BY_SEX,

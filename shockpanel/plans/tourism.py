@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shockpanel.functions import sql
 from shockpanel.functions.dates import parse_ymd_hms, year_month_label
 from shockpanel.functions.text import first_upper_rest_lower, strip_space
 from shockpanel.operators.aggregates import sum_or_zero
@@ -241,6 +242,21 @@ def monthly_by_code(ingested: DataFrame, years: tuple[int, int] | None = None) -
     return rows.groupBy("code", "year", "month").agg(sum_or_zero("quantity").alias("arrivals"))
 
 
+RECOVERY_YEARS = [2019, 2020, 2021, 2022]
+
+
+def recovery(ingested: DataFrame, base_year: int = 2019, years: list[int] = RECOVERY_YEARS) -> DataFrame:
+    """Per code and transport method: yearly arrivals (NULL for a year without rows) and, for each
+    year after ``base_year``, arrivals as a percentage of the base year (``div`` rules: a zero
+    base gives a signed infinity, 0/0 is NULL)."""
+    rows = ingested.where(F.col("code").isNotNull() & F.col("year").isin(years))
+    sums = rows.groupBy("code", "transport_method").agg(
+        *[F.expr(f"sum(CASE WHEN year = {y} THEN quantity END) AS a{y}") for y in years]
+    )
+    shares = [f"{sql.div(f'a{y} * 100.0D', f'a{base_year}')} AS recovery_{y}" for y in years if y > base_year]
+    return sums.selectExpr("code", "transport_method", *[f"a{y} AS arrivals_{y}" for y in years], *shares)
+
+
 # ---------------------------------------------------------------------------- jobs over a table folder
 
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,3 +357,7 @@ def arrivals_distinct_days_approx_job(spark: SparkSession, tables_dir: str) -> D
 
 def arrivals_surplus_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surplus_copies(_arrivals(spark, tables_dir))
+
+
+def arrivals_recovery_by_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recovery(ingest(_arrivals(spark, tables_dir))[0])

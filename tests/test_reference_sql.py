@@ -79,6 +79,8 @@ JOBS = {
     "employment_correlations": labour.employment_correlations_job,
     "employment_dependency_pairs": labour.employment_dependency_pairs_job,
     "table_profiles": overview.table_profiles_job,
+    "arrivals_recovery_by_code": tourism.arrivals_recovery_by_code_job,
+    "fx_pandemic_drawdown": fx.fx_pandemic_drawdown_job,
 }
 
 DATASETS = ["sf0.01", "odd"]

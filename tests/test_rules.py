@@ -120,3 +120,25 @@ def test_lookup_unknown_code_is_empty(spark):
     impact = transport.country_impact(*impact_inputs(spark))
     assert transport.country_lookup(impact, "ZZZ").count() == 0
     assert transport.country_lookup(impact, "AAA").first().air_decline == -75.0
+
+
+def test_tokens_to_null_and_wide_years(spark):
+    from shockpanel.operators.cleaning import tokens_to_null
+    from shockpanel.operators.reshape import years_to_long, years_to_wide
+
+    df = spark.createDataFrame([("a", " ", ""), ("b", "x", None)], "k string, u string, v string")
+    out = {r.k: (r.u, r.v) for r in tokens_to_null(df, ["u", "v"], (" ",)).collect()}
+    assert out == {"a": (None, ""), "b": ("x", None)}
+
+    sheet = spark.createDataFrame([("A", 1.0, None, 0.0)], "c string, y2019 double, y2020 double, y2021 double")
+    long = years_to_long(sheet, ["c"])
+    assert sorted((r.year, r.value) for r in long.collect()) == [(2019, 1.0), (2021, 0.0)]
+    wide = years_to_wide(long, ["c"], [2019, 2020, 2021, 2022], "v").first()
+    assert (wide.v_2019, wide.v_2020, wide.v_2021, wide.v_2022) == (1.0, None, 0.0, None)
+
+
+def test_impact_does_not_depend_on_partitioning(spark):
+    long, reference, restrictions = impact_inputs(spark)
+    once = sorted(map(str, transport.country_impact(long, reference, restrictions).collect()))
+    spread = sorted(map(str, transport.country_impact(long.repartition(5), reference.repartition(3), restrictions.repartition(2)).collect()))
+    assert once == spread
