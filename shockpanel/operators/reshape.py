@@ -47,3 +47,18 @@ def years_to_wide(
         F.sum(F.when(F.col(year_col) == F.lit(y), F.col(value_col))).alias(f"{prefix}_{y}") for y in years
     ]
     return df.where(F.col(year_col).isin(years)).groupBy(*keys).agg(*cols)
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the integer and floating-point columns, in table order (decided from the schema)."""
+    from pyspark.sql.types import NumericType
+
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+
+
+def first_present_column(df: DataFrame, names: list[str]) -> str:
+    """The first of ``names`` that the table has; the fallback is per table, not per row."""
+    for name in names:
+        if name in df.columns:
+            return name
+    raise ValueError(f"none of {names} is present; the table has {df.columns}")

@@ -142,3 +142,17 @@ def test_impact_does_not_depend_on_partitioning(spark):
     once = sorted(map(str, transport.country_impact(long, reference, restrictions).collect()))
     spread = sorted(map(str, transport.country_impact(long.repartition(5), reference.repartition(3), restrictions.repartition(2)).collect()))
     assert once == spread
+
+
+def test_schema_helpers(spark):
+    import pytest
+
+    from shockpanel.operators.reshape import first_present_column, numeric_columns, require_columns
+
+    df = spark.createDataFrame([("a", 1, 2.0, True)], "c string, n bigint, x double, b boolean")
+    assert numeric_columns(df) == ["n", "x"]
+    assert first_present_column(df, ["missing", "x", "n"]) == "x"
+    with pytest.raises(ValueError):
+        first_present_column(df, ["missing"])
+    with pytest.raises(ValueError, match="country_code"):
+        require_columns(df, ["c", "country_code"])
