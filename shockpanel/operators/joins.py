@@ -1,9 +1,10 @@
 """Dimension joins with a checked broadcast.
 
-Dimension tables (countries, groups, aliases, baselines) are broadcast only when the
-optimizer's size estimate for them is under a bound; above it the join falls back to a
-shuffle join chosen by the planner, so a dimension that grows can never blow up executor
-memory.
+Dimension tables (countries, groups, aliases, baselines) are broadcast only after a row
+count proves them small: ``limit(bound + 1).count()`` stops reading as soon as the bound
+is passed, so the check is cheap even on a large table.  Above the bound the hint is
+withheld and the planner's shuffle join takes over, so a dimension that grows can never
+exhaust executor memory.
 """
 
 from __future__ import annotations
@@ -11,21 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_ROW_BOUND = 200_000
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df``'s plan, without running it."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def sized_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint a broadcast of ``df`` if its estimated size is known and below ``limit_bytes``."""
-    size = estimated_bytes(df)
-    if size is not None and size <= limit_bytes:
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND) -> DataFrame:
+    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows, else return it unhinted."""
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
