@@ -19,7 +19,7 @@ from shockpanel.functions import sql
 from shockpanel.functions.dates import PERIODS, parse_ymd
 from shockpanel.operators.aggregates import correlation_matrix
 from shockpanel.operators.cleaning import drop_null_any, duplicate_key_rows, first_per_key, last_per_key
-from shockpanel.operators.joins import latest_group_per_country, sized_broadcast
+from shockpanel.operators.joins import join_latest_group
 from shockpanel.operators.profiling import null_counts, null_shares, one_row
 from shockpanel.sources.schemas import EPIDEMIC_MEASURES, SCHEMAS
 from shockpanel.session import new_run_dir
@@ -58,8 +58,7 @@ class CleaningReport:
 
 def join_groups(daily: DataFrame, groups: DataFrame) -> DataFrame:
     """Daily rows of grouped countries (exact name match), tagged with the country's latest group."""
-    mapping = latest_group_per_country(groups)
-    return daily.join(sized_broadcast(mapping), "country", "inner")
+    return join_latest_group(daily, groups)
 
 
 def sparse_measures(joined: DataFrame, limit: float = SPARSE_LIMIT) -> list[str]:

@@ -62,7 +62,7 @@ def features(quotes: DataFrame, baselines: DataFrame, n: int = FEATURE_WINDOW) -
     each ticker's series once.
     """
     base = baselines.select("currency", "baseline")
-    joined = quotes.join(sized_broadcast(base), "currency", "left")
+    joined = quotes.join(sized_broadcast(base, source=baselines), "currency", "left")
     series = (["ticker"], "date")
     staged = joined.selectExpr(
         "ticker", "date", "currency", "adj_close AS origin", f"{sql.div('adj_close', 'baseline')} AS relative",

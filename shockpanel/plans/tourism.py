@@ -17,7 +17,7 @@ from shockpanel.functions.dates import parse_ymd_hms, year_month_label
 from shockpanel.functions.text import first_upper_rest_lower, strip_space
 from shockpanel.operators.aggregates import sum_or_zero
 from shockpanel.operators.cleaning import drop_null_any, surplus_duplicates
-from shockpanel.operators.joins import attach_iso3, latest_group_per_country, sized_broadcast
+from shockpanel.operators.joins import attach_iso3, join_latest_group
 from shockpanel.sources.schemas import SCHEMAS
 from shockpanel.session import new_run_dir
 from shockpanel.sources.tables import read_table
@@ -84,8 +84,7 @@ def prepare(arrivals: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def clean_grouped(arrivals: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of grouped countries, complete, distinct and dated; rows dropped for their date, with a reason)."""
-    mapping = latest_group_per_country(groups)
-    joined = arrivals.select(*RAW_COLUMNS).join(sized_broadcast(mapping), "country", "inner")
+    joined = join_latest_group(arrivals.select(*RAW_COLUMNS), groups)
     distinct = drop_null_any(joined).distinct()
     typed = with_arrival_ts(distinct)
     good = typed.where(F.col("ts").isNotNull())

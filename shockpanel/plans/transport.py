@@ -111,7 +111,7 @@ def country_impact(long: DataFrame, reference: DataFrame, restrictions: DataFram
     first = first_restriction_per_code(restrictions).selectExpr(
         "iso3 AS country_code", "priority_level", "restrictions"
     )
-    wide = wide.join(sized_broadcast(first), "country_code", "left")
+    wide = wide.join(sized_broadcast(first, source=restrictions), "country_code", "left")
     total_2019 = "(air_2019 + rail_2019)"
     total_latest = "(air_2021 + rail_2021)"
     result = wide.selectExpr(
