@@ -216,17 +216,10 @@ def upsert(target: DataFrame | None, updates: DataFrame, columns: list[str] | No
     """
     keep = UPSERT_COLUMNS if columns is None else ["location_code", "date", *[c for c in columns if c not in ("location_code", "date")]]
     good, _ = split_dated(updates.select(*[c for c in keep if c != "date"], "date", ORDER_COL))
-    batch = good.withColumn("date", F.col("parsed_date")).select(
-        *keep, F.struct(F.lit(1).alias("batch"), F.col(ORDER_COL).alias("pos")).alias("_order")
-    )
+    batch = good.withColumn("date", F.col("parsed_date")).selectExpr(*keep, f"{ORDER_COL} AS _order")
     if target is not None:
-        current = target.select(
-            *keep,
-            F.struct(
-                F.lit(0).alias("batch"),
-                F.struct(F.lit("").alias("file"), F.lit(0).cast("long").alias("row")).alias("pos"),
-            ).alias("_order"),
-        )
+        # Current rows rank before every update (update positions are never negative).
+        current = target.selectExpr(*keep, "CAST(-1 AS BIGINT) AS _order")
         batch = current.unionByName(batch)
     return last_per_key(batch, ["location_code", "date"], "_order", keep)
 

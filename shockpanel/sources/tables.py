@@ -2,19 +2,31 @@
 
 Several analyses depend on *table order* ("the first restriction row of a code", "the
 last non-null population of a month").  Spark does not keep row order through shuffles,
-so the order is made explicit at the scan: ``row_pos`` is ``(file path, row index in
-file)`` taken from the Parquet ``_metadata`` column.  It is deterministic - a retried
-task after an executor loss reproduces it exactly - and costs no shuffle.
+so the order is made explicit at the scan as ``row_pos``, a single LONG:
+
+    row_pos = file ordinal * 2^40 + row index within the file
+
+The row index comes from the Parquet ``_metadata`` column; the file ordinal is the file's
+position in the sorted file listing the planner already holds (``inputFiles``), attached
+with a broadcast of that listing - one row per file, so its size is bounded by the file
+count, never by the data.  A single-file table needs no listing at all.  The value is
+deterministic (a task retried after an executor loss reproduces it), costs no shuffle,
+and being one LONG it keeps shuffled rows small and lets order-based aggregates
+(``max_by(value, row_pos)``) run as hash aggregations.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockpanel.sources.schemas import SCHEMAS
 
 ORDER_COL = "row_pos"
+FILE_SHIFT = 1 << 40
+_URI_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,8 +41,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, ordered: bool =
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
     if ordered:
-        df = df.withColumn(
-            ORDER_COL,
-            F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")),
-        )
+        df = with_table_order(spark, df)
     return df
+
+
+def _path_only(uri: str) -> str:
+    """The path part of a file URI: 'file:///a/b' and 'file:/a/b' both give '/a/b'."""
+    return re.sub(_URI_PATH, "", uri)
+
+
+def with_table_order(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Add ``row_pos`` (see the module docstring) to a Parquet scan."""
+    files = sorted(_path_only(f) for f in df.inputFiles())
+    row = F.col("_metadata.row_index")
+    if len(files) <= 1:
+        return df.withColumn(ORDER_COL, row)
+    listing = spark.createDataFrame(list(enumerate(files)), "_file_ordinal long, _file string")
+    tagged = df.withColumn("_file", F.regexp_replace(F.col("_metadata.file_path"), _URI_PATH, "")).withColumn("_row", row)
+    joined = tagged.join(F.broadcast(listing), "_file", "inner")
+    position = F.col("_file_ordinal") * F.lit(FILE_SHIFT) + F.col("_row")
+    return joined.withColumn(ORDER_COL, position).drop("_file", "_file_ordinal", "_row")

@@ -77,9 +77,8 @@ def impact_inputs(spark):
         [("A", "AAA", "X"), ("B", "BBB", "X"), ("C", "CCC", "Y")], "country_name string, country_code string, continent string"
     )
     restrictions = spark.createDataFrame(
-        [("A", "AAA", "High", "first", "2020-01-01", ("f", 0)), ("A", "AAA", "Low", "second", "2020-01-02", ("f", 1))],
-        "adm0_name string, iso3 string, priority_level string, restrictions string, published string, "
-        "row_pos struct<file:string,row:bigint>",
+        [("A", "AAA", "High", "first", "2020-01-01", 0), ("A", "AAA", "Low", "second", "2020-01-02", 1)],
+        "adm0_name string, iso3 string, priority_level string, restrictions string, published string, row_pos bigint",
     )
     return long, reference, restrictions
 

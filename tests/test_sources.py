@@ -121,3 +121,25 @@ def test_sheet_exports_skip_preamble(spark, scratch):
     assert rows["air"].country_name == "Name, with comma" and rows["air"].y2021 == 1500.5
     assert rows["rail"].y2021 is None
     assert [(r.mode, r.year, r.value) for r in transport_long(sheets.drop("source_path")).collect()] == [("air", 2021, 1500.5)]
+
+
+def test_table_order_across_files(spark, scratch):
+    from shockpanel.sources.tables import FILE_SHIFT, ORDER_COL, read_table
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    rows = [(f"k{i % 3}", str(i)) for i in range(30)]
+    df = spark.createDataFrame(rows, "iso3 string, adm0_name string")
+    # Three files written as separate part files of one table, in a known name order.
+    df.coalesce(1).write.parquet(os.path.join(scratch, "one"))
+    for i in range(3):
+        part = spark.createDataFrame(rows[i * 10:(i + 1) * 10], "iso3 string, adm0_name string").select(
+            "adm0_name", "iso3"
+        )
+        part.coalesce(1).write.mode("append").parquet(os.path.join(folder, "travel_restrictions.parquet"))
+    table = read_table(spark, folder, "travel_restrictions", ordered=True)
+    positions = sorted((r[ORDER_COL], r.adm0_name) for r in table.collect())
+    assert len({p for p, _ in positions}) == 30
+    names = sorted(glob.glob(os.path.join(folder, "travel_restrictions.parquet", "part-*")))
+    first_file_rows = {r.adm0_name for r in spark.read.parquet(names[0]).collect()}
+    assert {n for p, n in positions if p < FILE_SHIFT} == first_file_rows
