@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shockpanel.functions import sql
+from shockpanel.functions.dates import PERIODS
 from shockpanel.functions.dates import parse_ymd
 from shockpanel.functions.text import ticker_currency
 from shockpanel.operators.cleaning import first_per_key
@@ -130,6 +131,19 @@ def first_value_rebase(quotes: DataFrame) -> DataFrame:
     return quotes.selectExpr("ticker", "date", f"{sql.div('adj_close', first)} AS rebased")
 
 
+def period_volatility(feature_rows: DataFrame) -> DataFrame:
+    """Per ticker and pandemic period (the epidemic reports' half-year periods): trading days,
+    mean rebased rate and the sample deviation of the daily change, to compare calm and
+    volatile phases."""
+    tagged = feature_rows.selectExpr(
+        "ticker", "currency", f"{sql.period_bucket('date', PERIODS)} AS period", "relative", "daily_change"
+    )
+    return tagged.groupBy("ticker", "currency", "period").agg(
+        F.expr("count(1) AS days"), F.expr("avg(relative) AS mean_relative"),
+        F.expr("stddev_samp(daily_change) AS volatility"),
+    )
+
+
 DRAWDOWN_DATES = ("2020-01-01", "2020-12-31")
 
 
@@ -209,3 +223,7 @@ def fx_first_value_rebase_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fx_pandemic_drawdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drawdown(_features(spark, tables_dir))
+
+
+def fx_period_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return period_volatility(_features(spark, tables_dir))

@@ -431,6 +431,15 @@ SELECT ticker, currency, max(relative) AS peak_relative, min(relative) AS trough
   arg_min(date, (fall, date)) AS drawdown_date
 FROM f GROUP BY ticker, currency"""
 
+FX_PERIOD_VOLATILITY = f"""WITH {_FEATURES}
+SELECT ticker, currency, CASE WHEN date < DATE '2021-01-01' THEN 'Period 1'
+  WHEN date BETWEEN DATE '2021-01-01' AND DATE '2021-06-30' THEN 'Period 2'
+  WHEN date BETWEEN DATE '2021-07-01' AND DATE '2021-12-31' THEN 'Period 3'
+  WHEN date BETWEEN DATE '2022-01-01' AND DATE '2022-06-30' THEN 'Period 4'
+  WHEN date BETWEEN DATE '2022-07-01' AND DATE '2022-12-31' THEN 'Period 5' ELSE 'Period 6' END AS period,
+  count(*) AS days, avg(relative) AS mean_relative, stddev_samp(daily_change) AS volatility
+FROM features GROUP BY ALL"""
+
 # ---------------------------------------------------------------------------- tourism
 
 _RAW_T = "arrival_date, country, code, continent, transport_method, quantity, entry_point, reported_at"
@@ -685,6 +694,7 @@ REFERENCE_SQL = {
     "country_group_mapping": COUNTRY_GROUP_MAPPING,
     "arrivals_recovery_by_code": ARRIVALS_RECOVERY_BY_CODE,
     "fx_pandemic_drawdown": FX_PANDEMIC_DRAWDOWN,
+    "fx_period_volatility": FX_PERIOD_VOLATILITY,
     "unemployment_slice": UNEMPLOYMENT_SLICE,
     "unemployment_trend": UNEMPLOYMENT_TREND,
     "unemployment_by_sex": UNEMPLOYMENT_BY_SEX,

@@ -63,7 +63,7 @@ def first_restriction_per_code(restrictions: DataFrame) -> DataFrame:
 
 
 def known_countries(long: DataFrame, reference: DataFrame, mode: str = "rail") -> DataFrame:
-    """Rows of one mode whose code is in the reference, repeated once per reference row with that code.
+    """Rows of one mode whose code is in the country table, repeated once per country row with that code.
 
     A code listed under two names or continents therefore doubles its rows; pass the
     reference through ``.select('country_code').distinct()`` first for a plain semi join.
@@ -95,7 +95,7 @@ def world_series(long: DataFrame, reference: DataFrame) -> DataFrame:
 def country_impact(long: DataFrame, reference: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Per country: air and rail traffic 2018-2021, declines, absolute impacts, totals and restriction level.
 
-    * both modes are keyed to the reference on (name, code) and pivoted in one aggregation
+    * both modes are keyed to the country table on (name, code) and pivoted in one aggregation
       (conditional sums per mode and year, so no full outer join of two pivots is needed);
     * rail compares 2019 with 2021, or with 2020 for a country without a 2021 value;
     * absolute impacts and totals always use 2021 (no fallback);
@@ -433,7 +433,7 @@ def passenger_magnitude_labels_job(spark: SparkSession, tables_dir: str) -> Data
     return passenger_labels(_long(spark, tables_dir))
 
 
-# Example code for the single-country lookup: the first country of the reference table.
+# Example code for the single-country lookup: the first country of the country table.
 LOOKUP_EXAMPLE_CODE = "LUN"
 
 

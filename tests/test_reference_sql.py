@@ -81,6 +81,7 @@ JOBS = {
     "table_profiles": overview.table_profiles_job,
     "arrivals_recovery_by_code": tourism.arrivals_recovery_by_code_job,
     "fx_pandemic_drawdown": fx.fx_pandemic_drawdown_job,
+    "fx_period_volatility": fx.fx_period_volatility_job,
 }
 
 DATASETS = ["sf0.01", "odd"]
