@@ -49,27 +49,24 @@ def arrivals_vs_cases(ingested: DataFrame, upserted: DataFrame, years: tuple[int
     return joined.select("code", "year", "month", "arrivals", "new_cases")
 
 
-def shock_scorecard(impact: DataFrame, dated_arrivals: DataFrame, aliases: DataFrame, upserted: DataFrame,
+def shock_scorecard(impact: DataFrame, arrivals: DataFrame, aliases: DataFrame, upserted: DataFrame,
                     codes: DataFrame) -> DataFrame:
     """Per country code: air decline, 2019->2020 arrivals change, and 2020 deaths per million people.
 
-    Arrivals are totalled per country text and year before the alias lookup, so the join
-    sees one row per country text instead of one per report.
+    Arrivals are totalled per country text and date text, parsed, totalled per year, and only
+    then looked up in the alias list, so the join sees one row per country text.
     """
     keys = codes.select("country_code").distinct()
-    first_impact = transport.country_lookup_all(impact).select(
-        "country_code", "air_decline"
+    first_impact = transport.country_lookup_all(impact).select("country_code", "air_decline")
+    totals = tourism.dated_totals(arrivals.where(F.col("country").isNotNull()), ["country"])
+    per_text = totals.where(F.year("ts").isin(2019, 2020)).groupBy("country", F.year("ts").alias("year")).agg(
+        F.expr("sum(quantity) AS quantity")
     )
-    year = F.year("ts")
-    per_text = dated_arrivals.where(F.col("country").isNotNull() & year.isin(2019, 2020)).groupBy(
-        "country", year.alias("year")
-    ).agg(F.sum("quantity").alias("quantity"))
-    year = F.col("year")
     arrivals = attach_iso3(per_text, "country", aliases).where(F.col("iso3").isNotNull()).groupBy(
         F.col("iso3").alias("country_code")
     ).agg(
-        F.sum(F.when(year == 2019, F.col("quantity"))).alias("a2019"),
-        F.sum(F.when(year == 2020, F.col("quantity"))).alias("a2020"),
+        F.expr("sum(CASE WHEN year = 2019 THEN quantity END) AS a2019"),
+        F.expr("sum(CASE WHEN year = 2020 THEN quantity END) AS a2020"),
     ).select(
         "country_code",
         F.expr(f"CASE WHEN a2019 <> 0 THEN {sql.pct_change('a2019', 'a2020')} END AS arrivals_change"),
@@ -115,7 +112,7 @@ def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def country_shock_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     impact = transport.transport_country_impact_job(spark, tables_dir)
-    arrivals = tourism.dated(read_table(spark, tables_dir, "tourism_arrivals"))
+    arrivals = read_table(spark, tables_dir, "tourism_arrivals")
     aliases = read_table(spark, tables_dir, "country_aliases")
     daily = read_table(spark, tables_dir, "epidemic_daily", ordered=True)
     upserted = epidemic.upsert(None, daily, ["iso_code", "new_deaths", "population"])

@@ -69,10 +69,15 @@ def standardise(valid: DataFrame) -> DataFrame:
 
 
 def ingest(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(standardised valid rows with exact raw repeats counted once, quarantined rows with a reason)."""
-    flagged = flag_invalid(arrivals)
-    quarantine = flagged.where(F.col("reason").isNotNull()).drop("ts")
-    valid = flagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(RAW_COLUMNS)
+    """(standardised valid rows with exact raw repeats counted once, quarantined rows with a reason).
+
+    Validity depends only on a row's own values, so repeats are dropped first (combined
+    map-side) and the dates are parsed after that shuffle, where the work is spread over
+    all tasks, rather than in the scan tasks.
+    """
+    raw = arrivals.select(*RAW_COLUMNS)
+    quarantine = flag_invalid(raw).where(F.col("reason").isNotNull()).drop("ts")
+    valid = flag_invalid(raw.dropDuplicates(RAW_COLUMNS)).where(F.col("reason").isNull()).drop("reason")
     return standardise(valid), quarantine
 
 
@@ -128,13 +133,25 @@ def dated(arrivals: DataFrame) -> DataFrame:
     return with_arrival_ts(arrivals.select(*RAW_COLUMNS)).where(F.col("ts").isNotNull())
 
 
-def continent_monthly(dated_rows: DataFrame, window: tuple[str, str] = CONTINENT_WINDOW) -> DataFrame:
-    """Quantity per continent code and month within ``window`` (inclusive), labelled 'YYYY-M'.
+def dated_totals(arrivals: DataFrame, keys: list[str]) -> DataFrame:
+    """Quantity (``quantity``, NULL if every value is NULL) and row count (``n``) per ``keys`` and
+    valid arrival date, with ``ts``.
 
-    Takes dated rows (``dated`` or ``prepare``); no country code is needed.
+    Rows are first totalled per raw date text - a map-side combined aggregation - and only
+    the distinct date texts are then parsed, so the parsing work grows with the number of
+    distinct (key, date) pairs rather than with the number of reports.
     """
+    per_text = arrivals.groupBy(*keys, "arrival_date").agg(
+        F.expr("sum(quantity) AS quantity"), F.expr("count(1) AS n")
+    )
+    return with_arrival_ts(per_text).where(F.col("ts").isNotNull())
+
+
+def continent_monthly(arrivals: DataFrame, window: tuple[str, str] = CONTINENT_WINDOW) -> DataFrame:
+    """Quantity per continent code and month within ``window`` (inclusive), labelled 'YYYY-M'."""
     lo, hi = (F.lit(x).cast("timestamp_ntz") for x in window)
-    rows = dated_rows.where(F.col("ts").between(lo, hi) & F.col("continent").isNotNull())
+    rows = dated_totals(arrivals.where(F.col("continent").isNotNull()), ["continent"])
+    rows = rows.where(F.col("ts").between(lo, hi))
     monthly = rows.groupBy("continent", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         sum_or_zero("quantity").alias("quantity")
     )
@@ -143,12 +160,12 @@ def continent_monthly(dated_rows: DataFrame, window: tuple[str, str] = CONTINENT
 
 def country_yearly(arrivals: DataFrame, aliases: DataFrame, continents: list[str] = COUNTRY_YEARLY_CONTINENTS) -> DataFrame:
     """Raw dated rows of the given continent codes: yearly quantity per country and code, resolved codes only."""
-    rows = dated(arrivals).where(
+    rows = arrivals.where(
         F.col("continent").isin(continents) & F.col("country").isNotNull() & F.col("code").isNotNull()
     )
-    yearly = rows.groupBy("continent", F.year("ts").alias("year"), "country", "code").agg(
-        sum_or_zero("quantity").alias("quantity")
-    )
+    yearly = dated_totals(rows, ["continent", "country", "code"]).groupBy(
+        "continent", F.year("ts").alias("year"), "country", "code"
+    ).agg(sum_or_zero("quantity").alias("quantity"))
     resolved = attach_iso3(yearly, "country", aliases).where(F.col("iso3").isNotNull())
     return resolved.select("continent", "year", "country", "code", "iso3", "quantity")
 
@@ -159,8 +176,8 @@ def mode_yearly(arrivals: DataFrame, aliases: DataFrame, modes: list[str] = REPO
 
     Rows of the modes in ``drop_unresolved`` are dropped when the country has no iso3.
     """
-    rows = dated(arrivals).where(F.col("transport_method").isin(modes) & F.col("country").isNotNull())
-    yearly = rows.groupBy(
+    rows = arrivals.where(F.col("transport_method").isin(modes) & F.col("country").isNotNull())
+    yearly = dated_totals(rows, ["transport_method", "country"]).groupBy(
         F.col("transport_method").alias("mode"), F.year("ts").alias("year"), "country"
     ).agg(sum_or_zero("quantity").alias("quantity"))
     resolved = attach_iso3(yearly, "country", aliases)
@@ -168,7 +185,7 @@ def mode_yearly(arrivals: DataFrame, aliases: DataFrame, modes: list[str] = REPO
     return resolved.where(keep).select("mode", "year", "country", "iso3", "quantity")
 
 
-def mode_monthly(dated_rows: DataFrame, aliases: DataFrame, modes: list[str] = REPORTED_MODES, year: int = 2020,
+def mode_monthly(arrivals: DataFrame, aliases: DataFrame, modes: list[str] = REPORTED_MODES, year: int = 2020,
                  from_month: int = 3) -> DataFrame:
     """Dated rows of ``year`` from ``from_month`` on: quantity per mode, month, country and iso3.
 
@@ -177,27 +194,25 @@ def mode_monthly(dated_rows: DataFrame, aliases: DataFrame, modes: list[str] = R
     """
     lo = F.make_timestamp_ntz(F.lit(year), F.lit(from_month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     hi = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    rows = dated_rows.where(
-        (F.col("ts") >= lo) & (F.col("ts") < hi) & F.col("transport_method").isin(modes) & F.col("country").isNotNull()
-    )
-    monthly = rows.groupBy(F.col("transport_method").alias("mode"), F.month("ts").alias("month"), "country").agg(
+    rows = arrivals.where(F.col("transport_method").isin(modes) & F.col("country").isNotNull())
+    totals = dated_totals(rows, ["transport_method", "country"]).where((F.col("ts") >= lo) & (F.col("ts") < hi))
+    monthly = totals.groupBy(F.col("transport_method").alias("mode"), F.month("ts").alias("month"), "country").agg(
         sum_or_zero("quantity").alias("quantity")
     )
     resolved = attach_iso3(monthly, "country", aliases).where(F.col("iso3").isNotNull())
     return resolved.select("mode", F.lit(year).alias("year"), "month", "country", "iso3", "quantity")
 
 
-def year_wide(dated_rows: DataFrame, aliases: DataFrame, years: list[int] = WIDE_YEARS) -> DataFrame:
+def year_wide(arrivals: DataFrame, aliases: DataFrame, years: list[int] = WIDE_YEARS) -> DataFrame:
     """One row per iso3 and transport method; ``yYYYY`` is that year's quantity (NULL if no rows).
 
-    Rows are first totalled per country text, method and year (with their row counts), the
-    alias lookup runs on those totals, and a second aggregation merges the country texts
-    that share an iso3.
+    Rows are first totalled per country text, method and date, the alias lookup runs on
+    those totals, and a second aggregation merges the country texts that share an iso3.
     """
-    rows = dated_rows.where(F.col("transport_method").isNotNull() & F.col("country").isNotNull())
-    per_text = rows.groupBy("country", "transport_method", F.year("ts").alias("year")).agg(
-        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("n")
-    )
+    rows = arrivals.where(F.col("transport_method").isNotNull() & F.col("country").isNotNull())
+    per_text = dated_totals(rows, ["country", "transport_method"]).groupBy(
+        "country", "transport_method", F.year("ts").alias("year")
+    ).agg(F.expr("sum(quantity) AS quantity"), F.expr("sum(n) AS n"))
     resolved = attach_iso3(per_text, "country", aliases).where(F.col("iso3").isNotNull())
     cols = []
     for y in years:
@@ -327,7 +342,7 @@ def tourism_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tourism_continent_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return continent_monthly(dated(_arrivals(spark, tables_dir)))
+    return continent_monthly(_arrivals(spark, tables_dir))
 
 
 def tourism_country_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,11 +354,11 @@ def tourism_mode_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tourism_mode_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mode_monthly(dated(_arrivals(spark, tables_dir)), _aliases(spark, tables_dir))
+    return mode_monthly(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
 
 
 def arrivals_year_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return year_wide(dated(_arrivals(spark, tables_dir)), _aliases(spark, tables_dir))
+    return year_wide(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
 
 
 def arrivals_iso3_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
