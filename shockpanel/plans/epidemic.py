@@ -167,11 +167,13 @@ def indicator_trend(groups_monthly: DataFrame) -> DataFrame:
 
 
 def period_counts(daily: DataFrame) -> DataFrame:
-    """Raw rows per pandemic period and non-NULL continent."""
-    tagged = daily.where("continent IS NOT NULL").selectExpr(
-        f"{sql.period_bucket(sql.parse_ymd('date'), PERIODS)} AS period", "continent"
-    )
-    return tagged.groupBy("period", "continent").agg(F.expr("count(1) AS row_count"))
+    """Raw rows per pandemic period and non-NULL continent.
+
+    Rows are counted per date text first, so only the distinct date texts are parsed.
+    """
+    per_text = daily.where("continent IS NOT NULL").groupBy("continent", "date").agg(F.expr("count(1) AS n"))
+    tagged = per_text.selectExpr(f"{sql.period_bucket(sql.parse_ymd('date'), PERIODS)} AS period", "continent", "n")
+    return tagged.groupBy("period", "continent").agg(F.expr("sum(n) AS row_count"))
 
 
 def indicator_correlations(area_months: DataFrame) -> DataFrame:
