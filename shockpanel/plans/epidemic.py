@@ -267,50 +267,62 @@ def epidemic_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def epidemic_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean distinct report days per area and the first and last year covered."""
     return coverage(_clean(spark, tables_dir))
 
 
 def epidemic_area_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned epidemic reports rolled up per reporting area and month."""
     return area_monthly(_clean(spark, tables_dir, keep_order=True))
 
 
 def epidemic_group_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-month epidemic figures rolled up per country group and month."""
     return _group_monthly(spark, tables_dir)
 
 
 def epidemic_case_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly total-case series per country group, dated to the first of the month."""
     return case_trend(_group_monthly(spark, tables_dir))
 
 
 def epidemic_case_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly total cases over population per country group."""
     return case_share(_group_monthly(spark, tables_dir))
 
 
 def epidemic_mortality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly deaths per hundred cases per country group, without the known bad month."""
     return mortality(_group_monthly(spark, tables_dir))
 
 
 def epidemic_indicator_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly GDP per capita and human development index per country group."""
     return indicator_trend(_group_monthly(spark, tables_dir))
 
 
 def epidemic_period_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw epidemic rows per pandemic period and continent."""
     return period_counts(read_table(spark, tables_dir, "epidemic_daily"))
 
 
 def epidemic_indicator_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlations among monthly counts and country indicators across areas."""
     return indicator_correlations(area_monthly(_clean(spark, tables_dir, keep_order=True)))
 
 
 def epidemic_sparse_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null share of each epidemic measure among grouped countries, flagged when too sparse."""
     return sparse_columns_report(read_table(spark, tables_dir, "epidemic_daily"), _groups(spark, tables_dir))
 
 
 def epidemic_duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw epidemic row whose area and date text are reported more than once."""
     return duplicate_keys(read_table(spark, tables_dir, "epidemic_daily"))
 
 
 def table_null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null cells per column of the raw epidemic table."""
     return null_counts(read_table(spark, tables_dir, "epidemic_daily")).select(
         "column_name", "null_count", "row_count"
     )

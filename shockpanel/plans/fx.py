@@ -194,36 +194,45 @@ def fx_quotes_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def fx_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and day: rebased rate, rolling mean and deviation, daily change and its volatility."""
     return _features(spark, tables_dir)
 
 
 def fx_series_job(spark: SparkSession, tables_dir: str, currencies: list[str] | None = None) -> DataFrame:
+    """Long per-ticker series of the origin, relative, std and volatility measures for charts."""
     return series(_features(spark, tables_dir), currencies)
 
 
 def fx_smoothed_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-row moving average of each ticker's rebased rate, defined once ten values exist."""
     return smoothed_trend(_features(spark, tables_dir))
 
 
 def fx_volatility_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers ranked by the deviation of their rebased rate over 2020-2022, calmest first."""
     return volatility_rank(_features(spark, tables_dir))
 
 
 def fx_raw_volatility_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers ranked by the deviation of their raw rate over 2020-2022, most volatile first."""
     return raw_volatility_rank(_quotes(spark, tables_dir))
 
 
 def fx_ticker_ordinals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers numbered by first appearance, for matching positional baseline lists."""
     return ticker_ordinals(_quotes(spark, tables_dir))
 
 
 def fx_first_value_rebase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker divided by its own first available rate."""
     return first_value_rebase(_quotes(spark, tables_dir))
 
 
 def fx_pandemic_drawdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker in 2020: highest and lowest rebased rate and the deepest fall from a running peak."""
     return drawdown(_features(spark, tables_dir))
 
 
 def fx_period_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and pandemic period: days, mean rebased rate and deviation of the daily change."""
     return period_volatility(_features(spark, tables_dir))

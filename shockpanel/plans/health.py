@@ -67,6 +67,7 @@ def vaccination_missingness_job(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def vaccination_coverage_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest share of population vaccinated per country code."""
     return coverage_by_country(
         read_table(spark, tables_dir, "vaccination_reports"),
         read_table(spark, tables_dir, "epidemic_daily", ordered=True),

@@ -178,44 +178,55 @@ def unemployment_slice_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def unemployment_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selectable areas and age bands of the unemployment indicator."""
     return unemployment_dimensions(_obs(spark, tables_dir))
 
 
 def unemployment_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unemployment rate over time for both sexes per area, with the source note."""
     return unemployment_trend(unemployment_slice(_obs(spark, tables_dir)))
 
 
 def unemployment_by_sex_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Male and female unemployment rates per area and time from the default slice."""
     return unemployment_by_sex(unemployment_slice(_obs(spark, tables_dir)))
 
 
 def unemployment_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unemployment values at the end year of the default range, for a map."""
     return unemployment_snapshot(unemployment_slice(_obs(spark, tables_dir)))
 
 
 def unemployment_page_job(spark: SparkSession, tables_dir: str, page_no: int = 1) -> DataFrame:
+    """One ten-row page of the default unemployment slice in a stable order."""
     return unemployment_page(unemployment_slice(_obs(spark, tables_dir)), page_no)
 
 
 def unemployment_change_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in the total unemployment rate from 2019 to 2020 per country."""
     return unemployment_change(_obs(spark, tables_dir))
 
 
 def employment_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working-hours table with short column names and values rounded half to even to two decimals."""
     return employment_short(_hours(spark, tables_dir), digits=2)
 
 
 def employment_top_hours_lost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten highest shares of working hours lost, aggregates included."""
     return top_hours_lost(_hours(spark, tables_dir))
 
 
 def employment_top_female_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten highest female employment figures, without aggregate-looking names and over all rows."""
     return top_female(_hours(spark, tables_dir))
 
 
 def employment_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the eight working-hours measures."""
     return employment_correlations(_hours(spark, tables_dir))
 
 
 def employment_dependency_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labour dependency ratio and share of hours lost per country, for a scatter view."""
     return dependency_pairs(_hours(spark, tables_dir))

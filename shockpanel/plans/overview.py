@@ -91,6 +91,7 @@ def shock_scorecard(impact: DataFrame, arrivals: DataFrame, aliases: DataFrame,
 # ---------------------------------------------------------------------------- jobs over a table folder
 
 def table_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types, row counts and non-null counts of every input table."""
     return table_profiles(spark, tables_dir)
 
 
@@ -104,6 +105,7 @@ def country_group_mapping_job(spark: SparkSession, tables_dir: str, out_path: st
 
 
 def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly arrivals per country code beside monthly new epidemic cases, 2020-2022."""
     ingested = tourism.ingest(read_table(spark, tables_dir, "tourism_arrivals"))[0]
     daily = read_table(spark, tables_dir, "epidemic_daily", ordered=True)
     upserted = epidemic.upsert(None, daily, ["iso_code", "new_cases"])
@@ -111,6 +113,7 @@ def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def country_shock_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country code: air traffic decline, 2019-2020 change in arrivals, 2020 deaths per million."""
     impact = transport.transport_country_impact_job(spark, tables_dir)
     arrivals = read_table(spark, tables_dir, "tourism_arrivals")
     aliases = read_table(spark, tables_dir, "country_aliases")

@@ -318,6 +318,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
 
 
 def tourism_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Arrival reports of grouped countries, complete, distinct and dated, tagged with the group.
+
+    The cleaned table and the rows dropped for their date (with the reason) are written under
+    ``out_dir`` (a fresh folder under the shared folder by default); the written table is returned.
+    """
     cleaned, bad = clean_grouped(_arrivals(spark, tables_dir), read_table(spark, tables_dir, "country_groups"))
     out_dir = out_dir or new_run_dir(spark, "tourism_clean")
     bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
@@ -326,52 +331,65 @@ def tourism_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def tourism_prepare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated arrival reports with timestamps and ISO3 codes from the alias list."""
     return _prepared(spark, tables_dir)
 
 
 def tourism_group_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned arrivals per country group and month."""
     return group_monthly(_clean(spark, tables_dir))
 
 
 def tourism_group_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned arrivals per country group and year."""
     return group_yearly(_clean(spark, tables_dir))
 
 
 def tourism_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly European arrivals per country together with the continent total."""
     return hierarchy(_clean(spark, tables_dir))
 
 
 def tourism_continent_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly arrivals per continent code from June 2019 to December 2021, labelled."""
     return continent_monthly(_arrivals(spark, tables_dir))
 
 
 def tourism_country_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly arrivals per country for the EU, AM, AF and AS codes, resolved codes only."""
     return country_yearly(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
 
 
 def tourism_mode_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly sea and air arrivals per country with ISO3 codes."""
     return mode_yearly(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
 
 
 def tourism_mode_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sea and air arrivals per country from March to December 2020."""
     return mode_monthly(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
 
 
 def arrivals_year_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly arrivals 2018-2022 per ISO3 code and transport method, one column per year."""
     return year_wide(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
 
 
 def arrivals_iso3_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct country text of the arrival reports with the ISO3 code it resolves to and its row count."""
     return iso3_resolution(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
 
 
 def arrivals_distinct_days_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reporting days and standardised rows per country code and year."""
     return distinct_days(ingest(_arrivals(spark, tables_dir))[0])
 
 
 def arrivals_surplus_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival rows reported more than once, with their number of copies and surplus copies."""
     return surplus_copies(_arrivals(spark, tables_dir))
 
 
 def arrivals_recovery_by_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per code and transport method 2019-2022, with later years as a percentage of 2019."""
     return recovery(ingest(_arrivals(spark, tables_dir))[0])

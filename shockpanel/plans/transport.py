@@ -382,54 +382,67 @@ def transport_long_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def transport_known_countries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rail rows whose country code is in the country table."""
     return known_countries(_long(spark, tables_dir), _reference(spark, tables_dir), "rail")
 
 
 def transport_world_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly world passenger series: published for air, summed over countries for rail."""
     return world_series(_long(spark, tables_dir), _reference(spark, tables_dir))
 
 
 def transport_world_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """World passenger totals 2018-2021 in millions per mode, peak year flagged."""
     return world_trend(transport_world_series_job(spark, tables_dir))
 
 
 def transport_country_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country air and rail traffic 2018-2021 with declines, totals and restriction level."""
     return _impact(spark, tables_dir)
 
 
 def transport_continent_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-continent traffic totals, declines, modal restriction level and impact score."""
     return continent_impact(_impact(spark, tables_dir))
 
 
 def continent_impact_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colour band of each continent's traffic impact score."""
     return continent_impact_bands(continent_impact(_impact(spark, tables_dir)))
 
 
 def transport_continent_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-continent report rows: latest volumes, change labels, impact score and band."""
     return continent_report(continent_impact(_impact(spark, tables_dir)))
 
 
 def transport_country_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country relative decline or absolute passenger change for the map view."""
     return country_metric(_impact(spark, tables_dir))
 
 
 def transport_top_declines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten steepest relative declines and largest absolute losses per mode."""
     return top_declines(_impact(spark, tables_dir))
 
 
 def transport_country_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country detail rows per mode: values in millions, period, decline, labels, restrictions."""
     return country_report(_impact(spark, tables_dir))
 
 
 def transport_coarse_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coarse volume and impact labels per country and mode."""
     return coarse_labels(_impact(spark, tables_dir))
 
 
 def restrictions_vs_air_decline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air traffic decline compared across travel-restriction priority levels."""
     return restrictions_vs_decline(_impact(spark, tables_dir))
 
 
 def passenger_magnitude_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable magnitude labels (1.23K, 2.50M, 1.5B) for every yearly passenger value."""
     return passenger_labels(_long(spark, tables_dir))
 
 
@@ -438,6 +451,7 @@ LOOKUP_EXAMPLE_CODE = "LUN"
 
 
 def transport_country_lookup_job(spark: SparkSession, tables_dir: str, code: str = LOOKUP_EXAMPLE_CODE) -> DataFrame:
+    """The impact row of one country code (empty when the code is unknown)."""
     return country_lookup(_impact(spark, tables_dir), code)
 
 
@@ -452,6 +466,7 @@ def restrictions_first_per_code(restrictions: DataFrame) -> DataFrame:
 
 
 def restrictions_first_per_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First travel-restriction entry per code with a badge colour and shortened text."""
     return restrictions_first_per_code(read_table(spark, tables_dir, "travel_restrictions", ordered=True))
 
 
@@ -492,4 +507,5 @@ def top_decline_labels(top: DataFrame) -> DataFrame:
 
 
 def transport_top_decline_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart texts of the ten steepest declines per mode and metric."""
     return top_decline_labels(top_declines(_impact(spark, tables_dir)))

@@ -143,3 +143,14 @@ def test_table_order_across_files(spark, scratch):
     names = sorted(glob.glob(os.path.join(folder, "travel_restrictions.parquet", "part-*")))
     first_file_rows = {r.adm0_name for r in spark.read.parquet(names[0]).collect()}
     assert {n for p, n in positions if p < FILE_SHIFT} == first_file_rows
+
+
+def test_command_line_lists_and_runs(scratch, capsys):
+    from shockpanel.__main__ import available_jobs, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(available_jobs()) and all(": " in line and line.split(": ", 1)[1] for line in listed)
+    out = os.path.join(scratch, "trend")
+    assert main(["run", "transport_world_trend", os.path.join(data_root(), "sf0.001"), out]) == 0
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
