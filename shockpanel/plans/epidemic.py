@@ -166,6 +166,20 @@ def indicator_trend(groups_monthly: DataFrame) -> DataFrame:
     return groups_monthly.selectExpr("group_name", MONTH_START, "gdp_per_capita", "human_development_index")
 
 
+def wave_peaks(groups_monthly: DataFrame) -> DataFrame:
+    """Per group and year: the month with the most new cases (the earliest on a tie), its count,
+    and its share of the year's new cases (``div`` rules)."""
+    peaks = groups_monthly.groupBy("group_name", "year").agg(
+        F.expr("max_by(month, struct(new_cases, -month)) AS peak_month"),
+        F.expr("max(new_cases) AS peak_new_cases"),
+        F.expr("sum(new_cases) AS year_new_cases"),
+    )
+    return peaks.selectExpr(
+        "group_name", "year", "peak_month", "peak_new_cases",
+        f"{sql.div('peak_new_cases', 'year_new_cases')} AS peak_share",
+    )
+
+
 def period_counts(daily: DataFrame) -> DataFrame:
     """Raw rows per pandemic period and non-NULL continent.
 
@@ -342,3 +356,8 @@ def epidemic_daily_upsert_job(spark: SparkSession, tables_dir: str, target_dir:
     merged.write.mode("errorifexists").parquet(f"{target_dir}/table")
     return spark.read.parquet(f"{target_dir}/table")
 
+
+
+def epidemic_wave_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country group and year, the month where new cases peak and its share of the year."""
+    return wave_peaks(_group_monthly(spark, tables_dir))

@@ -296,6 +296,13 @@ FROM gm
 WHERE NOT coalesce(group_name = 'European Union (EU) and Regional Powers' AND year = 2020
                    AND month = (SELECT month FROM excluded), false)"""
 
+EPIDEMIC_WAVE_PEAKS = f"""WITH {_GROUP_MONTHLY},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY group_name, year ORDER BY new_cases DESC, month ASC) AS k,
+             max(new_cases) OVER (PARTITION BY group_name, year) AS peak, sum(new_cases) OVER (PARTITION BY group_name, year) AS total
+           FROM gm)
+SELECT group_name, year, month AS peak_month, peak AS peak_new_cases, {_div('peak', 'total')} AS peak_share
+FROM ranked WHERE k = 1"""
+
 EPIDEMIC_PERIOD_COUNTS = f"""WITH dated AS (SELECT continent, {_ymd('date')} AS d FROM epidemic_daily WHERE continent IS NOT NULL)
 SELECT CASE WHEN d IS NULL THEN 'Unknown' WHEN d < DATE '2021-01-01' THEN 'Period 1'
   WHEN d BETWEEN DATE '2021-01-01' AND DATE '2021-06-30' THEN 'Period 2'
@@ -660,6 +667,7 @@ REFERENCE_SQL = {
     "epidemic_indicator_trend": EPIDEMIC_INDICATOR_TREND,
     "epidemic_mortality": EPIDEMIC_MORTALITY,
     "epidemic_period_counts": EPIDEMIC_PERIOD_COUNTS,
+    "epidemic_wave_peaks": EPIDEMIC_WAVE_PEAKS,
     "epidemic_indicator_correlations": EPIDEMIC_INDICATOR_CORRELATIONS,
     "epidemic_sparse_columns": EPIDEMIC_SPARSE_COLUMNS,
     "table_null_counts": TABLE_NULL_COUNTS,

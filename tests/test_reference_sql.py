@@ -34,6 +34,7 @@ JOBS = {
     "epidemic_indicator_trend": epidemic.epidemic_indicator_trend_job,
     "epidemic_mortality": epidemic.epidemic_mortality_job,
     "epidemic_period_counts": epidemic.epidemic_period_counts_job,
+    "epidemic_wave_peaks": epidemic.epidemic_wave_peaks_job,
     "epidemic_indicator_correlations": epidemic.epidemic_indicator_correlations_job,
     "epidemic_sparse_columns": epidemic.epidemic_sparse_columns_job,
     "table_null_counts": epidemic.table_null_counts_job,
