@@ -235,13 +235,13 @@ def iso3_resolution(arrivals: DataFrame, aliases: DataFrame) -> DataFrame:
 def distinct_days(ingested: DataFrame) -> DataFrame:
     """Distinct arrival days and rows per code and year.
 
-    Days are counted with a bitmap aggregate over the day of the year: a fixed 4 KB
-    buffer per group that merges across tasks like a sketch, but is exact, so small
-    groups are never off by one.
+    Rows are first counted per code, year and date - a hash aggregation combined map-side,
+    whose output is bounded by codes x days however many reports there are - and the days
+    are then counted per code and year.  The count is exact, so even small groups are never
+    off by one, and no step sorts the reports.
     """
-    rows = ingested.where(F.col("code").isNotNull())
-    days = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(F.dayofyear("date"))))
-    return rows.groupBy("code", "year").agg(days.alias("days"), F.count(F.lit(1)).alias("rows"))
+    per_day = ingested.where(F.col("code").isNotNull()).groupBy("code", "year", "date").agg(F.expr("count(1) AS n"))
+    return per_day.groupBy("code", "year").agg(F.expr("count(1) AS days"), F.expr("sum(n) AS rows"))
 
 
 def surplus_copies(arrivals: DataFrame) -> DataFrame:
