@@ -112,16 +112,30 @@ def coverage(clean_rows: DataFrame) -> DataFrame:
 def area_monthly(clean_rows: DataFrame) -> DataFrame:
     """One row per area and month: summed counts (0 if all NULL), mean indicators, last population.
 
-    ``clean_rows`` must carry ``row_pos`` (see ``clean(..., keep_order=True)``).
+    ``clean_rows`` must carry ``row_pos`` (see ``clean(..., keep_order=True)``).  The daily rows
+    are pre-aggregated by a hash aggregation keyed by area, country, group and month (sums,
+    counts and the position of the last population, all fixed-width), and a second, small
+    aggregation per area and month finishes the means and picks the area's country and group,
+    so no step sorts the daily rows.
     """
     dated = clean_rows.where("date IS NOT NULL").selectExpr("*", "year(date) AS year", "month(date) AS month")
-    aggs = [
+    pos = f"CASE WHEN population IS NOT NULL THEN {ORDER_COL} END"
+    partial = [
+        *[f"sum({c}) AS {c}" for c in COUNTS],
+        *[f"sum({c}) AS s_{c}" for c in INDICATORS],
+        *[f"count({c}) AS n_{c}" for c in INDICATORS],
+        f"max_by(population, {pos}) AS population",
+        f"max({pos}) AS pop_pos",
+    ]
+    keys = ["location_code", "country", "group_name", "year", "month"]
+    pre = dated.groupBy(*keys).agg(*[F.expr(a) for a in partial])
+    final = [
         "max(country) AS country", "max(group_name) AS group_name",
         *[f"{sql.sum_or_zero(c)} AS {c}" for c in COUNTS],
-        *[f"avg({c}) AS {c}" for c in INDICATORS],
-        f"{sql.last_non_null('population', ORDER_COL)} AS population",
+        *[f"try_divide(sum(s_{c}), sum(n_{c})) AS {c}" for c in INDICATORS],
+        "max_by(population, pop_pos) AS population",
     ]
-    return dated.groupBy("location_code", "year", "month").agg(*[F.expr(a) for a in aggs]).select(
+    return pre.groupBy("location_code", "year", "month").agg(*[F.expr(a) for a in final]).select(
         "location_code", "country", "group_name", "year", "month", *COUNTS, *INDICATORS, "population"
     )
 
