@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shockpanel.functions import sql
 from shockpanel.functions.arith import div
 from shockpanel.operators.aggregates import last_non_null
 from shockpanel.operators.cleaning import is_missing_text
@@ -33,10 +34,12 @@ def missing_mask(reports: DataFrame, columns: list[str]) -> DataFrame:
 
 def latest_vaccinated(reports: DataFrame) -> DataFrame:
     """Per area: people_vaccinated from its latest report date holding a whole number."""
-    valid = F.col("people_vaccinated").rlike(WHOLE_NUMBER)
-    return reports.groupBy("location_code").agg(
-        F.max_by(F.col("people_vaccinated").cast("double"), F.when(valid, F.col("date"))).alias("vaccinated")
+    # Ordering on the parsed DATE (a fixed-width value) keeps this a hash aggregation.
+    latest = (
+        f"max_by(try_cast(people_vaccinated AS DOUBLE), CASE WHEN people_vaccinated RLIKE '{WHOLE_NUMBER}' "
+        f"THEN {sql.parse_ymd('date')} END) AS vaccinated"
     )
+    return reports.groupBy("location_code").agg(F.expr(latest))
 
 
 def last_population(daily: DataFrame) -> DataFrame:
