@@ -155,3 +155,19 @@ def test_schema_helpers(spark):
         first_present_column(df, ["missing"])
     with pytest.raises(ValueError, match="country_code"):
         require_columns(df, ["c", "country_code"])
+
+
+def test_library_and_tests_stand_alone():
+    import ast
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for folder in ("shockpanel", "tests"):
+        for path in (root / folder).rglob("*.py"):
+            for node in ast.walk(ast.parse(path.read_text())):
+                names = []
+                if isinstance(node, ast.Import):
+                    names = [a.name for a in node.names]
+                elif isinstance(node, ast.ImportFrom):
+                    names = [node.module or ""]
+                assert not any(n.split(".")[0] in ("_checks", "__spark_entry__") for n in names), path
