@@ -12,6 +12,7 @@ from shockpanel.functions.labels import (
     magnitude_label,
     map_values,
     number_text,
+    ranking_label,
     suffixed_label,
     threshold_band,
 )
@@ -20,6 +21,6 @@ from shockpanel.functions.text import first_upper_rest_lower, last_token, strip_
 __all__ = [
     "coarse_label", "div", "first_upper_rest_lower", "impact_label", "last_token", "log10_floor",
     "magnitude_label", "map_values", "month_start", "number_text", "parse_ymd", "parse_ymd_hms",
-    "pct_change", "period_bucket", "round_half_even", "strip_space", "suffixed_label", "threshold_band",
+    "pct_change", "period_bucket", "ranking_label", "round_half_even", "strip_space", "suffixed_label", "threshold_band",
     "ticker_currency", "truncate_text", "weighted_magnitude", "year_month_label",
 ]
