@@ -150,3 +150,38 @@ def test_top_decline_labels(spark):
         expected_bar = f"{t['value'] * 100:.1f}%" if metric == "relative" else f"{t['value']:.1f}{'M' if mode == 'air' else 'K'}"
         assert out["bar_text"] == expected_bar
         assert out["period"] == ("2019-2020" if t["comparison_year"] == 2020 else "2019-2021")
+
+
+def test_unemployment_pages_follow_the_total_order(spark):
+    from shockpanel.plans import labour
+    from shockpanel.sources.tables import read_table
+
+    sliced = labour.unemployment_slice(read_table(spark, os.path.join(data_root(), "odd"), "unemployment_obs"))
+    rows = [r.asDict() for r in sliced.collect()]
+
+    def order_key(r):
+        return tuple((r[c] is None, "" if r[c] is None else r[c]) for c in labour.PAGE_ORDER)
+
+    ordered = sorted(rows, key=order_key)
+    shown = ["ref_area_label", "indicator_label", "sex_label", "time", "obs_value", "note_source_label"]
+    pages = (len(ordered) + 9) // 10
+    for page_no in (1, 2, pages, pages + 1):
+        got = labour.unemployment_page(sliced, page_no).orderBy("row_no").collect()
+        expected = ordered[10 * (page_no - 1): 10 * page_no]
+        assert [r.row_no for r in got] == list(range(10 * (page_no - 1) + 1, 10 * (page_no - 1) + 1 + len(expected)))
+        assert [tuple(r[c] for c in shown) for r in got] == [tuple(e[c] for c in shown) for e in expected]
+
+
+def test_hierarchy_parents_equal_their_children(spark):
+    from shockpanel.plans import tourism
+
+    rows = tourism.tourism_hierarchy_job(spark, os.path.join(data_root(), "sf0.01")).collect()
+    totals, children = {}, {}
+    for r in rows:
+        if r.level == "continent":
+            totals[r.year] = r.quantity
+        else:
+            children[r.year] = children.get(r.year, 0.0) + r.quantity
+    assert set(totals) == set(children)
+    for year, total in totals.items():
+        assert math.isclose(total, children[year], rel_tol=1e-12)
