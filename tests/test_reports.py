@@ -185,3 +185,16 @@ def test_hierarchy_parents_equal_their_children(spark):
     assert set(totals) == set(children)
     for year, total in totals.items():
         assert math.isclose(total, children[year], rel_tol=1e-12)
+
+
+def test_yearly_groups_sum_their_months(spark):
+    from shockpanel.plans import tourism
+
+    tables = os.path.join(data_root(), "odd")
+    monthly = tourism.tourism_group_monthly_job(spark, tables).collect()
+    yearly = {(r.group_name, r.year): r.quantity for r in tourism.tourism_group_yearly_job(spark, tables).collect()}
+    summed = {}
+    for r in monthly:
+        summed[(r.group_name, r.year)] = summed.get((r.group_name, r.year), 0.0) + r.quantity
+    assert set(summed) == set(yearly)
+    assert all(math.isclose(summed[k], yearly[k], rel_tol=1e-12, abs_tol=1e-9) for k in yearly)
