@@ -198,3 +198,26 @@ def test_yearly_groups_sum_their_months(spark):
         summed[(r.group_name, r.year)] = summed.get((r.group_name, r.year), 0.0) + r.quantity
     assert set(summed) == set(yearly)
     assert all(math.isclose(summed[k], yearly[k], rel_tol=1e-12, abs_tol=1e-9) for k in yearly)
+
+
+def test_surplus_copies_account_for_every_repeat(spark):
+    from pyspark.sql import functions as F
+
+    from shockpanel.plans import tourism
+    from shockpanel.sources.tables import read_table
+
+    tables = os.path.join(data_root(), "odd")
+    raw = read_table(spark, tables, "tourism_arrivals")
+    surplus = tourism.arrivals_surplus_duplicates_job(spark, tables).agg(F.sum("surplus")).first()[0] or 0
+    assert surplus == raw.count() - raw.distinct().count()
+
+
+def test_first_rebased_value_is_one(spark):
+    from shockpanel.plans import fx
+
+    rows = fx.fx_first_value_rebase_job(spark, os.path.join(data_root(), "odd")).orderBy("ticker", "date").collect()
+    first = {}
+    for r in rows:
+        if r.rebased is not None and r.ticker not in first:
+            first[r.ticker] = r.rebased
+    assert first and all(v == 1.0 for v in first.values())
