@@ -221,3 +221,19 @@ def test_first_rebased_value_is_one(spark):
         if r.rebased is not None and r.ticker not in first:
             first[r.ticker] = r.rebased
     assert first and all(v == 1.0 for v in first.values())
+
+
+@pytest.mark.parametrize("job_name", ["epidemic_indicator_correlations", "employment_correlations"])
+def test_correlations_are_symmetric_with_unit_diagonal(spark, job_name):
+    from shockpanel.plans import epidemic, labour
+
+    job = getattr(epidemic, f"{job_name}_job", None) or getattr(labour, f"{job_name}_job")
+    cells = {(r.col_a, r.col_b): r.corr for r in job(spark, os.path.join(data_root(), "sf0.01")).collect()}
+    names = {a for a, _ in cells}
+    assert len(cells) == len(names) ** 2
+    for (a, b), v in cells.items():
+        assert v == cells[(b, a)]
+        if a == b:
+            assert v in (None, 1.0)
+        elif v is not None:
+            assert -1.0 - 1e-12 <= v <= 1.0 + 1e-12
