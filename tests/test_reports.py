@@ -61,17 +61,21 @@ def close(a, b):
     return a == b
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def impact_rows(spark):
-    return [r.asDict() for r in transport.transport_country_impact_job(spark, os.path.join(data_root(), "sf0.01")).collect()]
+def impact_rows(spark, tables):
+    return [r.asDict() for r in transport.transport_country_impact_job(spark, tables).collect()]
 
 
 def key(r):
     return (r["country_name"], r["country_code"], r["continent"])
 
 
-def test_coarse_labels(spark, impact_rows):
-    tables = os.path.join(data_root(), "sf0.01")
+def test_coarse_labels(spark, tables, impact_rows):
     got = {(key(r), r["mode"]): r for r in (x.asDict() for x in transport.transport_coarse_labels_job(spark, tables).collect())}
     assert len(got) == 2 * len(impact_rows)
     for row in impact_rows:
@@ -85,8 +89,7 @@ def test_coarse_labels(spark, impact_rows):
             assert out["abs_impact_label"] == thousands_label(m, row[f"{m}_abs_impact"])
 
 
-def test_country_report(spark, impact_rows):
-    tables = os.path.join(data_root(), "sf0.01")
+def test_country_report(spark, tables, impact_rows):
     got = {(key(r), r["mode"]): r for r in (x.asDict() for x in transport.transport_country_report_job(spark, tables).collect())}
     for row in impact_rows:
         for m in ("air", "rail"):
@@ -119,8 +122,7 @@ def test_country_report(spark, impact_rows):
             assert out["restrictions_short"] == (None if text is None else (text[:500] + "..." if len(text) >= 500 else text))
 
 
-def test_continent_report(spark):
-    tables = os.path.join(data_root(), "sf0.01")
+def test_continent_report(spark, tables):
     continents = {r.continent: r.asDict() for r in transport.transport_continent_impact_job(spark, tables).collect()}
     report = {r.continent: r.asDict() for r in transport.transport_continent_report_job(spark, tables).collect()}
     assert set(report) == set(continents)
@@ -137,8 +139,7 @@ def test_continent_report(spark):
         assert out["impact_label"] == f"Global Impact: {c['global_impact']:.1f}%"
 
 
-def test_top_decline_labels(spark):
-    tables = os.path.join(data_root(), "sf0.01")
+def test_top_decline_labels(spark, tables):
     top = {(r.mode, r.metric, r.rank): r.asDict() for r in transport.transport_top_declines_job(spark, tables).collect()}
     labels = {(r.mode, r.metric, r.rank): r.asDict() for r in transport.transport_top_decline_labels_job(spark, tables).collect()}
     assert set(labels) == set(top)
