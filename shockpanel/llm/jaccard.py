@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shockpanel.llm.components import connected_components
+from shockpanel.llm.grouping import whole_groups
 from shockpanel.llm.words import SPACE_SEPARATED, mix, shingles, words
 from shockpanel.session import new_run_dir
 
@@ -57,9 +58,9 @@ def parities(values: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
-def fold(bits: np.ndarray, slots: int) -> np.ndarray:
-    """The bitmap that the same set has with fewer slots."""
-    return np.bitwise_xor.reduce(bits.reshape(-1, slots), axis=0)
+def fold(bits: np.ndarray, length: int) -> np.ndarray:
+    """The bitmap of ``length`` 64-bit numbers that the same set has with fewer slots."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, length), axis=0)
 
 
 def _sketches(size: int, percent: int, frequency: np.ndarray):
@@ -82,40 +83,13 @@ def _sketches(size: int, percent: int, frequency: np.ndarray):
     return run
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Tables of the rows that agree in the first ``keys`` columns, of batches sorted by them."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy() for k in range(keys)]
-        changes = np.zeros(batch.num_rows, dtype=bool)
-        for column in columns:
-            changes[1:] |= column[1:] != column[:-1]
-        changes[0] = tuple(c[0] for c in columns) != last
-        last = tuple(c[-1] for c in columns)
-        cuts = [*np.flatnonzero(changes).tolist(), batch.num_rows]
-        if held and cuts[0] == 0:
-            yield pa.Table.from_batches(held)
-            held = []
-        if cuts[0] > 0:
-            held.append(batch.slice(0, cuts[0]))
-        for start, end in zip(cuts, cuts[1:]):
-            if held:
-                yield pa.Table.from_batches(held)
-            held = [batch.slice(start, end - start)]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def forest(sizes: np.ndarray, bits: list[np.ndarray], percent: int, similar: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
     """Pairs that connect whatever the similar pairs connect, without those already connected.
 
     ``similar`` decides on a pair that the bitmaps let through; without it, all of those count.
     """
-    slots = min(map(len, bits))
-    table = np.stack([fold(b, slots) for b in bits])
+    length = min(map(len, bits))
+    table = np.stack([fold(b, length) for b in bits])
     order = np.argsort(sizes, kind="stable")
     sizes, table = sizes[order].astype(np.int64), table[order]
     component, pairs = np.arange(len(sizes)), []
@@ -137,11 +111,12 @@ def _connect_tiles(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for group in sorted_groups(batches, 3):
-            if group.num_rows > 1:
-                bits = [np.frombuffer(b, np.uint64) for b in group.column(5).to_pylist()]
-                nodes = group.column(3).to_pylist()
-                found += [(nodes[i], nodes[j]) for i, j in forest(group.column(4).to_numpy(), bits, percent)]
+        for rows, cuts in whole_groups(batches, 3):
+            nodes, sizes, bitmaps = rows.column(3).to_numpy(), rows.column(4).to_numpy(), rows.column(5).combine_chunks()
+            for start in np.flatnonzero(np.diff(cuts) > 1):
+                start, end = cuts[start], cuts[start + 1]
+                bits = [np.frombuffer(b.as_buffer(), np.uint64) for b in bitmaps[start:end]]
+                found += [(nodes[start + i], nodes[start + j]) for i, j in forest(sizes[start:end], bits, percent)]
         yield _pairs(found)
 
     return run
@@ -156,17 +131,21 @@ def _compare(size: int, percent: int):
     """Similar pairs of each tile of a cluster: keys cluster and tile; then node and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, 2):
-            nodes, sets = group.column(2).to_pylist(), [s for _, s in _sets(group.column(3), size)]
-
-            def similar(i: int, j: int) -> bool:
-                few, many = sorted((sets[i], sets[j]), key=len)
-                at = np.minimum(np.searchsorted(many, few), len(many) - 1)
-                shared = int(np.count_nonzero(many[at] == few))
-                return 100 * shared >= percent * (len(few) + len(many) - shared)
-
-            lengths = np.array([len(s) for s in sets])
-            yield _pairs([(nodes[i], nodes[j]) for i, j in forest(lengths, [parities(s) for s in sets], percent, similar)])
+        for rows, cuts in whole_groups(batches, 2):
+            found = []
+            for start, end in zip(cuts, cuts[1:]):
+                nodes = rows.column(2)[start:end].to_numpy()
+                sets = [s for _, s in _sets(rows.column(3)[start:end], size)]
+
+                def similar(i: int, j: int) -> bool:
+                    few, many = sorted((sets[i], sets[j]), key=len)
+                    at = np.minimum(np.searchsorted(many, few), len(many) - 1)
+                    shared = int(np.count_nonzero(many[at] == few))
+                    return 100 * shared >= percent * (len(few) + len(many) - shared)
+
+                lengths = np.array([len(s) for s in sets])
+                found += [(nodes[i], nodes[j]) for i, j in forest(lengths, [parities(s) for s in sets], percent, similar)]
+            yield _pairs(found)
 
     return run
 

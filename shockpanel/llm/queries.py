@@ -12,6 +12,7 @@ from shockpanel.llm.exact import exact_duplicates
 from shockpanel.llm.jaccard import similar_components
 from shockpanel.llm.packing import packed_sequences
 from shockpanel.llm.sharding import interleaved_shards
+from shockpanel.llm.substring import repeated_passages
 
 SHARDS = 16
 
@@ -51,3 +52,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with the smallest id of those that chains of 85 % similar texts connect them with."""
     return similar_components(_table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one, small changes allowed."""
+    return repeated_passages(_table(spark, tables_dir, "documents"))
