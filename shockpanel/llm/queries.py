@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from shockpanel.llm.decontamination import contained_items
 from shockpanel.llm.exact import exact_duplicates
 from shockpanel.llm.jaccard import similar_components
+from shockpanel.llm.language import learn_languages, with_language
 from shockpanel.llm.packing import packed_sequences
+from shockpanel.llm.quality import learn_evidence, quality_posteriors
 from shockpanel.llm.sharding import interleaved_shards
 from shockpanel.llm.substring import repeated_passages
+from shockpanel.llm.urls import url_verdicts
 
 SHARDS = 16
 
@@ -57,3 +60,33 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one, small changes allowed."""
     return repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, tables_dir, "documents")
+    model = learn_languages(docs.where(~held_out))
+    found = with_language(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_spans")
+
+
+#: Sites to block or allow by host and beginning of the path; the longest that fits decides.
+SITE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL judged by the site rules, and by URL patterns where none of them fits."""
+    return url_verdicts(_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is of good quality and that it is toxic, and whether to keep it.
+
+    The tables name a source for each document but no URL, so the source stands for the host and
+    its languages for the paths.
+    """
+    docs = _table(spark, tables_dir, "documents").withColumns({"host": F.col("source"), "path": F.concat_ws("/", "source", "lang")})
+    model = learn_evidence(docs, _table(spark, tables_dir, "labels"), ["quality", "toxic"])
+    found = quality_posteriors(docs, model)
+    return found.withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))
