@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shockpanel.session import new_run_dir
 
 
-def _store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
     path = new_run_dir(df.sparkSession, "components")
     df.write.parquet(path)
@@ -31,6 +31,12 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _only_stars(graph: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or linked to one centre."""
+    roles = graph.select("a").union(graph.select("b").distinct()).groupBy("a").count()
+    return roles.where("count > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for every node of an edge.
 
@@ -39,11 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is a star; the number of passes grows with the logarithm of the longest path.
     """
     a, b = edges.columns
-    graph = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    state = None
-    while True:
-        graph = _store(_to_smallest(_to_smallest(graph, larger_only=False), larger_only=True))
-        now = graph.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return graph.select(F.col("a").alias("node"), F.col("b").alias("component")).union(graph.select("b", "b").distinct())
-        state = now
+    graph = store(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    while not _only_stars(graph):
+        graph = store(_to_smallest(_to_smallest(graph, larger_only=False), larger_only=True))
+    return graph.select(F.col("a").alias("node"), F.col("b").alias("component")).union(graph.select("b", "b").distinct())

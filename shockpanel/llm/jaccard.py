@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shockpanel.llm.components import connected_components
+from shockpanel.llm.components import connected_components, store
 from shockpanel.llm.grouping import whole_groups
 from shockpanel.llm.words import SPACE_SEPARATED, mix, shingles, words
 from shockpanel.session import new_run_dir
@@ -154,7 +154,7 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
     """Nodes connected by pairs that share a rare shingle and that their bitmaps let through."""
     postings = nodes.select(F.explode("_rare").alias("_token"), "_node")
     repeated = postings.groupBy("_token").agg(F.min("_node").alias("_low"), F.max("_node").alias("_high")).where("_low <> _high").select("_token")
-    shared = postings.join(repeated, "_token").distinct()
+    shared = store(postings.join(repeated, "_token").distinct())
     # Near copies share most of their shingles: of the shingles with the same documents, one is enough.
     alike = shared.groupBy("_token").agg(F.count(F.lit(1)).alias("_docs"), F.sum(F.xxhash64("_node").cast("decimal(38,0)")).alias("_who"))
     groups = alike.groupBy("_docs", "_who").agg(F.min("_token").alias("_token")).select("_token", "_docs")
@@ -206,9 +206,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     chosen = chosen.join(weights, "_cluster").withColumn("_block", F.pmod("_node", F.col("_blocks")))
     all_blocks = F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)
     first = chosen.withColumn("_tile", F.explode(F.when(F.col("_block") == 0, all_blocks).otherwise(F.array("_block"))))
-    pairs = new_run_dir(spark, "jaccard-pairs")
-    _similar_pairs(texts, first, size, percent).write.parquet(pairs)
-    linked = connected_components(spark.read.schema("a long, b long").parquet(pairs))
+    linked = connected_components(_similar_pairs(texts, first, size, percent))
 
     # Blocks were compared with the first block and within themselves; the rest only where it can matter.
     placed = chosen.where("_blocks > 2").join(linked, chosen["_node"] == linked["node"], "left")
