@@ -98,8 +98,8 @@ def make_month_start(year: str, month: str) -> str:
     return f"make_date({year}, {month}, 1)"
 
 
-YMD_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YMD_HMS_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+YMD_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\\\z"
+YMD_HMS_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\\\z"
 
 
 def parse_ymd(c: str) -> str:

@@ -1,33 +1,11 @@
-"""Dimension joins with a checked broadcast.
-
-Dimension tables (countries, groups, aliases, baselines) are broadcast only after a row
-count proves them small: ``limit(bound + 1).count()`` stops reading as soon as the bound
-is passed, so the check is cheap even on a large table.  Above the bound the hint is
-withheld and the planner's shuffle join takes over, so a dimension that grows can never
-exhaust executor memory.
-"""
+"""Dimension joins.  Whether a dimension is broadcast is left to Spark, which compares its bytes
+with ``spark.sql.autoBroadcastJoinThreshold`` and corrects the plan by the sizes met at run time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_BOUND = 200_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND, source: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows, else return it unhinted.
-
-    ``source`` is the table ``df`` was derived from by row-preserving or shrinking steps
-    (projection, filter, aggregation, distinct); counting it instead of ``df`` gives the same
-    bound with a scan-only job, without running the derivation twice.
-    """
-    probe = df if source is None else source
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_group_per_country(groups: DataFrame) -> DataFrame:
     """country -> group_name of the country's entry with the highest entry_no (later entries win)."""
     return groups.groupBy("country").agg(F.expr("max_by(group_name, entry_no) AS group_name"))
@@ -36,7 +14,7 @@ def latest_group_per_country(groups: DataFrame) -> DataFrame:
 def join_latest_group(df: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows whose country (exact text) is in the group list, tagged with its latest group."""
     mapping = latest_group_per_country(groups)
-    return df.join(sized_broadcast(mapping, source=groups), "country", "inner")
+    return df.join(mapping, "country", "inner")
 
 
 def attach_iso3(df: DataFrame, name_col: str, aliases: DataFrame, out_col: str = "iso3") -> DataFrame:
@@ -45,5 +23,5 @@ def attach_iso3(df: DataFrame, name_col: str, aliases: DataFrame, out_col: str =
     Aliases are unique ignoring case, so the join never multiplies rows.
     """
     lookup = aliases.select(F.lower("alias").alias("_alias_key"), F.col("iso3").alias(out_col))
-    joined = df.join(sized_broadcast(lookup, source=aliases), F.lower(F.col(name_col)) == F.col("_alias_key"), "left")
+    joined = df.join(lookup, F.lower(F.col(name_col)) == F.col("_alias_key"), "left")
     return joined.drop("_alias_key")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,10 +247,11 @@ def upsert(target: DataFrame | None, updates: DataFrame, columns: list[str] | No
     """
     keep = UPSERT_COLUMNS if columns is None else ["location_code", "date", *[c for c in columns if c not in ("location_code", "date")]]
     good, _ = split_dated(updates.select(*[c for c in keep if c != "date"], "date", ORDER_COL))
-    batch = good.withColumn("date", F.col("parsed_date")).selectExpr(*keep, f"{ORDER_COL} AS _order")
+    batch = good.withColumn("date", F.col("parsed_date")).selectExpr(*keep, f"struct(1 AS turn, {ORDER_COL} AS place) AS _order")
     if target is not None:
-        # Current rows rank before every update (update positions are never negative).
-        current = target.selectExpr(*keep, "CAST(-1 AS BIGINT) AS _order")
+        # Current rows rank before every update.
+        place = updates.schema[ORDER_COL].dataType.simpleString()
+        current = target.selectExpr(*keep, f"struct(0 AS turn, CAST(NULL AS {place}) AS place) AS _order")
         batch = current.unionByName(batch)
     return last_per_key(batch, ["location_code", "date"], "_order", keep)
 
@@ -357,18 +359,33 @@ def table_null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def epidemic_daily_upsert_job(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merge the daily reports into the area-day table (empty before the first run).
+    """Merge the daily reports into the area-day table under ``target_dir``, and return it.
 
-    The merged table and the quarantined rows are written under ``target_dir`` (a fresh
-    folder under the shared folder by default); the written table is returned.
+    Every run writes a new ``version=N`` of the table beside the one it read, so a stopped run
+    leaves the last complete version as it was; owners remove old versions when no reader needs
+    them.  Quarantined rows lie beside each version.  ``target_dir`` is a fresh folder under the
+    shared folder by default.
     """
     daily = _daily(spark, tables_dir)
-    merged = upsert(None, daily)
     target_dir = target_dir or new_run_dir(spark, "epidemic_daily_upsert")
+    version, target = latest_version(spark, f"{target_dir}/table")
+    merged = upsert(target, daily)
     _, bad = split_dated(daily)
-    bad.drop(ORDER_COL).write.mode("errorifexists").parquet(f"{target_dir}/quarantine")
-    merged.write.mode("errorifexists").parquet(f"{target_dir}/table")
-    return spark.read.parquet(f"{target_dir}/table")
+    bad.drop(ORDER_COL).write.mode("overwrite").parquet(f"{target_dir}/quarantine/version={version + 1}")
+    merged.write.mode("overwrite").parquet(f"{target_dir}/table/version={version + 1}")
+    return spark.read.parquet(f"{target_dir}/table/version={version + 1}")
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest complete version under ``table_dir``; (0, None) if there is none."""
+    try:
+        marks = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "_SUCCESS")
+        done = [int(r[0]) for r in marks.load(f"{table_dir}/version=*/_SUCCESS").select(F.regexp_extract("path", "version=([0-9]+)/", 1)).collect()]
+    except AnalysisException:
+        done = []
+    if not done:
+        return 0, None
+    return max(done), spark.read.parquet(f"{table_dir}/version={max(done)}")
 
 
 

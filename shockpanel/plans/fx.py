@@ -16,7 +16,6 @@ from shockpanel.functions.dates import PERIODS
 from shockpanel.functions.dates import parse_ymd
 from shockpanel.functions.text import ticker_currency
 from shockpanel.operators.cleaning import first_per_key
-from shockpanel.operators.joins import sized_broadcast
 from shockpanel.operators.ranking import rank_rows
 from shockpanel.operators.windows import (
     carried_forward_sql,
@@ -63,7 +62,7 @@ def features(quotes: DataFrame, baselines: DataFrame, n: int = FEATURE_WINDOW) -
     each ticker's series once.
     """
     base = baselines.select("currency", "baseline")
-    joined = quotes.join(sized_broadcast(base, source=baselines), "currency", "left")
+    joined = quotes.join(base, "currency", "left")
     series = (["ticker"], "date")
     staged = joined.selectExpr(
         "ticker", "date", "currency", "adj_close AS origin", f"{sql.div('adj_close', 'baseline')} AS relative",

@@ -17,7 +17,7 @@ from shockpanel.operators.profiling import table_profile
 from shockpanel.plans import epidemic, tourism, transport
 from shockpanel.session import new_run_dir
 from shockpanel.sources.files import read_csv, write_csv
-from shockpanel.sources.tables import read_table
+from shockpanel.sources.tables import read_table, stored_table
 
 PROFILED_TABLES = [
     "country_codes", "country_groups", "country_aliases", "travel_restrictions", "traffic_sheets",
@@ -30,7 +30,7 @@ MAPPING_SCHEMA = "country string, group_name string"
 
 def table_profiles(spark: SparkSession, tables_dir: str, tables: list[str] = PROFILED_TABLES) -> DataFrame:
     """Column types, row counts and non-NULL counts of every table (one aggregation pass per table)."""
-    profiles = [table_profile(read_table(spark, tables_dir, t), t) for t in tables]
+    profiles = [table_profile(stored_table(spark, tables_dir, t), t) for t in tables]
     out = profiles[0]
     for p in profiles[1:]:
         out = out.unionByName(p)

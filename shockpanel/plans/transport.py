@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shockpanel.functions import sql
 from shockpanel.functions.labels import coarse_sql, impact_sql, magnitude_sql, ranking_sql
 from shockpanel.operators.cleaning import first_per_key
-from shockpanel.operators.joins import sized_broadcast
 from shockpanel.operators.ranking import top_k
 from shockpanel.operators.reshape import require_columns, years_to_long
 from shockpanel.session import new_run_dir
@@ -70,7 +69,7 @@ def known_countries(long: DataFrame, reference: DataFrame, mode: str = "rail") -
     """
     codes = reference.select("country_code")
     rows = long.where(F.col("mode") == mode)
-    return rows.join(sized_broadcast(codes), "country_code", "inner").select(
+    return rows.join(codes, "country_code", "inner").select(
         "country_name", "country_code", "year", "value"
     )
 
@@ -102,7 +101,7 @@ def country_impact(long: DataFrame, reference: DataFrame, restrictions: DataFram
     * rows where both declines are NULL are dropped.
     """
     keyed = long.where(F.col("year").isin(YEARS)).join(
-        sized_broadcast(reference), ["country_name", "country_code"], "inner"
+        reference, ["country_name", "country_code"], "inner"
     )
     pivots = [
         F.expr(f"sum(CASE WHEN mode = '{m}' AND year = {y} THEN value END) AS {m}_{y}") for m in MODES for y in YEARS
@@ -111,7 +110,7 @@ def country_impact(long: DataFrame, reference: DataFrame, restrictions: DataFram
     first = first_restriction_per_code(restrictions).selectExpr(
         "iso3 AS country_code", "priority_level", "restrictions"
     )
-    wide = wide.join(sized_broadcast(first, source=restrictions), "country_code", "left")
+    wide = wide.join(first, "country_code", "left")
     total_2019 = "(air_2019 + rail_2019)"
     total_latest = "(air_2021 + rail_2021)"
     result = wide.selectExpr(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8",
@@ -42,16 +42,14 @@ def read_legacy_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 def read_yearly_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Several yearly files as one table, matched by column name, not position.
 
-    Each file is read on its own with its header binding the declared types by name, then
-    the files are stacked with ``unionByName``; a single multi-path scan would bind columns
-    by position and silently swap reordered columns.
+    Each file is read as text under its own header, so that undeclared columns keep their
+    place; the declared ones are then selected and cast by name, and the files are stacked.
     """
     frames = []
     for path in paths:
         header = spark.read.option("header", True).csv(path).columns
-        typed = StructType([schema[name] for name in header if name in schema.fieldNames()])
-        frame = read_csv(spark, path, typed)
-        frames.append(frame)
+        text = read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]))
+        frames.append(text.select(*[text[f"`{f.name}`"].try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in header]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).select(*schema.fieldNames())
 
 
@@ -62,7 +60,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     tables such as a country mapping.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
+    # Outer white space is part of a value.
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def strip_headers(df: DataFrame) -> DataFrame:

@@ -2,17 +2,9 @@
 
 Several analyses depend on *table order* ("the first restriction row of a code", "the
 last non-null population of a month").  Spark does not keep row order through shuffles,
-so the order is made explicit at the scan as ``row_pos``, a single LONG:
-
-    row_pos = file ordinal * 2^40 + row index within the file
-
-The row index comes from the Parquet ``_metadata`` column; the file ordinal is the file's
-position in the sorted file listing the planner already holds (``inputFiles``), attached
-with a broadcast of that listing - one row per file, so its size is bounded by the file
-count, never by the data.  A single-file table needs no listing at all.  The value is
-deterministic (a task retried after an executor loss reproduces it), costs no shuffle,
-and being one LONG it keeps shuffled rows small and lets order-based aggregates
-(``max_by(value, row_pos)``) run as hash aggregations.
+so the order is made explicit at the scan as ``row_pos``: the file's path and the row's
+index within the file, both from Parquet metadata.  It needs no file listing, no join and no
+shuffle, and a task retried after an executor loss reproduces it.
 """
 
 from __future__ import annotations
@@ -21,43 +13,40 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from shockpanel.operators.reshape import require_columns
 from shockpanel.sources.schemas import SCHEMAS
 
 ORDER_COL = "row_pos"
-FILE_SHIFT = 1 << 40
-_URI_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+YEAR_COLUMN = re.compile("y[0-9]{4}")
+#: Columns of the sheet exports that carry no data.
+OPTIONAL_COLUMNS = {"unnamed_66"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` with the columns, order and types that it is stored with."""
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, ordered: bool = False) -> DataFrame:
-    """Scan table ``name`` under ``tables_dir`` with its declared schema.
+    """Scan table ``name`` with its declared columns and types, and every stored ``yYYYY`` column.
 
+    Fails with the names of declared columns that the table lacks; yearly columns are optional.
     With ``ordered=True`` the result carries ``row_pos``, a struct that sorts in table order
     (files by path, then rows by position within the file).
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    stored = stored_table(spark, tables_dir, name)
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    require_columns(stored, [c for c in declared if not YEAR_COLUMN.fullmatch(c) and c not in OPTIONAL_COLUMNS], name)
+    years = {c: DoubleType() for c in stored.columns if YEAR_COLUMN.fullmatch(c)} if any(map(YEAR_COLUMN.fullmatch, declared)) else {}
+    types = {f.name: f.dataType for f in stored.schema.fields}
+    wanted = {c: t for c, t in {**declared, **years}.items() if c in types}
+    columns = [F.col(c) if types[c] == t else F.col(c).cast(t).alias(c) for c, t in wanted.items()]
     if ordered:
-        df = with_table_order(spark, df)
-    return df
-
-
-def _path_only(uri: str) -> str:
-    """The path part of a file URI: 'file:///a/b' and 'file:/a/b' both give '/a/b'."""
-    return re.sub(_URI_PATH, "", uri)
-
-
-def with_table_order(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Add ``row_pos`` (see the module docstring) to a Parquet scan."""
-    files = sorted(_path_only(f) for f in df.inputFiles())
-    row = F.col("_metadata.row_index")
-    if len(files) <= 1:
-        return df.withColumn(ORDER_COL, row)
-    listing = spark.createDataFrame(list(enumerate(files)), "_file_ordinal long, _file string")
-    tagged = df.withColumn("_file", F.regexp_replace(F.col("_metadata.file_path"), _URI_PATH, "")).withColumn("_row", row)
-    joined = tagged.join(F.broadcast(listing), "_file", "inner")
-    position = F.col("_file_ordinal") * F.lit(FILE_SHIFT) + F.col("_row")
-    return joined.withColumn(ORDER_COL, position).drop("_file", "_file_ordinal", "_row")
+        columns.append(F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias(ORDER_COL))
+    return stored.select(*columns)

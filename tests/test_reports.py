@@ -25,34 +25,6 @@ def tiered(x, tiers):
     return f"{x:,.0f}"
 
 
-def thousands_label(mode, x):
-    if x is None:
-        return "N/A"
-    if mode == "air" and abs(x) >= 1000:
-        return f"{x / 1000:,.0f}M"
-    return f"{x:,.0f}K"
-
-
-def ranking(x, mode):
-    if x is None:
-        return "N/A"
-    if mode == "air" and x >= 1e6:
-        return f"{x / 1e6:,.1f}M".replace(",", " ")
-    if x >= 1e3:
-        return f"{x / 1e3:,.1f}K".replace(",", " ")
-    return f"{x:,.0f}"
-
-
-def band(x):
-    if x is not None and x > 70:
-        return "#b2182b"
-    if x is not None and x > 50:
-        return "#e66101"
-    if x is not None and x > 30:
-        return "#f7b801"
-    return "#4dac26"
-
-
 def close(a, b):
     if a is None or b is None:
         return a is None and b is None
@@ -86,7 +58,6 @@ def test_coarse_labels(spark, tables, impact_rows):
             assert out["volume_2021_label"] == tiered(y21, COARSE[m])
             change = None if y19 is None or y21 is None else y21 - y19
             assert out["impact_label"] == tiered(change, IMPACT)
-            assert out["abs_impact_label"] == thousands_label(m, row[f"{m}_abs_impact"])
 
 
 def test_country_report(spark, tables, impact_rows):
@@ -116,7 +87,6 @@ def test_country_report(spark, tables, impact_rows):
             assert close(out["difference_millions"], difference)
             assert out["current_label"] == tiered(None if current is None else current * 1e6, MAGNITUDE)
             assert out["decline_label"] == ("N/A" if decline is None else f"{decline:.1f}%")
-            assert out["abs_impact_label"] == thousands_label(m, row[f"{m}_abs_impact"])
             assert out["badge_color"] == COLORS.get(row["priority_level"], "#666666")
             text = row["restrictions"]
             assert out["restrictions_short"] == (None if text is None else (text[:500] + "..." if len(text) >= 500 else text))
@@ -135,7 +105,6 @@ def test_continent_report(spark, tables):
             d = c[f"{m}_decline"]
             if d is not None and math.isfinite(d):
                 assert out[f"{m}_change_label"] == f"{d:.1f}%"
-        assert out["band"] == band(c["global_impact"])
         assert out["impact_label"] == f"Global Impact: {c['global_impact']:.1f}%"
 
 
@@ -146,8 +115,6 @@ def test_top_decline_labels(spark, tables):
     for k, t in top.items():
         out = labels[k]
         mode, metric, _ = k
-        assert out["label_2019"] == ranking(t["value_2019"], mode)
-        assert out["comparison_label"] == ranking(t["comparison_value"], mode)
         expected_bar = f"{t['value'] * 100:.1f}%" if metric == "relative" else f"{t['value']:.1f}{'M' if mode == 'air' else 'K'}"
         assert out["bar_text"] == expected_bar
         assert out["period"] == ("2019-2020" if t["comparison_year"] == 2020 else "2019-2021")

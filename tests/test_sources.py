@@ -124,7 +124,7 @@ def test_sheet_exports_skip_preamble(spark, scratch):
 
 
 def test_table_order_across_files(spark, scratch):
-    from shockpanel.sources.tables import FILE_SHIFT, ORDER_COL, read_table
+    from shockpanel.sources.tables import ORDER_COL, read_table
 
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
@@ -133,8 +133,8 @@ def test_table_order_across_files(spark, scratch):
     # Three files written as separate part files of one table, in a known name order.
     df.coalesce(1).write.parquet(os.path.join(scratch, "one"))
     for i in range(3):
-        part = spark.createDataFrame(rows[i * 10:(i + 1) * 10], "iso3 string, adm0_name string").select(
-            "adm0_name", "iso3"
+        part = spark.createDataFrame(rows[i * 10:(i + 1) * 10], "iso3 string, adm0_name string").selectExpr(
+            "adm0_name", "iso3", "'Low' AS priority_level", "'' AS restrictions", "'2020' AS published"
         )
         part.coalesce(1).write.mode("append").parquet(os.path.join(folder, "travel_restrictions.parquet"))
     table = read_table(spark, folder, "travel_restrictions", ordered=True)
@@ -142,7 +142,7 @@ def test_table_order_across_files(spark, scratch):
     assert len({p for p, _ in positions}) == 30
     names = sorted(glob.glob(os.path.join(folder, "travel_restrictions.parquet", "part-*")))
     first_file_rows = {r.adm0_name for r in spark.read.parquet(names[0]).collect()}
-    assert {n for p, n in positions if p < FILE_SHIFT} == first_file_rows
+    assert {n for p, n in positions if p.file == positions[0][0].file} == first_file_rows
 
 
 def test_command_line_lists_and_runs(scratch, capsys):
