@@ -94,11 +94,12 @@ def _word_scores(found: Words, model: LanguageModel) -> np.ndarray:
     for k, weights in enumerate(model.weights):
         sums = np.concatenate([[0.0], np.cumsum(weights[slots], dtype=np.float64)])
         scores[:, k] = sums[found.ends] - sums[found.starts]
-    if len(scores):
-        script = np.maximum.reduceat(SCRIPT_OF_BYTE[found.data], found.starts)
-        possible = model.scripts.T[script]
-        possible |= ~possible.any(axis=1, keepdims=True)  # a script of no language decides nothing
-        scores = np.where(possible, scores, scores.min(axis=1, keepdims=True) - SWITCH_PENALTY)
+    if not scores.size:
+        return scores
+    script = np.maximum.reduceat(SCRIPT_OF_BYTE[found.data], found.starts)
+    possible = model.scripts.T[script]
+    possible |= ~possible.any(axis=1, keepdims=True)  # a script of no language decides nothing
+    scores = np.where(possible, scores, scores.min(axis=1, keepdims=True) - SWITCH_PENALTY)
     return scores - scores.max(axis=1, keepdims=True)
 
 
