@@ -29,6 +29,8 @@ FREQUENCY_BITS = 18
 #: Documents, and shingles, that one side of a tile holds at most, about.
 TILE_DOCS = 2048
 TILE_SHINGLES = 1 << 22
+#: Within a cluster bitmaps have 8 to 16 slots a shingle, so that few dissimilar pairs need an exact comparison.
+FINER_SLOTS = 4
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -51,9 +53,12 @@ def _count_shingles(size: int):
     return run
 
 
-def parities(values: np.ndarray) -> np.ndarray:
-    """Bitmap of which hash slots hold an odd number of the set's values; larger sets get more slots."""
-    slots = 1 << max(8, int(len(values) - 1).bit_length() - 1)
+def parities(values: np.ndarray, finer: int = 0) -> np.ndarray:
+    """Bitmap of which hash slots hold an odd number of the set's values; larger sets get more slots.
+
+    ``finer`` doubles their number so many times, which brings the bound close to the true overlap.
+    """
+    slots = 1 << (max(8, int(len(values) - 1).bit_length() - 1) + finer)
     odd = np.bincount((values & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -144,7 +149,7 @@ def _compare(size: int, percent: int):
                     return 100 * shared >= percent * (len(few) + len(many) - shared)
 
                 lengths = np.array([len(s) for s in sets])
-                found += [(nodes[i], nodes[j]) for i, j in forest(lengths, [parities(s) for s in sets], percent, similar)]
+                found += [(nodes[i], nodes[j]) for i, j in forest(lengths, [parities(s, FINER_SLOTS) for s in sets], percent, similar)]
             yield _pairs(found)
 
     return run
