@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockpanel.functions.arith import round_half_even
@@ -88,13 +88,22 @@ def unemployment_page(sliced: DataFrame, page_no: int = 1, size: int = 10) -> Da
     )
 
 
-def unemployment_change(obs: DataFrame, age: str = DEFAULT_AGE) -> DataFrame:
-    """Per country (area text before ': '): mean total rate in 2019 and 2020 and their difference."""
-    rows = indicator_rows(obs).where(
+def total_rates(obs: DataFrame, times: list[str], age: str = DEFAULT_AGE) -> DataFrame:
+    """Indicator rows of both sexes together, one age band and the given times; exact repeats count once."""
+    return indicator_rows(obs).where(
         (F.col("sex_label") == "Total") & (F.col("classif1_label") == age)
-        & F.col("time").isin("2019", "2020") & F.col("obs_value").isNotNull()
+        & F.col("time").isin(times) & F.col("obs_value").isNotNull()
     ).distinct()
-    country = F.substring_index(F.col("ref_area_label"), ": ", 1)
+
+
+def country_of_area() -> Column:
+    """The text of an area before its first ': '."""
+    return F.substring_index(F.col("ref_area_label"), ": ", 1)
+
+
+def unemployment_change(obs: DataFrame, age: str = DEFAULT_AGE) -> DataFrame:
+    """Per country (area text before ': '): mean total rate in 2019 and 2020 and their difference."""
+    rows, country = total_rates(obs, ["2019", "2020"], age), country_of_area()
     per_country = rows.groupBy(country.alias("country")).agg(
         F.avg(F.when(F.col("time") == "2019", F.col("obs_value"))).alias("rate_2019"),
         F.avg(F.when(F.col("time") == "2020", F.col("obs_value"))).alias("rate_2020"),

@@ -208,6 +208,20 @@ SELECT iso3, adm0_name, priority_level, published,
     ELSE substr(restrictions, 1, 500) || '...' END AS restrictions_short
 FROM first_r"""
 
+TRANSPORT_LIKE_FOR_LIKE = f"""WITH {_LONG}, {_REF},
+r AS (SELECT mode, country_name, country_code, sum(value) FILTER (WHERE year = 2019) AS b, sum(value) FILTER (WHERE year = 2020) AS c
+      FROM long WHERE year IN (2019, 2020) GROUP BY ALL),
+k AS (SELECT mode, country_code, sum(b) AS b, sum(c) AS c FROM r
+      WHERE (country_name, country_code) IN (SELECT (country_name, country_code) FROM ref) GROUP BY ALL),
+p AS (SELECT 'country' AS level, country_code AS place, * FROM k UNION ALL SELECT 'world', 'World', * FROM k
+      UNION ALL SELECT 'continent', n.continent, k.* FROM k JOIN
+        (SELECT DISTINCT mode, country_code, continent FROM r JOIN ref USING (country_name, country_code)) n USING (mode, country_code)),
+t AS (SELECT mode, level, place, count(*) FILTER (WHERE b IS NOT NULL AND c IS NOT NULL) AS compared,
+        count(*) FILTER (WHERE b IS NULL OR c IS NULL) AS left_out,
+        sum(b) FILTER (WHERE c IS NOT NULL) AS base_total, sum(c) FILTER (WHERE b IS NOT NULL) AS comparison_total
+      FROM p GROUP BY ALL)
+SELECT *, {_pct('base_total', 'comparison_total')} AS change_percent FROM t"""
+
 COUNTRY_REFERENCE_BUILD = "SELECT DISTINCT country_name, country_code, continent FROM country_codes"
 
 
@@ -531,6 +545,21 @@ SELECT coalesce(a.code, c.code) AS code, coalesce(a.year, c.year) AS year, coale
   a.arrivals, c.new_cases
 FROM a FULL JOIN c ON a.code = c.code AND a.year = c.year AND a.month = c.month"""
 
+def _unknown_keys(table: str, column: str, known: str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, count(*) AS row_count,
+  (SELECT min({known}) FROM country_codes WHERE lower({_strip(known)}) = lower({_strip(f"t.{column}")})) AS suggestion
+FROM {table} t WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {known} FROM country_codes WHERE {known} IS NOT NULL) GROUP BY {column}"""
+
+
+COUNTRY_KEY_AUDIT = " UNION ALL ".join(
+    [_unknown_keys(table, column, "country_code") for table, column in [
+        ("tourism_arrivals", "code"), ("epidemic_daily", "iso_code"), ("travel_restrictions", "iso3"),
+        ("traffic_sheets", "country_code"), ("country_aliases", "iso3")]]
+    + [_unknown_keys(table, column, "country_name") for table, column in [
+        ("tourism_arrivals", "country"), ("epidemic_daily", "country"), ("travel_restrictions", "adm0_name"),
+        ("traffic_sheets", "country_name"), ("country_groups", "country"), ("employment_hours", "country")]]
+)
+
 COUNTRY_SHOCK_SCORECARD = f"""WITH {_IMPACT}, {_PREPARED}, {_UPSERT},
 keys AS (SELECT DISTINCT country_code FROM country_codes),
 fi AS (SELECT country_code, air_decline FROM impact
@@ -590,6 +619,28 @@ c AS (SELECT CASE WHEN strpos(ref_area_label, ': ') > 0 THEN substr(ref_area_lab
       FROM r GROUP BY 1)
 SELECT country, rate_2019, rate_2020, rate_2020 - rate_2019 AS change FROM c"""
 
+COUNTRY_MONTH_PANEL = f"""WITH {_INGESTED}, {_UPSERT},
+s AS (SELECT country_code, CAST(m AS DATE) AS month FROM (SELECT DISTINCT country_code FROM country_codes),
+        (SELECT unnest(range(TIMESTAMP '2020-01-01', TIMESTAMP '2023-01-01', INTERVAL 1 MONTH)) AS m)),
+a AS (SELECT code, make_date(year, month, 1) AS month, coalesce(sum(quantity), 0.0) AS arrivals FROM ingested GROUP BY ALL),
+c AS (SELECT iso_code AS code, CAST(date_trunc('month', date) AS DATE) AS month, coalesce(sum(new_cases), 0.0) AS new_cases,
+        coalesce(sum(new_deaths), 0.0) AS new_deaths FROM upserted GROUP BY ALL),
+r AS (SELECT location_code, {_ymd('date')} AS d, CAST(people_vaccinated AS DOUBLE) AS n FROM vaccination_reports
+      WHERE regexp_full_match(people_vaccinated, '[0-9]+')),
+w AS (SELECT country_code, month, location_code, arg_max(n, d) AS n FROM s JOIN r
+        ON split_part(location_code, '-', 1) = country_code AND d < month + INTERVAL 1 MONTH GROUP BY ALL),
+v AS (SELECT country_code, month, sum(n) AS vaccinated FROM w GROUP BY ALL),
+o AS (SELECT DISTINCT * FROM unemployment_obs WHERE regexp_matches(indicator_label, '8.5.2') AND sex_label = 'Total'
+        AND classif1_label = 'Age band (youth/adult): 15+' AND obs_value IS NOT NULL),
+u AS (SELECT country_code, time, avg(obs_value) AS rate FROM o JOIN (SELECT DISTINCT country_name, country_code FROM country_codes)
+        ON split_part(ref_area_label, ': ', 1) = country_name GROUP BY ALL)
+SELECT s.country_code, s.month, a.arrivals, b.arrivals AS arrivals_2019, new_cases, new_deaths, vaccinated, rate AS unemployment_rate
+FROM s LEFT JOIN a ON a.code = s.country_code AND a.month = s.month
+  LEFT JOIN a b ON b.code = s.country_code AND b.month = make_date(2019, month(s.month), 1)
+  LEFT JOIN c ON c.code = s.country_code AND c.month = s.month
+  LEFT JOIN v ON v.country_code = s.country_code AND v.month = s.month
+  LEFT JOIN u ON u.country_code = s.country_code AND u.time = year(s.month) || 'Q' || quarter(s.month)"""
+
 _EMPLOYMENT = [
     ("total_weekly_hours_worked", "weekly_hours"),
     ("percentage_of_working_hrs_lost", "percent_hours_lost"),
@@ -716,4 +767,7 @@ REFERENCE_SQL = {
     "employment_correlations": EMPLOYMENT_CORRELATIONS,
     "employment_dependency_pairs": EMPLOYMENT_DEPENDENCY_PAIRS,
     "table_profiles": TABLE_PROFILES,
+    "transport_like_for_like": TRANSPORT_LIKE_FOR_LIKE,
+    "country_key_audit": COUNTRY_KEY_AUDIT,
+    "country_month_panel": COUNTRY_MONTH_PANEL,
 }

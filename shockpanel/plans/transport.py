@@ -17,6 +17,8 @@ from shockpanel.operators.cleaning import first_per_key
 from shockpanel.operators.ranking import top_k
 from shockpanel.operators.reshape import require_columns, years_to_long
 from shockpanel.session import new_run_dir
+from shockpanel.sources.files import read_legacy_csv
+from shockpanel.sources.schemas import SCHEMAS
 from shockpanel.sources.tables import ORDER_COL, read_table
 
 MODES = ["air", "rail"]
@@ -469,19 +471,51 @@ def restrictions_first_per_code_job(spark: SparkSession, tables_dir: str) -> Dat
     return restrictions_first_per_code(read_table(spark, tables_dir, "travel_restrictions", ordered=True))
 
 
-def country_reference_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def country_reference_job(spark: SparkSession, tables_dir: str, source_path: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
     """Distinct country rows, written to ``out_dir`` (a fresh folder under the shared folder by default).
 
-    The raw country list arrives as semicolon-separated Windows-1252 text; read it with
-    ``shockpanel.sources.files.read_legacy_csv`` and the declared ``country_codes`` schema,
-    then pass it to ``country_reference``.
+    ``source_path`` names the raw country list, semicolon-separated Windows-1252 text; without it the
+    ``country_codes`` table is read.
     """
-    reference = _reference(spark, tables_dir)
+    reference = _reference(spark, tables_dir) if source_path is None else country_reference(read_legacy_csv(spark, source_path, SCHEMAS["country_codes"]))
     out_dir = out_dir or new_run_dir(spark, "country_reference")
     reference.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
+def like_for_like(long: DataFrame, reference: DataFrame, base_year: int, comparison_year: int) -> DataFrame:
+    """Traffic in two years per mode for each country, continent and the world, over the countries
+    that report both years; ``left_out`` counts those that report only one.
+
+    A country is a code whose name and code are both in the country table. Under several continents
+    it counts once in each, and once in the world.
+    """
+    totals = [F.sum(F.when(F.col("year") == y, F.col("value"))).alias(name) for y, name in ((base_year, "base"), (comparison_year, "comparison"))]
+    rows = long.where(F.col("year").isin(base_year, comparison_year)).groupBy("mode", "country_name", "country_code").agg(*totals)
+    listed = rows.join(reference.select(*IMPACT_KEYS).distinct(), ["country_name", "country_code"])
+    places = listed.groupBy("mode", "country_code", "country_name").agg(
+        F.first("base").alias("base"), F.first("comparison").alias("comparison"), F.collect_set(F.struct("continent")).alias("continents")
+    ).groupBy("mode", "country_code").agg(
+        F.sum("base").alias("base"), F.sum("comparison").alias("comparison"), F.array_distinct(F.flatten(F.collect_list("continents"))).alias("continents")
+    )
+    levels = F.concat(
+        F.array(F.struct(F.lit("country").alias("level"), F.col("country_code").alias("place")), F.struct(F.lit("world").alias("level"), F.lit("World").alias("place"))),
+        F.transform("continents", lambda c: F.struct(F.lit("continent").alias("level"), c["continent"].alias("place"))),
+    )
+    both = "base IS NOT NULL AND comparison IS NOT NULL"
+    compared = places.select("mode", "base", "comparison", F.inline(levels)).groupBy("mode", "level", "place").agg(
+        F.expr(f"count_if({both}) AS compared"), F.expr(f"count_if(NOT ({both})) AS left_out"),
+        F.expr(f"sum(CASE WHEN {both} THEN base END) AS base_total"), F.expr(f"sum(CASE WHEN {both} THEN comparison END) AS comparison_total"),
+    )
+    return compared.withColumn("change_percent", F.expr(sql.pct_change("base_total", "comparison_total")))
+
+
+def transport_like_for_like_job(spark: SparkSession, tables_dir: str, base_year: int = 2019, comparison_year: int = 2020) -> DataFrame:
+    """Passenger traffic of two years per country, continent and worldwide, like for like."""
+    return like_for_like(_long(spark, tables_dir), _reference(spark, tables_dir), base_year, comparison_year)
+
+
 def country_lookup_all(impact: DataFrame) -> DataFrame:
     """The impact row of every country code: first by name, then continent (NULLs last)."""
     order = "struct(country_name IS NULL, country_name, continent IS NULL, continent)"

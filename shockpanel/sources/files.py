@@ -6,6 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -29,14 +30,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
     return reader.csv(path)
 
 
-def read_legacy_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Semicolon-separated files in the Windows-1252 encoding (curly quotes, euro signs).
+#: The bytes 0x80 to 0x9F are letters and signs in Windows-1252 and control characters in ISO-8859-1,
+#: which agree on all others.
+LEGACY_PLACES = "".join(chr(b) for b in range(0x80, 0xA0) if bytes([b]).decode("windows-1252", "ignore"))
+LEGACY_LETTERS = LEGACY_PLACES.encode("latin-1").decode("windows-1252")
 
-    The JVM charset name is only accepted with ``spark.sql.legacy.javaCharsets`` on, which is
-    a runtime setting of the session.
-    """
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    return read_csv(spark, path, schema, sep=";", encoding="windows-1252")
+
+def read_legacy_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
+    """Semicolon-separated files in the Windows-1252 encoding (curly quotes, euro signs)."""
+    text = read_csv(spark, path, schema, sep=";", encoding="ISO-8859-1", multiline=multiline)
+    cells = [F.translate(F.col(f.name), LEGACY_PLACES, LEGACY_LETTERS).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields]
+    return text.select(*cells)
 
 
 def read_yearly_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
@@ -72,30 +76,6 @@ def strip_headers(df: DataFrame) -> DataFrame:
 
 def mapping_table(spark: SparkSession, pairs: list[tuple[str, str]], key: str, value: str) -> DataFrame:
     """A two-column table from an ordered list of pairs; for a key listed twice the later pair wins."""
-    from pyspark.sql import functions as F
-
     rows = [(i, k, v) for i, (k, v) in enumerate(pairs)]
     listed = spark.createDataFrame(rows, f"_pos long, {key} string, {value} string")
     return listed.groupBy(key).agg(F.max_by(value, "_pos").alias(value))
-
-
-def read_sheet_exports(spark: SparkSession, paths: str | list[str], schema: StructType, skip_rows: int = 3,
-                       encoding: str = "UTF-8") -> DataFrame:
-    """Sheets exported to CSV with ``skip_rows`` preamble lines before the header line.
-
-    Each file becomes one record (``binaryFile``), is split into numbered lines, and the
-    lines after the header are parsed with ``from_csv`` against ``schema`` (the header's
-    column order).  Files are read in parallel, one task per file, which suits sheet exports
-    of bounded size; quoted fields must not span lines.  ``source_path`` names the file.
-    """
-    from pyspark.sql import functions as F
-
-    files = spark.read.format("binaryFile").load(paths)
-    lines = files.select(
-        F.col("path").alias("source_path"),
-        F.posexplode(F.split(F.decode("content", encoding), "\r?\n")).alias("line_no", "line"),
-    )
-    body = lines.where((F.col("line_no") > skip_rows) & (F.length("line") > 0))
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = body.select("source_path", F.from_csv("line", ddl, {"quote": '"', "escape": '"'}).alias("r"))
-    return parsed.select(*[F.col("r")[f.name].alias(f.name) for f in schema.fields], "source_path")

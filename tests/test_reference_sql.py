@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shockpanel.plans import epidemic, fx, health, labour, overview, tourism, transport
+from shockpanel.plans import epidemic, fx, health, labour, overview, panel, tourism, transport
 from shockpanel.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import data_root
@@ -80,6 +80,9 @@ JOBS = {
     "employment_correlations": labour.employment_correlations_job,
     "employment_dependency_pairs": labour.employment_dependency_pairs_job,
     "table_profiles": overview.table_profiles_job,
+    "transport_like_for_like": transport.transport_like_for_like_job,
+    "country_key_audit": panel.country_key_audit_job,
+    "country_month_panel": panel.country_month_panel_job,
     "arrivals_recovery_by_code": tourism.arrivals_recovery_by_code_job,
     "fx_pandemic_drawdown": fx.fx_pandemic_drawdown_job,
     "fx_period_volatility": fx.fx_period_volatility_job,

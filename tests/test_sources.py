@@ -104,24 +104,6 @@ def test_cleaning_report(spark):
     assert "extreme_poverty" in report.sparse_columns
 
 
-def test_sheet_exports_skip_preamble(spark, scratch):
-    from shockpanel.plans.transport import transport_long
-    from shockpanel.sources.files import read_sheet_exports
-
-    schema = SCHEMAS["traffic_sheets"]
-    header = ",".join(schema.fieldNames())
-    for sheet, value in (("air", "1500.5"), ("rail", "")):
-        # Made-up sheet export: three preamble lines, the header, then one data row.
-        cells = [sheet, '"Name, with comma"', "NWC", "indicator", "CODE"] + [""] * 11 + [value, ""]
-        with open(os.path.join(scratch, f"{sheet}.csv"), "w") as fh:
-            fh.write('Data Source,"Sheet"\n\nLast Updated,2022-01-01\n' + header + "\n" + ",".join(cells) + "\n")
-    sheets = read_sheet_exports(spark, scratch, schema)
-    rows = {r.sheet: r for r in sheets.collect()}
-    assert set(rows) == {"air", "rail"}
-    assert rows["air"].country_name == "Name, with comma" and rows["air"].y2021 == 1500.5
-    assert rows["rail"].y2021 is None
-    assert [(r.mode, r.year, r.value) for r in transport_long(sheets.drop("source_path")).collect()] == [("air", 2021, 1500.5)]
-
 
 def test_table_order_across_files(spark, scratch):
     from shockpanel.sources.tables import ORDER_COL, read_table
