@@ -16,14 +16,15 @@ from shockpanel.sources.schemas import SCHEMAS, YEAR_COLUMNS
 from shockpanel.sources.tables import stored_table
 
 PREAMBLE_LINES = 3
-#: Text columns of a sheet and the header names that they can have, the preferred one first.
+#: Text columns of a sheet by their header name, and other names that a header can have.
 SHEET_HEADERS = {
-    "country_name": ["Country Name", "Country"],
-    "country_code": ["Country Code"],
-    "indicator_name": ["Indicator Name"],
-    "indicator_code": ["Indicator Code"],
+    "country_name": "Country Name",
+    "country_code": "Country Code",
+    "indicator_name": "Indicator Name",
+    "indicator_code": "Indicator Code",
 }
-REQUIRED = ["country_name", "country_code"]
+HEADER_ALIASES = {"Country": "Country Name"}
+REQUIRED_HEADERS = ["Country Name", "Country Code"]
 # A cell with the comma before it: quoted, with inner quotes doubled, or plain.
 _CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -55,30 +56,33 @@ def sheet_records(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     covered may differ between files. Empty cells, and yearly cells that hold no number, are NULL.
     A file is one row and its lines are spread over the tasks with it.
     """
-    lines = F.split("content", "\r\n|\n|\r")
-    header = F.transform(_cells(F.get(lines, F.lit(PREAMBLE_LINES))), lambda name: strip_space(name))
-    files = exports.select("file_name", "sheet", lines.alias("lines"), F.coalesce(header, F.array().cast("array<string>")).alias("header"))
-
-    def place(names: list[str]) -> Column:
-        return F.coalesce(*[F.nullif(F.array_position("header", F.lit(n)), F.lit(0)) for n in names])
-
-    headers = {**SHEET_HEADERS, **{c: [c[1:]] for c in YEAR_COLUMNS}}
-    placed = files.select("file_name", "sheet", "lines", F.struct(*[place(names).alias(c) for c, names in headers.items()]).alias("place"))
-    missing = F.array_compact(F.array(*[F.when(F.col(f"place.{c}").isNull(), F.lit(SHEET_HEADERS[c][0])) for c in REQUIRED]))
-    judged = placed.withColumn("missing_columns", missing)
-    rejected = judged.where(F.size("missing_columns") > 0).select("file_name", "sheet", "missing_columns")
-
+    def texts(values: list[str]) -> Column:
+        return F.array(*map(F.lit, values))
+
+    def common_name(header: Column) -> Column:
+        name = strip_space(header)
+        return F.coalesce(*[F.when(name == alias, F.lit(known)) for alias, known in HEADER_ALIASES.items()], name)
+
+    # Each step refers to the one before it once, which keeps the plan small.
+    wanted = {**SHEET_HEADERS, **{c: c[1:] for c in YEAR_COLUMNS}}
+    files = exports.select("file_name", "sheet", F.split("content", "\r\n|\n|\r").alias("lines"))
+    header = F.transform(_cells(F.coalesce(F.get("lines", F.lit(PREAMBLE_LINES)), F.lit(""))), common_name)
+    files = files.withColumn("header", header)
+    missing = F.filter(texts(REQUIRED_HEADERS), lambda name: ~F.array_contains("header", name))
+    rejected = files.select("file_name", "sheet", missing.alias("missing_columns")).where(F.size("missing_columns") > 0)
+
+    places = F.transform(texts(list(wanted.values())), lambda name: F.array_position("header", name).cast("int") - 1)
     body = F.slice("lines", PREAMBLE_LINES + 2, F.greatest(F.size("lines"), F.lit(1)))
-    records = judged.where(F.size("missing_columns") == 0).select("file_name", "sheet", "place", F.explode(body).alias("line"))
-    cells = records.where(F.col("line").rlike(r"\S")).select("file_name", "sheet", "place", _cells(F.col("line")).alias("cells"))
-
-    def cell(column: str) -> Column:
-        return F.get("cells", (F.col(f"place.{column}") - 1).cast("int"))
-
-    return cells.select(
+    records = files.select("file_name", "sheet", places.alias("places"), F.explode(body).alias("line"))
+    complete = F.expr(" AND ".join(f"places[{list(wanted.values()).index(name)}] >= 0" for name in REQUIRED_HEADERS))
+    parsed = records.where(complete & F.col("line").rlike(r"\S")).withColumn("cells", _cells(F.col("line")))
+    values = F.transform("places", lambda place: F.when(place >= 0, F.get("cells", place)))
+    found = parsed.select("file_name", "sheet", values.alias("values"))
+    cells = {c: F.col("values")[i] for i, c in enumerate(wanted)}
+    return found.select(
         "file_name", "sheet",
-        *[F.nullif(cell(c), F.lit("")).alias(c) for c in SHEET_HEADERS],
-        *[F.when(cell(c).rlike(_NUMBER), F.trim(cell(c)).try_cast("double")).alias(c) for c in YEAR_COLUMNS],
+        *[F.when(cells[c] != "", cells[c]).alias(c) for c in SHEET_HEADERS],
+        *[F.when(cells[c].rlike(_NUMBER), F.trim(cells[c]).try_cast("double")).alias(c) for c in YEAR_COLUMNS],
         F.lit(None).cast("string").alias("unnamed_66"),
     ), rejected
 
