@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shockpanel.session import new_run_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank", partition_by: list[str] | None = None) -> DataFrame:
     """The first ``k`` rows by ``order`` (per ``partition_by`` group), numbered 1..k in ``rank_col``."""
@@ -32,5 +34,16 @@ def page(df: DataFrame, order: list[Column], page_no: int, size: int = 10, row_c
 
 
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row of a small (already aggregated) table 1..n by ``order``."""
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    """Number every row 1..n by ``order`` without gathering the rows in one task.
+
+    Spark sorts the rows into ranges. Each range is numbered by itself and moved up by the rows of
+    the ranges before it, of which only the counts are summed in sequence. The sorted rows are
+    written to the shared folder first, so that both steps see the same ranges.
+    """
+    stored = new_run_dir(df.sparkSession, "ranking")
+    df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(stored)
+    # The upper bits of the id number the range, the lower 33 bits the row in it.
+    rows = df.sparkSession.read.parquet(stored).withColumns({"_range": F.shiftright("_place", 33), "_row": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    before = F.sum("count").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = rows.groupBy("_range").count().select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    return rows.join(ranges, "_range").withColumn(rank_col, F.col("_before") + F.col("_row") + 1).select(*df.columns, rank_col)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shockpanel.functions import sql
@@ -80,6 +80,8 @@ def clean(daily: DataFrame, groups: DataFrame, sparse: list[str] | None = None,
         sparse = sparse_measures(joined)
     required = [c for c in CLEAN_COLUMNS if c not in sparse]
     complete = drop_null_any(joined, required)
+    # Area-days hardly repeat, so sorting them before the shuffle as well would save nothing.
+    complete = complete.repartition("location_code", "date")
     first = first_per_key(complete, ["location_code", "date"], ORDER_COL, [*required, ORDER_COL])
     out = [
         f"CAST(NULL AS DOUBLE) AS {c}" if c in sparse else (f"{sql.parse_ymd('date')} AS date" if c == "date" else c)
@@ -164,12 +166,9 @@ def case_share(groups_monthly: DataFrame) -> DataFrame:
 def mortality(groups_monthly: DataFrame, excluded_group: str = MORTALITY_EXCLUDED_GROUP,
               excluded_year: int = MORTALITY_EXCLUDED_YEAR) -> DataFrame:
     """100 * deaths / cases per group and month (0/0 is 0), without the excluded group's first month of the year."""
-    first_month = (
-        groups_monthly.where((F.col("group_name") == excluded_group) & (F.col("year") == excluded_year))
-        .groupBy("group_name", "year")
-        .agg(F.min("month").alias("month"))
-    )
-    kept = groups_monthly.join(F.broadcast(first_month), ["group_name", "year", "month"], "left_anti")
+    first = F.min("month").over(Window.partitionBy("group_name", "year"))
+    excluded = F.col("group_name").eqNullSafe(excluded_group) & (F.col("year") == excluded_year) & (F.col("month") == F.col("_first"))
+    kept = groups_monthly.withColumn("_first", first).where(~excluded)
     rate = (
         f"CASE WHEN total_cases = 0 AND total_deaths = 0 THEN 0.0D "
         f"ELSE {sql.div('total_deaths', 'total_cases')} * 100.0D END"
@@ -253,7 +252,7 @@ def upsert(target: DataFrame | None, updates: DataFrame, columns: list[str] | No
         place = updates.schema[ORDER_COL].dataType.simpleString()
         current = target.selectExpr(*keep, f"struct(0 AS turn, CAST(NULL AS {place}) AS place) AS _order")
         batch = current.unionByName(batch)
-    return last_per_key(batch, ["location_code", "date"], "_order", keep)
+    return last_per_key(batch.repartition("location_code", "date"), ["location_code", "date"], "_order", keep)
 
 
 def monthly_new_cases(upserted: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:

@@ -25,6 +25,8 @@ from shockpanel.operators.windows import (
     rolling_stddev_sql,
 )
 from shockpanel.session import new_run_dir
+from shockpanel.sources.files import read_yearly_csv, write_partitioned
+from shockpanel.sources.schemas import SCHEMAS
 from shockpanel.sources.tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -178,16 +180,20 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features(_quotes(spark, tables_dir), read_table(spark, tables_dir, "fx_baselines"))
 
 
-def fx_quotes_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         replace: bool = False) -> DataFrame:
-    """One row per ticker and day.  With ``out_dir`` the table is written partitioned by year
-    (``replace=True`` swaps in only the years it holds, so a rerun yields the same table) and
-    the quarantined rows next to it."""
-    table, bad = ingest_quotes(read_table(spark, tables_dir, "fx_quotes"))
+def fx_quotes_ingest_job(spark: SparkSession, tables_dir: str, source_paths: list[str] | None = None,
+                         out_dir: str | None = None, replace: bool = False) -> DataFrame:
+    """One row per ticker and day, from the yearly CSV files ``source_paths`` or else the ``fx_quotes`` table.
+
+    The table is written to ``out_dir/table`` partitioned by year (``replace=True`` swaps in only the
+    years it holds, so a rerun yields the same table) and the quarantined rows next to it.
+    """
+    if source_paths is None:
+        quotes = read_table(spark, tables_dir, "fx_quotes")
+    else:
+        quotes = read_yearly_csv(spark, source_paths, SCHEMAS["fx_quotes"], file_column="source_file")
+    table, bad = ingest_quotes(quotes)
     out_dir = out_dir or new_run_dir(spark, "fx_quotes_ingest")
-    writer = table.withColumn("year", F.year("date")).write.partitionBy("year")
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") if replace else writer.mode("errorifexists")
-    writer.parquet(f"{out_dir}/table")
+    write_partitioned(table.withColumn("year", F.year("date")), f"{out_dir}/table", ["year"], replace)
     bad.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/table").select(*QUOTE_COLUMNS)
 

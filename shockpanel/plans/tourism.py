@@ -18,6 +18,7 @@ from shockpanel.functions.text import first_upper_rest_lower, strip_space
 from shockpanel.operators.aggregates import sum_or_zero
 from shockpanel.operators.cleaning import drop_null_any, surplus_duplicates
 from shockpanel.operators.joins import attach_iso3, join_latest_group
+from shockpanel.sources.files import write_partitioned
 from shockpanel.sources.schemas import SCHEMAS
 from shockpanel.session import new_run_dir
 from shockpanel.sources.tables import read_table
@@ -144,7 +145,8 @@ def dated_totals(arrivals: DataFrame, keys: list[str]) -> DataFrame:
     per_text = arrivals.groupBy(*keys, "arrival_date").agg(
         F.expr("sum(quantity) AS quantity"), F.expr("count(1) AS n")
     )
-    return with_arrival_ts(per_text).where(F.col("ts").isNotNull())
+    # As the date depends on the row count, Spark cannot move its parsing and filters below the totals.
+    return per_text.withColumn("ts", F.when(F.col("n") > 0, parse_ymd_hms("arrival_date"))).where(F.col("ts").isNotNull())
 
 
 def continent_monthly(arrivals: DataFrame, window: tuple[str, str] = CONTINENT_WINDOW) -> DataFrame:
@@ -307,16 +309,6 @@ def tourism_arrivals_ingest_job(spark: SparkSession, tables_dir: str, out_dir: s
     return spark.read.parquet(f"{out_dir}/table").select(*INGEST_COLUMNS)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], replace: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition_cols``; ``replace`` swaps in only the partitions it holds."""
-    writer = df.write.partitionBy(*partition_cols)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("errorifexists")
-    writer.parquet(path)
-
-
 def tourism_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arrival reports of grouped countries, complete, distinct and dated, tagged with the group.
 

@@ -43,20 +43,36 @@ def read_legacy_csv(spark: SparkSession, path: str, schema: StructType, multilin
     return text.select(*cells)
 
 
-def read_yearly_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+def read_yearly_csv(spark: SparkSession, paths: list[str], schema: StructType, file_column: str | None = None) -> DataFrame:
     """Several yearly files as one table, matched by column name, not position.
 
     Each file is read as text under its own header, so that undeclared columns keep their
     place; the declared ones are then selected and cast by name, and the files are stacked.
+    ``file_column`` names a declared column that takes the file's name.
     """
     frames = []
     for path in paths:
         header = spark.read.option("header", True).csv(path).columns
         text = read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]))
-        frames.append(text.select(*[text[f"`{f.name}`"].try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in header]))
+        cells = [text[f"`{f.name}`"].try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in header and f.name != file_column]
+        frames.append(text.select(*cells, *([F.col("_metadata.file_name").alias(file_column)] if file_column else [])))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).select(*schema.fieldNames())
 
 
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], replace: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition_cols``; ``replace`` swaps in only the partitions it holds.
+
+    Rows are brought together by partition first, so the number of files follows from the size of a
+    partition and not from the number of tasks; Spark splits a partition too large for one task.
+    """
+    writer = df.hint("rebalance", *[F.col(c) for c in partition_cols]).write.partitionBy(*partition_cols)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Publish ``df`` as CSV with a header row, replacing what was published at ``path`` before.
 

@@ -136,3 +136,27 @@ def test_command_line_lists_and_runs(scratch, capsys):
     out = os.path.join(scratch, "trend")
     assert main(["run", "transport_world_trend", os.path.join(data_root(), "sf0.001"), out]) == 0
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_quotes_ingest_from_yearly_files(spark, scratch):
+    from shockpanel.plans import fx
+
+    paths = [os.path.join(scratch, name) for name in ("2019.csv", "2020.csv")]
+    with open(paths[0], "w") as file:
+        file.write("quote_date,dividends,ticker,open,high,low,close,adj_close,volume\n2019-12-31,9,ABC=X,1,2,0.5,1.5,1.4,0\n2020-01-01,9,ABC=X,1,2,0.5,1.5,7.0,0\n")
+    with open(paths[1], "w") as file:
+        file.write("ticker,adj_close,quote_date,close,open,high,low,volume\nABC=X,2.4,2020-01-01,2.5,2,3,1.5,0\nABC=X,1,soon,1,1,1,1,0\n")
+    out = os.path.join(scratch, "quotes")
+    for _ in range(2):
+        loaded = fx.fx_quotes_ingest_job(spark, "", paths, out, replace=True)
+        rows = loaded.select(F.col("date").cast("string"), "currency", "adj_close", "source_file").collect()
+        assert sorted(map(tuple, rows)) == [("2019-12-31", "ABC", 1.4, "2019.csv"), ("2020-01-01", "ABC", 7.0, "2019.csv")]
+    assert [r.quote_date for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["soon"]
+
+
+def test_ranks_across_sorted_ranges(spark):
+    from shockpanel.operators.ranking import rank_rows
+
+    rows = spark.range(1000).select(F.pmod(F.hash("id"), F.lit(7)).alias("v"), "id")
+    ranked = rank_rows(rows, [F.col("v").desc(), F.col("id").asc()]).collect()
+    assert [r["rank"] for r in sorted(ranked, key=lambda r: (-r.v, r.id))] == list(range(1, 1001))
