@@ -36,7 +36,7 @@ LETTER_WORDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]
 _tables = {"powers": np.ones(1, np.uint64), "inverses": np.ones(1, np.uint64)}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse."""
     if len(_tables["powers"]) < n:
         size = max(n, GROUP_BYTES + 1)
@@ -109,10 +109,10 @@ def words(texts: pa.Array, separators: np.ndarray = SPACE_SEPARATED) -> Iterator
         begins[edges] = inside[edges]
         stops[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        powers, inverses = _powers(len(data) + 1)
+        up, down = powers(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((FOLD_ASCII[data].astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
+        np.cumsum((FOLD_ASCII[data].astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+        hashes = mix((sums[ends] - sums[starts]) * down[starts])
         yield Words(row, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
