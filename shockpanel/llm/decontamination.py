@@ -29,7 +29,7 @@ TABLE_BITS = 22
 def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row, width, hashes = [], [], []
-        for found in words(pc.utf8_lower(batch.column(1)), LETTER_WORDS):
+        for found in words(pc.utf8_lower(batch.column(1)), LETTER_WORDS, characters=True):
             counts = np.diff(found.first)
             for size in np.unique(np.minimum(counts[counts > 0], SHINGLE_WORDS)):
                 values, first = shingles(found, int(size), short=False)
@@ -48,7 +48,7 @@ def _sift(table: np.ndarray, sketches: np.ndarray, widths: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, hashes = [], []
-            for found in words(pc.utf8_lower(batch.column(1)), LETTER_WORDS):
+            for found in words(pc.utf8_lower(batch.column(1)), LETTER_WORDS, characters=True):
                 for size in widths:
                     values, first = shingles(found, size, short=False)
                     bits = (values & mask).astype(np.int64)

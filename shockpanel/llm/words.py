@@ -8,8 +8,10 @@ the word from ``s`` to ``e`` has the hash ``(S[e] - S[s]) * r^-s``, the same whe
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ SPACE_SEPARATED[[0x20, *range(0x09, 0x0E)]] = True
 LETTER_WORDS = np.ones(256, dtype=bool)
 LETTER_WORDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
+#: How the Unicode names of characters begin whose scripts put no spaces between words.
+UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI ", "THAI", "LAO", "KHMER", "MYANMAR", "TAI ", "NEW TAI", "JAVANESE", "BALINESE")
+_LETTER, _SEPARATOR, _OWN_WORD = range(3)
+
 _tables = {"powers": np.ones(1, np.uint64), "inverses": np.ones(1, np.uint64)}
 
 
@@ -54,6 +60,40 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point up to the last ideograph: part of a word, a separator, or a word of its own."""
+    kinds = np.full(0x34000, _LETTER, np.uint8)
+    for code in range(0x80, len(kinds)):
+        char = chr(code)
+        if unicodedata.category(char)[0] in "ZPS" or code < 0xA0 or code in (0x200B, 0xFEFF):
+            kinds[code] = _SEPARATOR
+        elif unicodedata.name(char, "").startswith(UNSPACED):
+            kinds[code] = _OWN_WORD
+    return kinds
+
+
+def _heed_characters(data: np.ndarray, inside: np.ndarray, cuts: np.ndarray) -> None:
+    """Take non-ASCII separators out of ``inside``, and mark in ``cuts`` where characters that are words begin and end."""
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return
+    first = data[lead].astype(np.int64)
+    length = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> length)
+    for step in range(1, 4):
+        more = data[np.minimum(lead + step, len(data) - 1)] & 0x3F
+        code = np.where(length > step, code << 6 | more, code)
+    kinds = _character_kinds()
+    kind = np.where(code < len(kinds), kinds[np.minimum(code, len(kinds) - 1)], _LETTER)
+    for step in range(4):
+        at = lead[(kind == _SEPARATOR) & (length > step)] + step
+        inside[at[at < len(data)]] = False
+    own = kind == _OWN_WORD
+    cuts[lead[own]] = True
+    cuts[np.minimum(lead[own] + length[own], len(data))] = True
+
+
 @dataclass
 class Words:
     """The words of a group of consecutive texts.
@@ -98,13 +138,19 @@ def groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = end
 
 
-def words(texts: pa.Array, separators: np.ndarray = SPACE_SEPARATED) -> Iterator[Words]:
-    """Hash every word of every text, ignoring the case of A-Z. A null text has no words."""
+def words(texts: pa.Array, separators: np.ndarray = SPACE_SEPARATED, characters: bool = False) -> Iterator[Words]:
+    """Hash every word of every text, ignoring the case of A-Z. A null text has no words.
+
+    With ``characters``, non-ASCII spaces, punctuation and symbols separate words too, and each
+    character of a script written without spaces is a word.
+    """
     for row, data, offsets in groups(texts):
-        inside = ~separators[data]
+        inside, cuts = ~separators[data], np.zeros(len(data) + 1, dtype=bool)
+        if characters:
+            _heed_characters(data, inside, cuts)
         begins, stops = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        stops[:-1] &= ~inside[1:]
+        begins[1:] &= ~inside[:-1] | cuts[1:-1]
+        stops[:-1] &= ~inside[1:] | cuts[1:-1]
         edges = offsets[(offsets > 0) & (offsets < len(data))]  # a word never runs on into the next text
         begins[edges] = inside[edges]
         stops[edges - 1] = inside[edges - 1]
