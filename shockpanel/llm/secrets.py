@@ -1,6 +1,7 @@
 """Secrets in texts: strings that look random, less those that a random forest knows to be harmless.
 
-A pattern finds long strings with a digit. Checksums, identifiers and card numbers look alike, so a
+A pattern finds long strings with a digit, and any string of six characters or more that is assigned
+to a credential word or follows ``Bearer``. Checksums, identifiers and card numbers look alike, so a
 forest trained on labelled findings decides from the string's length and character changes, from how
 much of it dictionary words cover, and from the path and the words around it. All steps are DataFrame
 expressions or Spark's own forest.
@@ -16,8 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEAST_LENGTH = 16
-_SIGNS = "A-Za-z0-9_+/=-"
-CANDIDATE = rf"(?<![{_SIGNS}])(?=[A-Za-z_+/=-]*+[0-9])[{_SIGNS}]{{{LEAST_LENGTH},}}+"
+_SIGNS = "A-Za-z0-9_+/-"
+_RANDOM = rf"(?<![{_SIGNS}])(?=[A-Za-z_+/-]*+[0-9])[{_SIGNS}]{{{LEAST_LENGTH},}}+(?:={{1,2}}(?![{_SIGNS}=]))?+"
+#: The first look behind is cheap and seldom true.
+_ASSIGNED = (
+    r"""(?<=[=:]["' ]{0,2})(?<=(?i:token|secret|passw|pwd|key|auth|credential)[\w.-]{0,12}["']?\s{0,3}[=:]{1,2}["' ]{0,2})"""
+    r"""(?!(?i:bearer|basic)\s)[^\s"'<>,;=:][^\s"'<>,;]{5,}+"""
+)
+_BEARER = r"(?<=\s)(?<=(?i:bearer|authorization: basic)\s)[A-Za-z0-9._~+/-]{6,}+=*+"
+CANDIDATE = f"{_ASSIGNED}|{_BEARER}|{_RANDOM}"
 CONTEXT = 48
 #: At most this many labelled findings train the forest, those with the smallest hash.
 LABELLED_FINDINGS = 20_000
@@ -50,7 +58,8 @@ def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     cut = found.select("key", "path", values.alias("values"), between.alias("between"))
     each = cut.select("key", "path", "values", "between", F.posexplode("values").alias("i", "value"))
     skipped = "aggregate(slice(between, 1, i + 1), 0L, (s, x) -> s + x.n) + aggregate(slice(values, 1, i), 0L, (s, x) -> s + length(x))"
-    return each.select("key", "path", F.expr(skipped).alias("start"), "value", F.expr("between[i].end").alias("before"), F.expr("between[i + 1].begin").alias("after"))
+    before = f"right(concat(if(i > 0, values[i - 1], ''), between[i].end), {CONTEXT})"  # a long name may be a candidate itself
+    return each.select("key", "path", F.expr(skipped).alias("start"), "value", F.expr(before).alias("before"), F.expr("between[i + 1].begin").alias("after"))
 
 
 def common_words(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -111,3 +111,18 @@ def test_secrets_are_told_from_checksums(spark):
     assert {r.key for r in find_secrets(candidates.where("key >= 40"), words, model).collect()} == set(range(41, 80, 2))
     assert learn_secrets(candidates.limit(0).withColumn("secret", F.lit(1)), words) is None
     assert find_secrets(candidates, words, None).count() == 80
+
+
+def test_secrets_of_common_forms_are_candidates(spark):
+    # All credentials here are made up for the test.
+    wanted = {
+        "export API_KEY=": "9f8b7c6d5e4f3a2b1c0d",
+        "MY_SERVICE_API_KEY_2=": "QmFzZTY0IHBhZGRlZCB2YWx1ZTE=",
+        "Authorization: Bearer ": "abc123def456ghi789",
+        "password: '": "p&ss!w",
+        "secret_key = ": "qWeRtZuIoPaSdFgHjK",
+    }
+    texts = [f"first line\n{before}{value}\nlast line" for before, value in wanted.items()]
+    docs = spark.createDataFrame([(i, t, "a.sh") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.key, r.start, r.value) for r in secret_candidates(docs).collect()}
+    assert found >= {(i, texts[i].index(value), value) for i, value in enumerate(wanted.values())}
