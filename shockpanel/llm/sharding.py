@@ -1,7 +1,8 @@
 """Shards that all hold the same mixture of sources.
 
 Rows are put in a seeded random order within each source and get the fraction of the source that
-lies before them. In the order of these fractions every stretch of rows holds each source in
+lies before them, moved on by a random part of one row, so that small sources spread over all
+shards instead of meeting in the middle. In the order of these fractions every stretch of rows holds each source in
 proportion, so cutting that order into equal parts gives shards with the mixture of the whole.
 """
 
@@ -25,7 +26,7 @@ def interleaved_shards(docs: DataFrame, shards: int, source: str = "source", key
     total = docs.count()
     buckets = buckets_for(total)
     ranked = with_positions(rows, F.floor(F.col("_draw") * buckets), ["_draw", key, "_row"], ["_source"], "_rank", "_of")
-    fraction = (F.col("_rank") + 0.5) / F.col("_of")
+    fraction = (F.col("_rank") + unit_hash("_source", seed=seed)) / F.col("_of")
     ordered = with_positions(ranked.withColumn("_fraction", fraction), F.floor(F.col("_fraction") * buckets), ["_fraction", "_source", key, "_row"], [], "_position")
     shard = F.floor(F.col("_position") * shards / F.lit(max(total, 1)))
     first = F.ceil(F.col("shard") * F.lit(total) / F.lit(shards))

@@ -29,6 +29,13 @@ def test_shards_match_the_mixture(spark):
     assert interleaved_shards(spark.createDataFrame([], "doc_id long, source string"), 16).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    rows = [(i, "large" if i % 3 else f"host {i}") for i in range(6000)]
+    placed = interleaved_shards(spark.createDataFrame(rows, "doc_id long, source string"), 16)
+    large = Counter(r.shard for r in placed.where("source = 'large'").collect())
+    assert all(abs(large[shard] - 250) < 50 for shard in range(16))
+
+
 def test_packs_hold_every_length_once():
     histogram = {n: 1 + n % 5 for n in range(1, 1025)}
     patterns = pack_lengths(histogram, 1024)
