@@ -1,4 +1,4 @@
-"""Benchmark items found inside long documents by a size-partitioned MinHash containment search.
+"""Benchmark items found inside long documents by an exact prefix filter.
 
 An item is the set of its five-word shingles. A document that contains at least the share ``t`` of
 ``n`` shingles misses at most ``(1 - t) * n`` of them, so one more than that many shingles of the
