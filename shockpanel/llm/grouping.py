@@ -19,7 +19,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch.column(k).to_numpy() for k in range(keys)]
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)]
         begins = np.zeros(batch.num_rows, dtype=bool)
         for column in columns:
             begins[1:] |= column[1:] != column[:-1]
