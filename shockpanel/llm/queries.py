@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shockpanel.llm.centroids import cluster_vectors
 from shockpanel.llm.decontamination import contained_items
 from shockpanel.llm.exact import exact_duplicates
 from shockpanel.llm.jaccard import similar_components
@@ -14,6 +15,7 @@ from shockpanel.llm.language import learn_languages, with_language
 from shockpanel.llm.packing import packed_sequences
 from shockpanel.llm.quality import learn_evidence, quality_posteriors
 from shockpanel.llm.sharding import interleaved_shards
+from shockpanel.llm.simhash import close_documents
 from shockpanel.llm.substring import repeated_passages
 from shockpanel.llm.urls import url_verdicts
 
@@ -90,3 +92,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learn_evidence(docs, _table(spark, tables_dir, "labels"), ["quality", "toxic"])
     found = quality_posteriors(docs, model)
     return found.withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its cluster of 16, its squared distance, and what identifies the clustering."""
+    found, clusters = cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    whole = clusters.agg(F.sum("inertia").alias("inertia"))
+    named = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256")).join(F.broadcast(whole))
+    return found.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def close_fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, with the smallest id that chains of close fingerprints lead to."""
+    return close_documents(_table(spark, tables_dir, "documents"))
