@@ -74,6 +74,7 @@ def masks_for(count: int, distance: int) -> list[int]:
 
 def spanning_links(bits: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Index pairs of close fingerprints that connect whatever all close pairs connect."""
+    bits = bits.view(np.uint64)  # of a signed number, the bits of its absolute value would be counted
     component, links = np.arange(len(bits)), []
     for i in range(len(bits) - 1):
         close = i + 1 + np.flatnonzero(np.bitwise_count(bits[i + 1 :] ^ bits[i]) <= distance)

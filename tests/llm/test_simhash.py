@@ -26,7 +26,7 @@ def components(bits: list[int], distance: int) -> list[int]:
         changed = False
         for i, a in enumerate(bits):
             for j, b in enumerate(bits):
-                if lowest[j] > lowest[i] and (a ^ b).bit_count() <= distance:
+                if lowest[j] > lowest[i] and ((a ^ b) % (1 << 64)).bit_count() <= distance:
                     lowest[j], changed = lowest[i], True
     return lowest
 
@@ -63,15 +63,15 @@ def test_close_fingerprints_meet(spark, monkeypatch, tile):
     """A family whose members share most bits, chains of four-bit steps, and far ones."""
     monkeypatch.setattr(simhash, "TILE", tile)
     rng = random.Random(tile)
-    family = rng.getrandbits(63)
-    flip = lambda x, n: x ^ sum(1 << b for b in rng.sample(range(63), n))
-    bits = {flip(family, rng.randint(0, 5)) for _ in range(150)} | {rng.getrandbits(63) for _ in range(50)}
+    family = rng.getrandbits(64)
+    flip = lambda x, n: x ^ sum(1 << b for b in rng.sample(range(64), n))
+    bits = {flip(family, rng.randint(0, 5)) for _ in range(150)} | {rng.getrandbits(64) for _ in range(50)}
     for _ in range(20):
-        last = rng.getrandbits(63)
+        last = rng.getrandbits(64)
         for _ in range(4):
             bits.add(last)
             last = flip(last, rng.choice([3, 4, 5]))
-    bits = sorted(bits)
+    bits = sorted(b - (1 << 64) if b >> 63 else b for b in bits)  # as Spark stores them
     found = {r.node: r.component for r in close_fingerprints(spark.createDataFrame([(b,) for b in bits], "_bits long"), 4).collect()}
     assert {b: found.get(b, b) for b in bits} == {b: bits[low] for b, low in zip(bits, components(bits, 4))}
 
