@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from shockpanel.operators.profiling import null_counts, null_shares, one_row
 from shockpanel.sources.schemas import EPIDEMIC_MEASURES, SCHEMAS
 from shockpanel.session import new_run_dir
 from shockpanel.sources.tables import ORDER_COL, read_table
+from shockpanel.sources.versions import current_rows, replace_rows
 
 RAW_COLUMNS = SCHEMAS["epidemic_daily"].fieldNames()
 COUNTS = ["total_cases", "new_cases", "total_deaths", "new_deaths"]
@@ -360,32 +360,24 @@ def table_null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def epidemic_daily_upsert_job(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge the daily reports into the area-day table under ``target_dir``, and return it.
 
-    Every run writes a new ``version=N`` of the table beside the one it read, so a stopped run
-    leaves the last complete version as it was; owners remove old versions when no reader needs
-    them.  Quarantined rows lie beside each version.  ``target_dir`` is a fresh folder under the
-    shared folder by default.
+    The table is kept by month, and only the months that the reports fall in are read and written. A
+    stopped run leaves it as it was. Reports without a real date are added once to the quarantined ones
+    beside it. ``target_dir`` is a fresh folder under the shared folder by default.
     """
     daily = _daily(spark, tables_dir)
     target_dir = target_dir or new_run_dir(spark, "epidemic_daily_upsert")
-    version, target = latest_version(spark, f"{target_dir}/table")
-    merged = upsert(target, daily)
-    _, bad = split_dated(daily)
-    bad.drop(ORDER_COL).write.mode("overwrite").parquet(f"{target_dir}/quarantine/version={version + 1}")
-    merged.write.mode("overwrite").parquet(f"{target_dir}/table/version={version + 1}")
-    return spark.read.parquet(f"{target_dir}/table/version={version + 1}")
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame | None]:
-    """Number and rows of the newest complete version under ``table_dir``; (0, None) if there is none."""
-    try:
-        marks = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "_SUCCESS")
-        done = [int(r[0]) for r in marks.load(f"{table_dir}/version=*/_SUCCESS").select(F.regexp_extract("path", "version=([0-9]+)/", 1)).collect()]
-    except AnalysisException:
-        done = []
-    if not done:
-        return 0, None
-    return max(done), spark.read.parquet(f"{table_dir}/version={max(done)}")
-
+    table_dir, quarantine_dir = f"{target_dir}/table", f"{target_dir}/quarantine"
+    good, bad = split_dated(daily)
+    bad = bad.drop(ORDER_COL)
+    earlier = current_rows(spark, quarantine_dir)
+    replace_rows((bad if earlier is None else earlier.unionByName(bad)).distinct(), quarantine_dir)
+
+    month = F.date_format("parsed_date", "yyyy-MM")
+    months = [r.month for r in good.select(month.alias("month")).distinct().collect()]
+    target = current_rows(spark, table_dir)
+    merged = upsert(None if target is None else target.where(F.col("month").isin(months)), daily)
+    replace_rows(merged.withColumn("month", F.date_format("date", "yyyy-MM")), table_dir, "month", months)
+    return current_rows(spark, table_dir).select(*UPSERT_COLUMNS)
 
 
 def epidemic_wave_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from shockpanel.operators.joins import attach_iso3, latest_group_per_country
 from shockpanel.operators.profiling import table_profile
 from shockpanel.plans import epidemic, tourism, transport
 from shockpanel.session import new_run_dir
-from shockpanel.sources.files import read_csv, write_csv
+from shockpanel.sources.files import write_csv
 from shockpanel.sources.tables import read_table, stored_table
+from shockpanel.sources.versions import current_rows
 
 PROFILED_TABLES = [
     "country_codes", "country_groups", "country_aliases", "travel_restrictions", "traffic_sheets",
@@ -25,7 +26,6 @@ PROFILED_TABLES = [
     "fx_quotes", "unemployment_obs",
 ]
 COMPARED_YEARS = (2020, 2022)
-MAPPING_SCHEMA = "country string, group_name string"
 
 
 def table_profiles(spark: SparkSession, tables_dir: str, tables: list[str] = PROFILED_TABLES) -> DataFrame:
@@ -96,12 +96,12 @@ def table_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_group_mapping_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """The mapping, published as one CSV file with a header at ``out_path`` (replacing earlier
+    """The mapping, published as one CSV file with a header at ``out_path`` (in place of earlier
     output there; a fresh folder under the shared folder by default) and read back."""
     mapping = country_group_mapping(read_table(spark, tables_dir, "country_groups"))
     out_path = out_path or new_run_dir(spark, "country_group_mapping")
     write_csv(mapping, out_path, single_file=True)
-    return read_csv(spark, out_path, MAPPING_SCHEMA)
+    return current_rows(spark, out_path)
 
 
 def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:

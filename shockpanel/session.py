@@ -47,3 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/shockpanel-runs/{name}-{uuid.uuid4().hex}"
+
+
+def kept_dir(spark: SparkSession, name: str) -> str:
+    """A folder under the shared folder for a table that later runs read and bring up to date."""
+    return f"{shared_dir(spark)}/shockpanel-tables/{name}"

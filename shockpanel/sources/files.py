@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shockpanel.sources.versions import replace_rows
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8",
              multiline: bool = False) -> DataFrame:
@@ -73,16 +75,18 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
     writer.parquet(path)
 
 
+#: Outer white space is part of a value, and quotes are doubled.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Publish ``df`` as CSV with a header row, replacing what was published at ``path`` before.
+    """Publish ``df`` as CSV with a header row, in place of what was published at ``path`` before.
 
-    ``single_file`` gathers the rows into one part file; use it only for small reference
-    tables such as a country mapping.
+    The earlier files stay current until the new ones are complete. Read them with ``current_rows``,
+    or from ``current_folder`` with other programs. ``single_file`` gathers the rows into one part file;
+    use it only for small reference tables such as a country mapping.
     """
-    out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").option("header", True).option("escape", '"')
-    # Outer white space is part of a value.
-    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    replace_rows(df.coalesce(1) if single_file else df, path, format="csv", options=CSV_OPTIONS)
 
 
 def strip_headers(df: DataFrame) -> DataFrame:

@@ -33,14 +33,15 @@ def stored_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, ordered: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, ordered: bool = False, files: list[str] | None = None) -> DataFrame:
     """Scan table ``name`` with its declared columns and types, and every stored ``yYYYY`` column.
 
     Fails with the names of declared columns that the table lacks; yearly columns are optional.
     With ``ordered=True`` the result carries ``row_pos``, a struct that sorts in table order
-    (files by path, then rows by position within the file).
+    (files by path, then rows by position within the file).  ``files`` limits the scan to some of
+    the table's files.
     """
-    stored = stored_table(spark, tables_dir, name)
+    stored = spark.read.parquet(*files) if files else stored_table(spark, tables_dir, name)
     declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
     require_columns(stored, [c for c in declared if not YEAR_COLUMN.fullmatch(c) and c not in OPTIONAL_COLUMNS], name)
     years = {c: DoubleType() for c in stored.columns if YEAR_COLUMN.fullmatch(c)} if any(map(YEAR_COLUMN.fullmatch, declared)) else {}

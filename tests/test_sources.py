@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shockpanel.plans import epidemic, labour, overview, tourism
+from shockpanel.sources.versions import current_folder
 from shockpanel.sources.files import mapping_table, read_csv, read_legacy_csv, read_yearly_csv, strip_headers, write_csv
 from shockpanel.sources.schemas import SCHEMAS
 from shockpanel.sources.tables import read_table
@@ -45,8 +46,9 @@ def test_csv_publication_round_trip(spark, scratch):
     out = os.path.join(scratch, "mapping")
     write_csv(df, out, single_file=True)
     write_csv(df, out, single_file=True)
-    assert len(glob.glob(os.path.join(out, "part-*.csv"))) == 1
-    back = read_csv(spark, out, "country string, group_name string")
+    folder = current_folder(spark, out)
+    assert len(glob.glob(os.path.join(folder, "part-*.csv"))) == 1
+    back = read_csv(spark, folder, "country string, group_name string")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
@@ -63,7 +65,7 @@ def test_group_mapping_job_publishes_csv(spark, scratch):
     published = overview.country_group_mapping_job(spark, tables, out)
     expected = overview.country_group_mapping(read_table(spark, tables, "country_groups"))
     assert sorted(published.collect()) == sorted(expected.collect())
-    with open(glob.glob(os.path.join(out, "part-*.csv"))[0]) as fh:
+    with open(glob.glob(os.path.join(current_folder(spark, out), "part-*.csv"))[0]) as fh:
         assert fh.readline().strip() == "country,group_name"
 
 

@@ -12,6 +12,7 @@ from shockpanel.plans import epidemic, transport
 from shockpanel.sources.files import read_yearly_csv, write_csv
 from shockpanel.sources.schemas import SCHEMAS
 from shockpanel.sources.tables import stored_table
+from shockpanel.sources.versions import current_folder
 from tests.conftest import data_root
 
 SHEET = ["'air' AS sheet", "'Aland' AS country_name", "'ALA' AS country_code", "'Carried' AS indicator_name", "'X' AS indicator_code"]
@@ -48,7 +49,7 @@ def test_upsert_twice_gives_the_same_table(spark, scratch):
 def test_published_csv_keeps_outer_spaces(spark, scratch):
     path = os.path.join(scratch, "csv")
     write_csv(spark.createDataFrame([("Foo ", "a"), (" Foo", "b")], "country string, group_name string"), path)
-    assert {r.country for r in spark.read.option("header", True).csv(path).collect()} == {"Foo ", " Foo"}
+    assert {r.country for r in spark.read.option("header", True).csv(current_folder(spark, path)).collect()} == {"Foo ", " Foo"}
 
 
 def test_yearly_file_with_an_undeclared_column(spark, scratch):
