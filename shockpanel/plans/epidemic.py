@@ -10,6 +10,7 @@ lands whole in one task.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,9 +23,10 @@ from shockpanel.operators.cleaning import drop_null_any, duplicate_key_rows, fir
 from shockpanel.operators.joins import join_latest_group
 from shockpanel.operators.profiling import null_counts, null_shares, one_row
 from shockpanel.sources.schemas import EPIDEMIC_MEASURES, SCHEMAS
-from shockpanel.session import new_run_dir
-from shockpanel.sources.tables import ORDER_COL, read_table
-from shockpanel.sources.versions import current_rows, replace_rows
+from shockpanel.session import kept_dir, new_run_dir
+from shockpanel.sources.monthly import MONTH_COL, keep_by_month, short_digest, stored_files
+from shockpanel.sources.tables import ORDER_COL, read_table, table_path
+from shockpanel.sources.versions import current_rows, current_version, replace_rows
 
 RAW_COLUMNS = SCHEMAS["epidemic_daily"].fieldNames()
 COUNTS = ["total_cases", "new_cases", "total_deaths", "new_deaths"]
@@ -263,6 +265,49 @@ def monthly_new_cases(upserted: DataFrame, years: tuple[int, int] | None = None)
     return rows.groupBy("iso_code", "year", "month").agg(F.expr(f"{sql.sum_or_zero('new_cases')} AS new_cases"))
 
 
+# ---------------------------------------------------------------------------- kept roll-up
+
+def null_counts_by_month(daily: DataFrame, groups: DataFrame) -> dict[str, dict[str, int]]:
+    """For each stored month the rows of grouped countries and the NULLs of each measure among them."""
+    counted = join_groups(daily, groups).groupBy(MONTH_COL).agg(F.expr("count(1) AS row_count"), *[F.expr(f"count_if({c} IS NULL) AS {c}") for c in EPIDEMIC_MEASURES])
+    return {r[MONTH_COL]: {k: v for k, v in r.asDict().items() if k != MONTH_COL} for r in counted.collect()}
+
+
+def sparse_of(counts: dict[str, dict[str, int]], limit: float = SPARSE_LIMIT) -> list[str]:
+    """Measures whose NULL share over all months is ``limit`` or more."""
+    rows = sum(month["row_count"] for month in counts.values())
+    return [c for c in EPIDEMIC_MEASURES if rows and sum(month[c] for month in counts.values()) / rows >= limit]
+
+
+def keep_area_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-month figures of all reports, of which only months with new ones are cleaned and totalled again.
+
+    NULLs are counted per month and added up, because their share over all history decides which
+    measures are too sparse to keep. If that choice, the country groups or an earlier file changes,
+    all months are done again.
+    """
+    copy = keep_by_month(spark, tables_dir, "epidemic_daily", parse_ymd("date"))
+    daily, written = current_rows(spark, copy), current_version(spark, copy).written
+    groups = _groups(spark, tables_dir)
+    group_files = sorted(stored_files(spark, table_path(tables_dir, "country_groups")))
+    kept = kept_dir(spark, f"epidemic-area-months-{short_digest(copy)}")
+    version = current_version(spark, kept)
+    note = json.loads(version.note) if version else {}
+    months = written if note.get("groups") != group_files else {m: n for m, n in written.items() if note["written"].get(m) != n}
+    gone = [m for m in note.get("written", {}) if m not in written]
+    if note and not months and not gone:
+        return current_rows(spark, kept).drop(MONTH_COL)
+    counts = {m: c for m, c in note.get("counts", {}).items() if m in written and m not in months}
+    counts |= null_counts_by_month(daily.where(F.col(MONTH_COL).isin([*months])), groups)
+    sparse = sparse_of(counts)
+    if sparse != note.get("sparse"):
+        months = written
+    rows = area_monthly(clean(daily.where(F.col(MONTH_COL).isin([*months])), groups, sparse, keep_order=True))
+    note = {"groups": group_files, "written": written, "counts": counts, "sparse": sparse}
+    replace_rows(rows.withColumn(MONTH_COL, F.format_string("%04d-%02d", "year", "month")), kept, MONTH_COL, [*months, *gone], json.dumps(note))
+    return current_rows(spark, kept).drop(MONTH_COL)
+
+
 # ---------------------------------------------------------------------------- jobs over a table folder
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,7 +323,7 @@ def _clean(spark: SparkSession, tables_dir: str, keep_order: bool = False) -> Da
 
 
 def _group_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return group_monthly(area_monthly(_clean(spark, tables_dir, keep_order=True)))
+    return group_monthly(keep_area_months(spark, tables_dir))
 
 
 def epidemic_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -302,7 +347,7 @@ def epidemic_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def epidemic_area_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned epidemic reports rolled up per reporting area and month."""
-    return area_monthly(_clean(spark, tables_dir, keep_order=True))
+    return keep_area_months(spark, tables_dir)
 
 
 def epidemic_group_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +382,7 @@ def epidemic_period_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def epidemic_indicator_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations among monthly counts and country indicators across areas."""
-    return indicator_correlations(area_monthly(_clean(spark, tables_dir, keep_order=True)))
+    return indicator_correlations(keep_area_months(spark, tables_dir))
 
 
 def epidemic_sparse_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:

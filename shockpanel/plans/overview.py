@@ -106,7 +106,8 @@ def country_group_mapping_job(spark: SparkSession, tables_dir: str, out_path: st
 
 def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly arrivals per country code beside monthly new epidemic cases, 2020-2022."""
-    ingested = tourism.ingest(read_table(spark, tables_dir, "tourism_arrivals"))[0]
+    first, last = (f"{year}-{month}" for year, month in zip(COMPARED_YEARS, ("01", "12")))
+    ingested = tourism.ingest(tourism.arrivals_between(spark, tables_dir, first, last))[0]
     daily = read_table(spark, tables_dir, "epidemic_daily", ordered=True)
     upserted = epidemic.upsert(None, daily, ["iso_code", "new_cases"])
     return arrivals_vs_cases(ingested, upserted)
@@ -115,7 +116,7 @@ def arrivals_vs_cases_monthly_job(spark: SparkSession, tables_dir: str) -> DataF
 def country_shock_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country code: air traffic decline, 2019-2020 change in arrivals, 2020 deaths per million."""
     impact = transport.transport_country_impact_job(spark, tables_dir)
-    arrivals = read_table(spark, tables_dir, "tourism_arrivals")
+    arrivals = tourism.arrivals_between(spark, tables_dir, "2019-01", "2020-12")
     aliases = read_table(spark, tables_dir, "country_aliases")
     daily = read_table(spark, tables_dir, "epidemic_daily", ordered=True)
     upserted = epidemic.upsert(None, daily, ["iso_code", "new_deaths", "population"])

@@ -19,9 +19,11 @@ from shockpanel.operators.aggregates import sum_or_zero
 from shockpanel.operators.cleaning import drop_null_any, surplus_duplicates
 from shockpanel.operators.joins import attach_iso3, join_latest_group
 from shockpanel.sources.files import write_partitioned
+from shockpanel.sources.monthly import MONTH_COL, keep_by_month
 from shockpanel.sources.schemas import SCHEMAS
 from shockpanel.session import new_run_dir
 from shockpanel.sources.tables import read_table
+from shockpanel.sources.versions import current_rows
 
 RAW_COLUMNS = SCHEMAS["tourism_arrivals"].fieldNames()
 INGEST_COLUMNS = [
@@ -279,6 +281,15 @@ def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tourism_arrivals")
 
 
+def arrivals_between(spark: SparkSession, tables_dir: str, first: str, last: str) -> DataFrame:
+    """Raw reports, repeats included, of the arrival months ``first`` to ``last`` ('2020-03').
+
+    They come from the copy by month, whose other months are not read.
+    """
+    copy = keep_by_month(spark, tables_dir, "tourism_arrivals", parse_ymd_hms("arrival_date"))
+    return current_rows(spark, copy).where(F.col(MONTH_COL).between(first, last)).select(*RAW_COLUMNS)
+
+
 def _aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "country_aliases")
 
@@ -344,7 +355,8 @@ def tourism_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tourism_continent_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly arrivals per continent code from June 2019 to December 2021, labelled."""
-    return continent_monthly(_arrivals(spark, tables_dir))
+    first, last = (moment[:7] for moment in CONTINENT_WINDOW)
+    return continent_monthly(arrivals_between(spark, tables_dir, first, last))
 
 
 def tourism_country_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +371,7 @@ def tourism_mode_yearly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tourism_mode_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sea and air arrivals per country from March to December 2020."""
-    return mode_monthly(_arrivals(spark, tables_dir), _aliases(spark, tables_dir))
+    return mode_monthly(arrivals_between(spark, tables_dir, "2020-03", "2020-12"), _aliases(spark, tables_dir))
 
 
 def arrivals_year_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
