@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shockpanel.plans import epidemic, fx, health, labour, overview, tourism, transport
+from shockpanel.plans import epidemic, fx, health, labour, overview, panel, quote_files, raw_files, tourism, transport
 from shockpanel.session import build_session
 
-MODULES = [transport, epidemic, health, tourism, fx, labour, overview]
+MODULES = [transport, epidemic, health, tourism, fx, labour, overview, panel, quote_files, raw_files]
 
 
 def available_jobs() -> dict:

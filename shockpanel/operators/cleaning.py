@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shockpanel.session import new_run_dir
+
 
 def _pick_per_key(df: DataFrame, keys: list[str], order: str, pick: str, columns: list[str] | None) -> DataFrame:
     carried = [c for c in (columns or df.columns) if c not in keys]
@@ -29,13 +31,54 @@ def last_per_key(df: DataFrame, keys: list[str], order: str, columns: list[str]
     return _pick_per_key(df, keys, order, "max_by", columns)
 
 
+#: Fingerprints that are sent to all tasks at most: 8 bytes each, about 70 MB in memory.
+SENT_FINGERPRINTS = 1 << 22
+_PRINT = "_row_print"
+
+
+def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """A 64-bit number that is the same for rows that grouping by ``columns`` would bring together."""
+    types = dict(df.dtypes)
+    # Negative zero groups with zero, and a hash passes over NULLs, so it is told which cells are NULL.
+    cells = [f"`{c}` + 0" if types[c] in ("double", "float") else f"`{c}`" for c in columns]
+    return F.expr(f"xxhash64({', '.join([*cells, *[f'`{c}` IS NULL' for c in columns]])})")
+
+
+def split_repeats(df: DataFrame, columns: list[str]) -> tuple[DataFrame | None, DataFrame]:
+    """(rows that occur once, the other rows), both without moving any row.
+
+    Fingerprints are counted first, which moves 8 bytes a row. The few that repeat are sent to all
+    tasks and pick out the rows that may be repeated; two different rows with one fingerprint are among
+    them, so exact counting must follow. With too many repeats to send, the first table is None and the
+    second holds all rows.
+    """
+    printed = df.withColumn(_PRINT, row_fingerprint(df, columns))
+    folder = new_run_dir(df.sparkSession, "repeated-rows")
+    printed.groupBy(_PRINT).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(_PRINT).write.parquet(folder)
+    repeated = df.sparkSession.read.schema(f"{_PRINT} long").parquet(folder)
+    if repeated.count() > SENT_FINGERPRINTS:
+        return None, df
+    sent = F.broadcast(repeated)
+    return printed.join(sent, _PRINT, "left_anti").drop(_PRINT), printed.join(sent, _PRINT, "left_semi").drop(_PRINT)
+
+
 def surplus_duplicates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Groups of rows equal in ``columns`` (NULLs equal) occurring more than once, with copies and surplus."""
+    """Groups of rows equal in ``columns`` (NULLs equal) occurring more than once, with copies and surplus.
+
+    Only rows whose fingerprint repeats are shuffled whole.
+    """
     columns = columns or df.columns
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    _, candidates = split_repeats(df.select(*columns), columns)
+    counted = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).withColumn("surplus", F.col("copies") - 1)
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One of each group of equal rows; only rows whose fingerprint repeats are shuffled whole."""
+    once, candidates = split_repeats(df, df.columns)
+    return candidates.distinct() if once is None else once.unionByName(candidates.distinct())
+
+
 def duplicate_key_rows(df: DataFrame, keys: list[str], count_col: str = "key_rows") -> DataFrame:
     """Every row whose ``keys`` occur on two or more rows (NULLs equal), tagged with the group size.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shockpanel.functions.text import strip_space
 from shockpanel.session import new_run_dir
+from shockpanel.sources.exports import cells_of, lines_of_contents, read_lines
 from shockpanel.sources.files import read_legacy_csv
 from shockpanel.sources.schemas import SCHEMAS, YEAR_COLUMNS
 from shockpanel.sources.tables import stored_table
@@ -25,57 +26,39 @@ SHEET_HEADERS = {
 }
 HEADER_ALIASES = {"Country": "Country Name"}
 REQUIRED_HEADERS = ["Country Name", "Country Code"]
-# A cell with the comma before it: quoted, with inner quotes doubled, or plain.
-_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def _cells(line: Column) -> Column:
-    def plain(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1), inner).otherwise(cell)
+def _texts(values: list[str]) -> Column:
+    return F.array(*map(F.lit, values))
 
-    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1))
-    return F.transform(found, lambda cell: plain(cell))
 
+def sheet_of(file_name: str) -> Column:
+    """A file's name begins with its sheet, as in ``air_passengers_2021.csv``."""
+    return F.substring_index(file_name, "_", 1)
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Export files under ``path`` as rows of ``file_name``, ``sheet`` and ``content``.
 
-    A file's name begins with its sheet, as in ``air_passengers_2021.csv``.
-    """
-    name = F.col("_metadata.file_name")
-    files = spark.read.text(path, wholetext=True)
-    return files.select(name.alias("file_name"), F.substring_index(name, "_", 1).alias("sheet"), F.col("value").alias("content"))
+def sheet_header(cell: Column) -> Column:
+    name = strip_space(cell)
+    return F.coalesce(*[F.when(name == alias, F.lit(known)) for alias, known in HEADER_ALIASES.items()], name)
 
 
-def sheet_records(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sheet_records(headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records in the layout of the passenger sheets, rejected files with the columns they lack).
 
-    Columns are found by their header name without outer white space, so their order and the years
-    covered may differ between files. Empty cells, and yearly cells that hold no number, are NULL.
-    A file is one row and its lines are spread over the tasks with it.
+    Both inputs carry ``file_name``, ``sheet`` and the ``header`` with names by ``sheet_header``. Columns are
+    found by name, so their order and the years covered may differ between files. Empty cells, and yearly
+    cells that hold no number, are NULL.
     """
-    def texts(values: list[str]) -> Column:
-        return F.array(*map(F.lit, values))
-
-    def common_name(header: Column) -> Column:
-        name = strip_space(header)
-        return F.coalesce(*[F.when(name == alias, F.lit(known)) for alias, known in HEADER_ALIASES.items()], name)
-
     # Each step refers to the one before it once, which keeps the plan small.
     wanted = {**SHEET_HEADERS, **{c: c[1:] for c in YEAR_COLUMNS}}
-    files = exports.select("file_name", "sheet", F.split("content", "\r\n|\n|\r").alias("lines"))
-    header = F.transform(_cells(F.coalesce(F.get("lines", F.lit(PREAMBLE_LINES)), F.lit(""))), common_name)
-    files = files.withColumn("header", header)
-    missing = F.filter(texts(REQUIRED_HEADERS), lambda name: ~F.array_contains("header", name))
-    rejected = files.select("file_name", "sheet", missing.alias("missing_columns")).where(F.size("missing_columns") > 0)
-
-    places = F.transform(texts(list(wanted.values())), lambda name: F.array_position("header", name).cast("int") - 1)
-    body = F.slice("lines", PREAMBLE_LINES + 2, F.greatest(F.size("lines"), F.lit(1)))
-    records = files.select("file_name", "sheet", places.alias("places"), F.explode(body).alias("line"))
+    missing = F.filter(_texts(REQUIRED_HEADERS), lambda name: ~F.array_contains("header", name))
+    rejected = headers.select("file_name", "sheet", missing.alias("missing_columns")).where(F.size("missing_columns") > 0)
+
+    places = F.transform(_texts(list(wanted.values())), lambda name: F.array_position("header", name).cast("int") - 1)
+    records = lines.select("file_name", "sheet", places.alias("places"), "line")
     complete = F.expr(" AND ".join(f"places[{list(wanted.values()).index(name)}] >= 0" for name in REQUIRED_HEADERS))
-    parsed = records.where(complete & F.col("line").rlike(r"\S")).withColumn("cells", _cells(F.col("line")))
+    parsed = records.where(complete & F.col("line").rlike(r"\S")).withColumn("cells", cells_of(F.col("line")))
     values = F.transform("places", lambda place: F.when(place >= 0, F.get("cells", place)))
     found = parsed.select("file_name", "sheet", values.alias("values"))
     cells = {c: F.col("values")[i] for i, c in enumerate(wanted)}
@@ -95,8 +78,11 @@ def transport_sheet_ingest_job(spark: SparkSession, tables_dir: str, source_path
     The records are written to ``out_dir/table`` and the files without a country name or code column
     to ``out_dir/rejected`` (under a fresh folder in the shared folder by default).
     """
-    exports = stored_table(spark, tables_dir, "traffic_exports") if source_path is None else read_export_files(spark, source_path)
-    records, rejected = sheet_records(exports)
+    if source_path is None:
+        headers, lines = lines_of_contents(stored_table(spark, tables_dir, "traffic_exports"), PREAMBLE_LINES, sheet_header)
+    else:
+        headers, lines = (df.withColumn("sheet", sheet_of("file_name")) for df in read_lines(spark, source_path, PREAMBLE_LINES, sheet_header))
+    records, rejected = sheet_records(headers, lines)
     out_dir = out_dir or new_run_dir(spark, "transport_sheet_ingest")
     rejected.write.mode("errorifexists").json(f"{out_dir}/rejected")
     records.write.mode("errorifexists").parquet(f"{out_dir}/table")

@@ -16,7 +16,7 @@ from shockpanel.functions import sql
 from shockpanel.functions.dates import parse_ymd_hms, year_month_label
 from shockpanel.functions.text import first_upper_rest_lower, strip_space
 from shockpanel.operators.aggregates import sum_or_zero
-from shockpanel.operators.cleaning import drop_null_any, surplus_duplicates
+from shockpanel.operators.cleaning import distinct_rows, drop_null_any, surplus_duplicates
 from shockpanel.operators.joins import attach_iso3, join_latest_group
 from shockpanel.sources.files import write_partitioned
 from shockpanel.sources.monthly import MONTH_COL, keep_by_month
@@ -74,13 +74,11 @@ def standardise(valid: DataFrame) -> DataFrame:
 def ingest(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(standardised valid rows with exact raw repeats counted once, quarantined rows with a reason).
 
-    Validity depends only on a row's own values, so repeats are dropped first (combined
-    map-side) and the dates are parsed after that shuffle, where the work is spread over
-    all tasks, rather than in the scan tasks.
+    Validity depends only on a row's own values, so repeats are dropped first.
     """
     raw = arrivals.select(*RAW_COLUMNS)
     quarantine = flag_invalid(raw).where(F.col("reason").isNotNull()).drop("ts")
-    valid = flag_invalid(raw.dropDuplicates(RAW_COLUMNS)).where(F.col("reason").isNull()).drop("reason")
+    valid = flag_invalid(distinct_rows(raw)).where(F.col("reason").isNull()).drop("reason")
     return standardise(valid), quarantine
 
 
@@ -93,7 +91,7 @@ def prepare(arrivals: DataFrame, aliases: DataFrame) -> DataFrame:
 def clean_grouped(arrivals: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of grouped countries, complete, distinct and dated; rows dropped for their date, with a reason)."""
     joined = join_latest_group(arrivals.select(*RAW_COLUMNS), groups)
-    distinct = drop_null_any(joined).distinct()
+    distinct = distinct_rows(drop_null_any(joined))
     typed = with_arrival_ts(distinct)
     good = typed.where(F.col("ts").isNotNull())
     bad = typed.where(F.col("ts").isNull()).drop("ts").withColumn("reason", F.lit("invalid arrival_date"))

@@ -2,10 +2,12 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from shockpanel.operators import cleaning
 from shockpanel.operators.aggregates import correlation_matrix, mode_or_empty
-from shockpanel.operators.cleaning import duplicate_key_rows, first_per_key, last_per_key, surplus_duplicates
+from shockpanel.operators.cleaning import distinct_rows, duplicate_key_rows, first_per_key, last_per_key, surplus_duplicates
 from shockpanel.operators.profiling import null_shares
 from shockpanel.plans import epidemic, transport
 
@@ -171,3 +173,16 @@ def test_library_and_tests_stand_alone():
                 elif isinstance(node, ast.ImportFrom):
                     names = [node.module or ""]
                 assert not any(n.split(".")[0] in ("_checks", "__spark_entry__") for n in names), path
+
+
+@pytest.mark.parametrize("sent", [1 << 22, 0])
+def test_repeats_are_found_by_fingerprint(spark, monkeypatch, capsys, sent):
+    """Equal rows are found whatever their NULLs and zeros; all others stay where they are."""
+    monkeypatch.setattr(cleaning, "SENT_FINGERPRINTS", sent)
+    odd = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), (None, None, None), (None, None, None), ("a", "", float("nan")), ("a", "", float("nan"))]
+    df = spark.createDataFrame([*odd, *[(str(i), "b", 1.0) for i in range(100)]], "x string, y string, z double")
+    distinct = distinct_rows(df)
+    assert distinct.count() == df.distinct().count() == 104
+    assert sorted((r.x or "", r.copies, r.surplus) for r in surplus_duplicates(df).collect()) == [("", 2, 1), ("a", 2, 1), ("a", 2, 1)]
+    distinct.explain()
+    assert ("Union" in capsys.readouterr().out) == (sent > 0)
