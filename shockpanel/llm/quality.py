@@ -146,30 +146,34 @@ def _strength(groups: DataFrame, mean: Column, prior: Column) -> float:
 
 
 def with_site_evidence(scored: DataFrame, evidence: str, host: str, path: str, result: str) -> DataFrame:
-    """Turn a document's own probability into one that also heeds its host and path.
+    """Turn a document's own probability into one that also heeds the other documents of its host and path.
 
-    Both levels are sums over groups, combined before the shuffle. Documents without a host or path
-    form a group of their own.
+    A document is left out of its own site's mean, or its evidence would count twice; one that is alone
+    on its site keeps its own probability. Both levels are sums over groups, combined before the
+    shuffle. Documents without a host or path form a group of their own.
     """
     total = scored.agg(F.avg(evidence)).first()[0]
     prior = F.lit(0.5 if total is None else float(total))
     paths = scored.groupBy(F.col(host).alias("_host"), F.col(path).alias("_path")).agg(F.count(F.lit(1)).alias("_n"), F.sum(evidence).alias("_sum"))
     hosts = paths.groupBy("_host").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
-    k = _strength(hosts, F.col("_sum") / F.col("_n"), prior)
-    hosts = hosts.select(F.col("_host").alias("_site"), ((F.col("_sum") + k * prior) / (F.col("_n") + k)).alias("_host_mean"))
-    joined = paths.join(hosts, F.col("_host").eqNullSafe(F.col("_site")))
-    k = _strength(joined, F.col("_sum") / F.col("_n"), F.col("_host_mean"))
-    posterior = joined.select("_host", "_path", "_host_mean", ((F.col("_sum") + k * F.col("_host_mean")) / (F.col("_n") + k)).alias("_path_mean"))
-    both = scored.join(posterior, scored[host].eqNullSafe(F.col("_host")) & scored[path].eqNullSafe(F.col("_path")))
-    odds = _logit(F.col(evidence)) + _logit(F.col("_path_mean")) - _logit(prior)
-    combined = both.withColumns({result: 1 / (1 + F.exp(-odds)), f"{result}_host": F.col("_host_mean"), f"{result}_path": F.col("_path_mean")})
-    return combined.drop("_host", "_path", "_host_mean", "_path_mean")
+    by_host = _strength(hosts, F.col("_sum") / F.col("_n"), prior)
+    hosts = hosts.select(F.col("_host").alias("_site"), F.col("_n").alias("_host_n"), F.col("_sum").alias("_host_sum"))
+    sites = paths.join(hosts, F.col("_host").eqNullSafe(F.col("_site"))).drop("_site")
+    by_path = _strength(sites, F.col("_sum") / F.col("_n"), (F.col("_host_sum") + by_host * prior) / (F.col("_host_n") + by_host))
+
+    both = scored.join(sites, scored[host].eqNullSafe(F.col("_host")) & scored[path].eqNullSafe(F.col("_path")))
+    own = F.col(evidence)
+    host_mean = (F.col("_host_sum") - own + by_host * prior) / (F.col("_host_n") - 1 + by_host)
+    path_mean = (F.col("_sum") - own + by_path * F.col(f"{result}_host")) / (F.col("_n") - 1 + by_path)
+    means = both.withColumn(f"{result}_host", host_mean).withColumn(f"{result}_path", path_mean)
+    odds = _logit(own) + _logit(F.col(f"{result}_path")) - _logit(prior)
+    return means.withColumn(result, 1 / (1 + F.exp(-odds))).drop(*sites.columns)
 
 
 def quality_posteriors(docs: DataFrame, model: EvidenceModel, key: str = "doc_id", text: str = "text", host: str = "host", path: str = "path") -> DataFrame:
     """One row per document: key, host, path and, for each target of the model, its probability.
 
-    ``<target>_host`` and ``<target>_path`` are the expected shares on the site. A null or empty text
+    ``<target>_host`` and ``<target>_path`` are the shares expected from the site's other documents. A null or empty text
     is judged by its style and site alone. An empty table gives an empty result.
     """
     read = docs.select(F.col(text).alias("_text"), F.col(key).alias("_id"), F.col(host).alias("host"), F.col(path).alias("path"))
