@@ -9,14 +9,14 @@ name does not make a span, and a foreign sentence does.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shockpanel.llm.words import FOLD_ASCII, Words, words
+from shockpanel.llm.words import FOLD_ASCII, Words, code_points, words
 
 SLOT_BITS = 16
 SWITCH_PENALTY = 20.0
@@ -28,12 +28,41 @@ UNDETERMINED = "und"
 NOT_LETTERS = np.ones(256, dtype=bool)
 NOT_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
-#: Script by the first UTF-8 byte of a character; 0 for bytes that tell nothing.
-SCRIPTS = {"latin": (0xC3, 0xC9), "greek": (0xCE, 0xCF), "cyrillic": (0xD0, 0xD4), "hebrew": (0xD6, 0xD7), "arabic": (0xD8, 0xDB), "indic": (0xE0, 0xE0), "kana": (0xE3, 0xE3), "han": (0xE4, 0xE9), "hangul": (0xEA, 0xED)}
-SCRIPT_OF_BYTE = np.zeros(256, np.uint8)
-for _number, (_first, _last) in enumerate(SCRIPTS.values(), 1):
-    SCRIPT_OF_BYTE[_first : _last + 1] = _number
-SCRIPT_OF_BYTE[[*range(65, 91), *range(97, 123)]] = 1
+#: First and last code points of the letters of each script.
+SCRIPTS = {
+    "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x24F), (0x1E00, 0x1EFF)],
+    "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
+    "cyrillic": [(0x400, 0x52F)],
+    "armenian": [(0x531, 0x587)],
+    "hebrew": [(0x5D0, 0x5F2)],
+    "arabic": [(0x620, 0x6FF), (0x750, 0x77F)],
+    "devanagari": [(0x900, 0x97F)],
+    "bengali": [(0x980, 0x9FF)],
+    "gurmukhi": [(0xA00, 0xA7F)],
+    "gujarati": [(0xA80, 0xAFF)],
+    "oriya": [(0xB00, 0xB7F)],
+    "tamil": [(0xB80, 0xBFF)],
+    "telugu": [(0xC00, 0xC7F)],
+    "kannada": [(0xC80, 0xCFF)],
+    "malayalam": [(0xD00, 0xD7F)],
+    "sinhala": [(0xD80, 0xDFF)],
+    "thai": [(0xE00, 0xE7F)],
+    "lao": [(0xE80, 0xEFF)],
+    "tibetan": [(0xF00, 0xFFF)],
+    "burmese": [(0x1000, 0x109F)],
+    "georgian": [(0x10A0, 0x10FF), (0x1C90, 0x1CBF)],
+    "ethiopic": [(0x1200, 0x139F)],
+    "khmer": [(0x1780, 0x17FF)],
+    "mongolian": [(0x1800, 0x18AF)],
+    "kana": [(0x3041, 0x30FF), (0xFF66, 0xFF9D)],
+    "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
+    "hangul": [(0x1100, 0x11FF), (0x3131, 0x318E), (0xAC00, 0xD7A3)],
+}
+#: Script number by code point; 0 for characters that tell nothing, also those after the table's end.
+SCRIPT_OF = np.zeros(0x323B1, np.uint8)
+for _number, _ranges in enumerate(SCRIPTS.values(), 1):
+    for _first, _last in _ranges:
+        SCRIPT_OF[_first : _last + 1] = _number
 
 
 @dataclass
@@ -45,6 +74,32 @@ class LanguageModel:
     scripts: np.ndarray
 
 
+def _scripts(data: np.ndarray) -> np.ndarray:
+    """Script number at the first byte of each letter, 0 elsewhere."""
+    scripts = np.where(data < 128, SCRIPT_OF[data], 0).astype(np.uint8)
+    at, code = code_points(data)
+    scripts[at] = SCRIPT_OF[np.minimum(code, len(SCRIPT_OF) - 1)]
+    return scripts
+
+
+def _units(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
+    """Words in one script each, and the scripts of their letters.
+
+    Scripts without spaces have a word for each character; other words end where the script changes.
+    """
+    for found in words(texts, NOT_LETTERS, characters=True):
+        scripts = _scripts(found.data)
+        letters = np.flatnonzero(scripts)
+        changes = letters[1:][scripts[letters[1:]] != scripts[letters[:-1]]]
+        word = np.searchsorted(found.starts, changes, side="right") - 1
+        within = (word >= 0) & (changes > found.starts[word]) & (changes < found.ends[word]) if len(found.starts) else np.zeros(len(changes), bool)
+        cuts = changes[within]
+        if len(cuts):
+            starts, ends = np.union1d(found.starts, cuts), np.union1d(found.ends, cuts)
+            found = replace(found, hashes=np.zeros(len(starts), np.uint64), first=np.searchsorted(starts, found.offsets), starts=starts, ends=ends)
+        yield found, scripts
+
+
 def _slots(found: Words) -> np.ndarray:
     """Slot of the letter triple around each byte; everything outside a word counts as one sign."""
     letters = np.where(NOT_LETTERS[found.data], 0, FOLD_ASCII[found.data]).astype(np.uint32)
@@ -61,9 +116,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column(1).dictionary_encode()
         labels, code = names.dictionary.to_pylist(), names.indices.to_numpy()
-        for found in words(batch.column(0), NOT_LETTERS):
+        for found, scripts in _units(batch.column(0)):
             slots, inside = _slots(found), ~NOT_LETTERS[found.data]
-            scripts = SCRIPT_OF_BYTE[found.data]
             for i in range(found.texts):
                 own = slice(found.offsets[i], found.offsets[i + 1])
                 total = totals.setdefault(labels[code[found.row + i]], np.zeros(size, np.int64))
@@ -87,7 +141,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     return LanguageModel(languages, weights, letters >= SCRIPT_SHARE * np.maximum(letters.sum(axis=1, keepdims=True), 1))
 
 
-def _word_scores(found: Words, model: LanguageModel) -> np.ndarray:
+def _word_scores(found: Words, scripts: np.ndarray, model: LanguageModel) -> np.ndarray:
     """Score of every word in every language, relative to the best one; at most 0."""
     slots = _slots(found)
     scores = np.empty((len(found.hashes), len(model.languages)))
@@ -96,7 +150,7 @@ def _word_scores(found: Words, model: LanguageModel) -> np.ndarray:
         scores[:, k] = sums[found.ends] - sums[found.starts]
     if not scores.size:
         return scores
-    script = np.maximum.reduceat(SCRIPT_OF_BYTE[found.data], found.starts)
+    script = np.maximum.reduceat(scripts, found.starts)  # up to the next word, and no letter stands between words
     possible = model.scripts.T[script]
     possible |= ~possible.any(axis=1, keepdims=True)  # a script of no language decides nothing
     scores = np.where(possible, scores, scores.min(axis=1, keepdims=True) - SWITCH_PENALTY)
@@ -146,8 +200,8 @@ def _predict(model: LanguageModel, text: int, columns: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for found in words(batch.column(text), NOT_LETTERS):
-                scores = _word_scores(found, model)
+            for found, scripts in _units(batch.column(text)):
+                scores = _word_scores(found, scripts, model)
                 rows += [label(found, i, scores) for i in range(found.texts)]
             names, shares, spans = zip(*rows) if rows else ((), (), ())
             found_columns = [pa.array(names, pa.string()), pa.array(shares, pa.float64()), pa.array([[dict(zip(("first_word", "words", "lang"), s)) for s in x] for x in spans], _SPANS)]

@@ -73,17 +73,24 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _heed_characters(data: np.ndarray, inside: np.ndarray, cuts: np.ndarray) -> None:
-    """Take non-ASCII separators out of ``inside``, and mark in ``cuts`` where characters that are words begin and end."""
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the non-ASCII characters of UTF-8 bytes begin, and their code points."""
     lead = np.flatnonzero(data >= 0xC0)
-    if not len(lead):
-        return
     first = data[lead].astype(np.int64)
     length = 2 + (first >= 0xE0) + (first >= 0xF0)
     code = first & (0x7F >> length)
     for step in range(1, 4):
         more = data[np.minimum(lead + step, len(data) - 1)] & 0x3F
         code = np.where(length > step, code << 6 | more, code)
+    return lead, code
+
+
+def _heed_characters(data: np.ndarray, inside: np.ndarray, cuts: np.ndarray) -> None:
+    """Take non-ASCII separators out of ``inside``, and mark in ``cuts`` where characters that are words begin and end."""
+    lead, code = code_points(data)
+    if not len(lead):
+        return
+    length = 2 + (code >= 0x800) + (code >= 0x10000)
     kinds = _character_kinds()
     kind = np.where(code < len(kinds), kinds[np.minimum(code, len(kinds) - 1)], _LETTER)
     for step in range(4):
