@@ -265,6 +265,38 @@ def monthly_new_cases(upserted: DataFrame, years: tuple[int, int] | None = None)
     return rows.groupBy("iso_code", "year", "month").agg(F.expr(f"{sql.sum_or_zero('new_cases')} AS new_cases"))
 
 
+def totals_by_country_month(reports: DataFrame) -> DataFrame:
+    """Areas, new cases and new deaths per iso_code, year and month of an area-day table."""
+    sums = [F.expr(f"{sql.sum_or_zero(c)} AS {c}") for c in ("new_cases", "new_deaths")]
+    keys = [F.col("iso_code"), F.year("date").alias("year"), F.month("date").alias("month")]
+    return reports.groupBy(*keys).agg(F.countDistinct("location_code").alias("areas"), *sums)
+
+
+def reconcile_totals(upserted: DataFrame) -> DataFrame:
+    """Each area's cumulative totals against its daily counts, per measure and month.
+
+    ``gap`` is what the month's rise of the total has more than its daily counts, and ``falls`` counts
+    the days whose total is below the one before. An area has one row a day, so its series is short
+    however many areas there are, and it is sorted once for both measures.
+    """
+    measures = [("cases", "total_cases", "new_cases"), ("deaths", "total_deaths", "new_deaths")]
+    earlier = "last({}, true) OVER (PARTITION BY location_code ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    cells = ", ".join(f"struct('{m}' AS measure, {total} AS total, _{m} AS earlier, {new} AS new)" for m, total, new in measures)
+    days = upserted.selectExpr("*", *[f"{earlier.format(total)} AS _{m}" for m, total, _ in measures]).selectExpr(
+        "location_code", "date", "CAST(trunc(date, 'MM') AS DATE) AS month", f"inline(array({cells}))"
+    )
+    months = days.groupBy("location_code", "measure", "month").agg(
+        F.expr("coalesce(min_by(earlier, date), 0D) AS opening_total"),
+        F.expr("max_by(total, date) FILTER (WHERE total IS NOT NULL) AS closing_total"),
+        F.expr(f"{sql.sum_or_zero('new')} AS new_sum"),
+        F.expr("count_if(total < earlier) AS falls"),
+    )
+    return months.selectExpr(
+        "location_code", "measure", "month", "opening_total", "closing_total", "new_sum",
+        "closing_total - opening_total - new_sum AS gap", "falls",
+    )
+
+
 # ---------------------------------------------------------------------------- kept roll-up
 
 def null_counts_by_month(daily: DataFrame, groups: DataFrame) -> dict[str, dict[str, int]]:
@@ -428,3 +460,8 @@ def epidemic_daily_upsert_job(spark: SparkSession, tables_dir: str, target_dir:
 def epidemic_wave_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country group and year, the month where new cases peak and its share of the year."""
     return wave_peaks(_group_monthly(spark, tables_dir))
+
+
+def epidemic_totals_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area, measure and month: opening and closing totals, the sum of daily counts and what they differ by."""
+    return reconcile_totals(upsert(None, _daily(spark, tables_dir), COUNTS))

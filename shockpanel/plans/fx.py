@@ -8,6 +8,10 @@ trading days.  Rankings run on the per-ticker aggregates, which are small.
 
 from __future__ import annotations
 
+from datetime import date
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +38,8 @@ QUOTE_COLUMNS = ["ticker", "date", "currency", *PRICE_COLUMNS, "source_file"]
 FEATURE_WINDOW = 20
 TREND_WINDOW = 10
 RANK_DATES = ("2020-01-01", "2022-12-31")
+#: Correlations that agree to so many digits count as equal when peers are ranked.
+TIE_DIGITS = 12
 SERIES_MEASURES = ["origin", "relative", "std", "volatility"]
 
 
@@ -170,6 +176,72 @@ def drawdown(feature_rows: DataFrame, dates: tuple[str, str] = DRAWDOWN_DATES) -
     )
 
 
+def _closest_in_tile(peers: int, least_days: int, length: int):
+    """The closest peers of each series of a tile, among the tile's series of the other block.
+
+    All pairs are correlated at once over the days that both have: ``seen`` masks the missing ones.
+    """
+
+    def closest(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("ticker", ignore_index=True)
+        values, seen = np.zeros((2, len(tile), length))
+        for i, (days, changes) in enumerate(zip(tile["days"], tile["changes"])):
+            values[i, days], seen[i, days] = (changes - np.mean(changes)) / np.std(changes), 1.0
+        n = seen @ seen.T
+        sums, squares = values @ seen.T, values**2 @ seen.T
+        with np.errstate(divide="ignore", invalid="ignore"):
+            spread = squares - sums**2 / n
+            found = (values @ values.T - sums * sums.T / n) / np.sqrt(spread * spread.T)
+        found = np.triu(found) + np.triu(found, 1).T  # the same from both sides
+
+        block = tile["block"].to_numpy()
+        wanted = (n >= least_days) & ((block[:, None] != block) | (tile["low"] == tile["high"]).to_numpy())
+        np.fill_diagonal(wanted, False)
+        flat = spread <= 1e-9 * squares  # perhaps constant on the common days: rounding cannot tell
+        for i, j in np.argwhere(np.triu(wanted & (flat | flat.T))):
+            x, y = values[i][common := (seen[i] * seen[j]) > 0], values[j][common]
+            wanted[i, j] = wanted[j, i] = np.ptp(x) > 0 and np.ptp(y) > 0
+            if wanted[i, j]:
+                found[i, j] = found[j, i] = np.corrcoef(x, y)[0, 1]
+        found = np.where(wanted, np.clip(found, -1, 1), -np.inf)
+        order = np.argsort(-found.round(TIE_DIGITS), axis=1, kind="stable")[:, :peers]  # ties stay in the order of their texts
+        row, at = np.nonzero(np.take_along_axis(wanted, order, axis=1))
+        peer, names = order[row, at], tile["ticker"].to_numpy()
+        return pd.DataFrame({"ticker": names[row], "peer": names[peer], "correlation": found[row, peer], "days": n[row, peer].astype(np.int64)})
+
+    return closest
+
+
+def comovement_peers(feature_rows: DataFrame, dates: tuple[str, str] = RANK_DATES, peers: int = 10, least_days: int = 20, block_series: int = 256) -> DataFrame:
+    """Per ticker, the ``peers`` others whose daily changes correlate most with its own over ``dates``.
+
+    Pairs need ``least_days`` common days and no series that is constant on them. Series are dealt into
+    blocks, and each two blocks are compared in one task by a few matrix products; a task holds two
+    blocks, however many tickers there are, and passes on the closest peers only. The series are
+    written once to the shared work folder, as every tile reads them. Correlations that agree to
+    ``TIE_DIGITS`` digits tie, and the peer's text decides.
+    """
+    spark, (lo, hi) = feature_rows.sparkSession, dates
+    finite = f"date BETWEEN DATE'{lo}' AND DATE'{hi}' AND abs(daily_change) < double('infinity')"
+    series = feature_rows.where(finite).groupBy("ticker").agg(
+        F.expr(f"collect_list(struct(datediff(date, DATE'{lo}') AS day, daily_change AS change)) AS s"),
+        F.expr("min(daily_change) < max(daily_change) AS moves"),
+    )
+    stored = new_run_dir(spark, "fx-series")
+    series.where("moves").selectExpr("ticker", "s.day AS days", "s.change AS changes").write.parquet(stored)
+    series = spark.read.parquet(stored)
+    blocks = max(-(-series.count() // block_series), 1)
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    tiled = series.withColumn("block", F.expr(f"CAST(pmod(xxhash64(ticker), {blocks}) AS INT)")).withColumn("other", other)
+    tiled = tiled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    length = (date.fromisoformat(hi) - date.fromisoformat(lo)).days + 1
+    closest = tiled.groupBy("low", "high").applyInPandas(
+        _closest_in_tile(peers, least_days, length), "ticker string, peer string, correlation double, days long"
+    )
+    place = Window.partitionBy("ticker").orderBy(F.round("correlation", TIE_DIGITS).desc(), "peer")
+    return closest.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= peers).select("ticker", "rank", "peer", "correlation", "days")
+
+
 # ---------------------------------------------------------------------------- jobs over a table folder
 
 def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,3 +313,8 @@ def fx_pandemic_drawdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fx_period_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and pandemic period: days, mean rebased rate and deviation of the daily change."""
     return period_volatility(_features(spark, tables_dir))
+
+
+def fx_comovement_peers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each exchange-rate series the ten others that moved most closely with it from 2020 to 2022."""
+    return comovement_peers(_features(spark, tables_dir))

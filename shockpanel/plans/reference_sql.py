@@ -375,6 +375,19 @@ _UPSERT = f"""upserted AS (
 
 EPIDEMIC_DAILY_UPSERT = f"WITH {_UPSERT} SELECT * FROM upserted"
 
+EPIDEMIC_TOTALS_RECONCILIATION = f"""WITH {_UPSERT},
+days AS (
+  SELECT location_code, 'cases' AS measure, date, total_cases AS total, new_cases AS new FROM upserted
+  UNION ALL SELECT location_code, 'deaths', date, total_deaths, new_deaths FROM upserted),
+held AS (
+  SELECT *, date_trunc('month', date)::DATE AS month, last_value(total IGNORE NULLS) OVER (
+    PARTITION BY location_code, measure ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier FROM days),
+months AS (
+  SELECT location_code, measure, month, coalesce(first(earlier ORDER BY date), 0.0) AS opening_total,
+    last(total ORDER BY date) FILTER (WHERE total IS NOT NULL) AS closing_total, coalesce(sum(new), 0.0) AS new_sum,
+    count(*) FILTER (WHERE total < earlier) AS falls FROM held GROUP BY ALL)
+SELECT location_code, measure, month, opening_total, closing_total, new_sum, closing_total - opening_total - new_sum AS gap, falls FROM months"""
+
 # ---------------------------------------------------------------------------- vaccination
 
 _VAX = SCHEMAS["vaccination_reports"].fieldNames()
@@ -452,6 +465,15 @@ SELECT ticker, currency, max(relative) AS peak_relative, min(relative) AS trough
   arg_min(date, (fall, date)) AS drawdown_date
 FROM f GROUP BY ticker, currency"""
 
+FX_COMOVEMENT_PEERS = f"""WITH {_FEATURES},
+moves AS (SELECT ticker, date, daily_change AS x FROM features WHERE date BETWEEN '2020-01-01' AND '2022-12-31' AND isfinite(daily_change)),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, corr(a.x, b.x) AS correlation, count(*) AS days
+  FROM moves a JOIN moves b ON a.date = b.date AND a.ticker <> b.ticker GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= 20 AND min(a.x) < max(a.x) AND min(b.x) < max(b.x))
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 12) DESC, peer) AS INTEGER) AS rank, peer, correlation, days
+FROM pairs QUALIFY rank <= 10"""
+
 FX_PERIOD_VOLATILITY = f"""WITH {_FEATURES}
 SELECT ticker, currency, CASE WHEN date < DATE '2021-01-01' THEN 'Period 1'
   WHEN date BETWEEN DATE '2021-01-01' AND DATE '2021-06-30' THEN 'Period 2'
@@ -724,10 +746,12 @@ REFERENCE_SQL = {
     "table_null_counts": TABLE_NULL_COUNTS,
     "epidemic_duplicate_keys": EPIDEMIC_DUPLICATE_KEYS,
     "epidemic_daily_upsert": EPIDEMIC_DAILY_UPSERT,
+    "epidemic_totals_reconciliation": EPIDEMIC_TOTALS_RECONCILIATION,
     "vaccination_missingness": VACCINATION_MISSINGNESS,
     "vaccination_coverage_by_country": VACCINATION_COVERAGE_BY_COUNTRY,
     "fx_quotes_ingest": FX_QUOTES_INGEST,
     "fx_features": FX_FEATURES,
+    "fx_comovement_peers": FX_COMOVEMENT_PEERS,
     "fx_series": FX_SERIES,
     "fx_smoothed_trend": FX_SMOOTHED_TREND,
     "fx_volatility_rank": FX_VOLATILITY_RANK,

@@ -40,10 +40,12 @@ JOBS = {
     "table_null_counts": epidemic.table_null_counts_job,
     "epidemic_duplicate_keys": epidemic.epidemic_duplicate_keys_job,
     "epidemic_daily_upsert": epidemic.epidemic_daily_upsert_job,
+    "epidemic_totals_reconciliation": epidemic.epidemic_totals_reconciliation_job,
     "vaccination_missingness": health.vaccination_missingness_job,
     "vaccination_coverage_by_country": health.vaccination_coverage_by_country_job,
     "fx_quotes_ingest": fx.fx_quotes_ingest_job,
     "fx_features": fx.fx_features_job,
+    "fx_comovement_peers": fx.fx_comovement_peers_job,
     "fx_series": fx.fx_series_job,
     "fx_smoothed_trend": fx.fx_smoothed_trend_job,
     "fx_volatility_rank": fx.fx_volatility_rank_job,
