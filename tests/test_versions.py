@@ -75,3 +75,14 @@ def test_one_new_report_joins_the_area_day_table(spark, scratch):
         assert current_rows(spark, f"{target}/quarantine").count() == quarantined + 1
     written = current_version(spark, f"{target}/table").written
     assert {m for m, version in written.items() if version > 1} == {"2020-05", "2031-01"}  # no other month is touched
+
+
+def test_one_file_a_partition_without_adaptive_execution(spark, scratch):
+    months = spark.range(0, 120, numPartitions=6).selectExpr("id", "concat('2020-0', 1 + id % 3) AS month")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as within a stream
+    try:
+        replace_rows(months, scratch, "month")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    current = current_rows(spark, scratch)
+    assert current.count() == 120 and len(current.inputFiles()) == 3
