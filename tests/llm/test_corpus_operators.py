@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from shockpanel.llm.packing import pack_lengths, packed_sequences
+from shockpanel.llm.packing import ByteTokenizer, pack_lengths, packed_sequences
 from shockpanel.llm.quality import learn_evidence, quality_posteriors
 from shockpanel.llm.secrets import find_secrets, learn_secrets, secret_candidates
 from shockpanel.llm.sharding import interleaved_shards
@@ -70,6 +70,12 @@ def test_packing_restores_every_token(spark):
         assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) and r.doc_tokens == len(ids) for r in own)
 
 
+def test_tokenizer_for_special_tokens_is_loaded_when_needed():
+    tokenizer = ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert tokenizer.encode("plain text") and "_plain" not in vars(tokenizer)
+    assert tokenizer.encode("a<|endoftext|>")[-1] == 50256 and "_plain" in vars(tokenizer)
+
+
 def test_url_rules(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow")]
     cases = {

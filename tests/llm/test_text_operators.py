@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from shockpanel.llm.components import connected_components
@@ -12,6 +14,7 @@ from shockpanel.llm.exact import exact_duplicates
 from shockpanel.llm.jaccard import similar_components
 from shockpanel.llm.language import learn_languages, with_language
 from shockpanel.llm.substring import chains, common_words, repeated_passages
+from shockpanel.llm.words import LETTER_WORDS, words
 
 DOCS = "doc_id long, text string, lang string, source string, _id int"  # the last name clashes with inner ones
 
@@ -44,6 +47,16 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, DOCS).repartition(5).cache()
 
 
+def test_working_memory_of_many_texts():
+    texts = pa.array(["made up words for a test " * 80] * 2000)  # 4 MB
+    tracemalloc.start()
+    try:
+        assert sum(found.texts for found in words(texts, LETTER_WORDS, characters=True)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_equal_texts(docs, rows):
     groups = {}
     for key, text, *_ in rows:
