@@ -5,12 +5,13 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shockpanel.plans import epidemic
 from shockpanel.sources.files import write_csv
 from shockpanel.sources.tables import read_table
-from shockpanel.sources.versions import current_folder, current_rows, current_version, replace_rows
+from shockpanel.sources.versions import OPEN_FILES, current_folder, current_rows, current_version, replace_rows
 from tests.conftest import data_root
 
 MONTHS = [("2020-01", 1), ("2020-02", 2), ("2020-03", 3)]
@@ -40,6 +41,21 @@ def test_partitions_are_replaced_one_by_one(spark, scratch):
     assert current_rows(spark, path).collect() == [] and current_rows(spark, path).columns == ["month", "v"]
 
 
+def test_partitions_are_written_side_by_side(spark, scratch, monkeypatch):
+    setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def watched(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        save(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    before = spark.conf.get(setting)
+    many = spark.range(3000).selectExpr(f"CAST(id % {OPEN_FILES + 50} AS string) AS month", "id AS v")  # more than a task keeps open
+    replace_rows(many, f"{scratch}/table", "month")
+    assert seen == [OPEN_FILES] and spark.conf.get(setting) == before
+    assert sorted(map(tuple, current_rows(spark, f"{scratch}/table").collect())) == sorted(map(tuple, many.collect()))
+
+
 @pytest.mark.parametrize("part", [None, "month"])
 def test_a_stopped_write_changes_nothing(spark, scratch, part):
     path, months = f"{scratch}/table", spark.createDataFrame(MONTHS, "month string, v int")
