@@ -163,6 +163,27 @@ def test_passages_of_sentences_that_stand_elsewhere(spark):
     assert {r.doc_id for r in repeated_passages(docs).collect()} == wanted
 
 
+def test_passages_similar_to_one_document_of_many(spark):
+    rng = random.Random(15)
+    texts, wanted = [], set()
+    for _ in range(5):
+        passage = invented(rng, 60, "abcdefghijklmnopqrst").split()
+        family = []
+        for _ in range(24):
+            changed = passage.copy()
+            for at in rng.sample(range(60), 9):
+                changed[at] = invented(rng, 1, "uvwxyz")
+            family.append(changed)
+        family.insert(12, passage)
+        middle = len(texts) + 12
+        wanted |= {(max(i, middle), min(i, middle)) for i in range(len(texts), len(texts) + 25) if i != middle}
+        texts += [f"{invented(rng, 70)} {' '.join(part)} {invented(rng, 70)}" for part in family]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.other_doc_id) for r in repeated_passages(docs).collect()}
+    smaller = {i: {a for b, a in found if b == i} | {i} for i in range(len(texts))}
+    assert [pair for pair in wanted if not smaller[pair[0]] & smaller[pair[1]]] == []  # else both share it with one document
+
+
 def test_chains_follow_both_texts():
     import numpy as np
 
