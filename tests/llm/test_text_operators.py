@@ -3,12 +3,13 @@
 import hashlib
 import random
 import re
+import time
 import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from shockpanel.llm.components import connected_components
+from shockpanel.llm.components import connected_components, store
 from shockpanel.llm.decontamination import contained_items
 from shockpanel.llm.exact import exact_duplicates
 from shockpanel.llm.jaccard import similar_components
@@ -86,6 +87,18 @@ def test_similar_texts(docs, rows, size, percent):
     assert similar_components(docs.limit(0)).count() == 0
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", manager.getAllFiles().mkString(" ")))
+    before = shuffled()
+    numbers = spark.range(1000).repartition(4, "id")
+    assert len(store(numbers).collect()) == 1000
+    until = time.monotonic() + 10
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.1)  # files are removed in the background
+    assert not left
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(12)] + [(50, i) for i in range(51, 90)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
