@@ -87,16 +87,33 @@ def test_similar_texts(docs, rows, size, percent):
     assert similar_components(docs.limit(0)).count() == 0
 
 
-def test_stored_tables_leave_no_shuffle_files(spark):
+def shuffle_files(spark):
     manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", manager.getAllFiles().mkString(" ")))
-    before = shuffled()
+    return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", manager.getAllFiles().mkString(" ")))
+
+
+def left_after(spark, before):
+    """Shuffle files that are new and stay; Spark removes the others in the background."""
+    until = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    return left
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
     numbers = spark.range(1000).repartition(4, "id")
     assert len(store(numbers).collect()) == 1000
-    until = time.monotonic() + 10
-    while (left := shuffled() - before) and time.monotonic() < until:
-        time.sleep(0.1)  # files are removed in the background
-    assert not left
+    assert not left_after(spark, before)
+
+
+def test_passages_free_the_disk_of_each_step(spark):
+    text = invented(random.Random(3), 80)
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    before = shuffle_files(spark)
+    passages = repeated_passages(docs)
+    assert not left_after(spark, before)
+    assert [(r.doc_id, r.other_doc_id, r.words) for r in passages.collect()] == [(2, 1, 80)]
 
 
 def test_components_of_a_path_and_a_star(spark):
